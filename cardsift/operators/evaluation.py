@@ -34,6 +34,12 @@ def metrics(scored: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = (
     return scored.groupBy(*by).agg(*map(F.expr, (*totals, *OUTCOME_COUNTS))).selectExpr("*", *METRICS)
 
 
+def metric_lines(scored: DataFrame) -> DataFrame:
+    """One row each for accuracy, recall and F1, with the ``value`` also as text with four decimals."""
+    lines = metrics(scored).selectExpr("stack(3, 'accuracy', accuracy, 'recall', recall, 'f1', f1) AS (metric, value)")
+    return lines.selectExpr("*", "format_number(value, 4) AS value_text")
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """``n_rows`` for all four pairs of ``actual`` and ``predicted``, also for those that never occur."""
     cells = ", ".join(f"{actual}, {guess}, {name}" for name, (actual, guess) in OUTCOMES.items())

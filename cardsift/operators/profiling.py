@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.validity import HAS_ALL_FEATURES, failing, is_sound, is_within_form_limits
+from cardsift.functions.validity import (
+    HAS_ALL_FEATURES,
+    IS_TRAINABLE,
+    NEEDED_FOR_TRAINING,
+    failing,
+    is_sound,
+    is_within_form_limits,
+)
 from cardsift.functions.values import finite_or_null, text, texts, utc_month
+from cardsift.operators.dedup import drop_repeats
 from cardsift.runtime import materialize
 from cardsift.schema import FEATURE_TYPES, FEATURES, INDICATORS, INPUTS, LABEL, NUMERICS
 
@@ -20,6 +28,12 @@ def with_violations(requests: DataFrame) -> DataFrame:
     return checked.selectExpr("*", "size(violations) = 0 AS is_valid")
 
 
+def unusable_rows(transactions: DataFrame) -> DataFrame:
+    """The distinct transactions that no model can learn from, with the ``unusable_columns`` that are to blame."""
+    unusable = drop_repeats(transactions.where(f"NOT {IS_TRAINABLE}"))
+    return unusable.selectExpr("*", f"{failing(NEEDED_FOR_TRAINING, is_sound)} AS unusable_columns")
+
+
 def class_counts(rows: DataFrame) -> DataFrame:
     """Size and share of each class that occurs, and the rows that balancing would add to it."""
     return (

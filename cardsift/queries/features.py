@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import scaling
 from cardsift.operators.dedup import once_each
-from cardsift.operators.features import encode_for_serving, encode_for_training
+from cardsift.operators.features import encode_for_serving, encode_for_training, enforce_signature
 from cardsift.operators.vocabulary import learn_vocabulary, one_hot
 from cardsift.plans.inference import unpack_payloads
 from cardsift.queries.inputs import served_model
 from cardsift.runtime import materialize, new_folder
 from cardsift.schema import FEATURES, INPUTS, LABEL, NUMERICS
-from cardsift.sources.tables import publish, read_table
+from cardsift.sources.tables import publish, read_as_stored, read_table
 
 
 def scaler_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -64,6 +64,11 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_for_serving(holdout, served_model(spark, data_dir).scaler, ["row_idx"])
 
 
+def enforce_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed zone's features, apart from their labels, in exactly the model's input signature."""
+    return enforce_signature(read_as_stored(spark, data_dir, "feature_rows"), ["line_no"])
+
+
 def enforce_payload_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rows of the logged request bodies in the model's 22 columns; malformed bodies are quarantined."""
     return unpack_payloads(read_table(spark, data_dir, "serving_payloads"), out or new_folder(spark, "payloads"))

@@ -55,6 +55,12 @@ def export_processed_csv(spark: SparkSession, data_dir: str, out: str | None = N
     return csv_files.read_exported_splits(spark, folder)
 
 
+def export_raw_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the training export as CSV files, and return what the reader for large exports makes of them."""
+    path = csv_files.write_transactions_csv(read_table(spark, data_dir, "card_txns"), out or new_folder(spark, "csv-export"))
+    return csv_files.read_transactions_csv(spark, path).where("malformed_record IS NULL").drop("malformed_record")
+
+
 def _landed(spark: SparkSession, data_dir: str, out: str | None) -> LandedTransactions:
     landed = LandedTransactions(spark, out or new_folder(spark, "landed"))
     landed.load(read_table(spark, data_dir, "raw_files"))

@@ -35,6 +35,12 @@ def training_input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_export(spark, data_dir, lambda rows: profiling.input_profile(dedup.once_each(rows, *INPUTS, LABEL)))
 
 
+def unusable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows that preparation sets aside, each with the columns that its sender has to correct."""
+    inputs = read_table(spark, data_dir, "card_txns").selectExpr("row_idx", "trans_num", *INPUTS, LABEL)
+    return profiling.unusable_rows(inputs).selectExpr("row_idx", "trans_num", "unusable_columns")
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unequal the training export's classes are."""
     return profiling.class_counts(dedup.once_each(read_table(spark, data_dir, "card_txns"), LABEL))

@@ -17,6 +17,11 @@ def batch_inference_report(spark: SparkSession, data_dir: str, out: str | None =
     return write_report(holdout, served_model(spark, data_dir), out or new_folder(spark, "report"))
 
 
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, recall and F1 as a dashboard shows them, without writing anything."""
+    return evaluation.metric_lines(evaluated_holdout(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows counted by actual and predicted class."""
     return evaluation.confusion_matrix(evaluated_holdout(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardsift import schema
-from cardsift.runtime import hadoop_path
+from cardsift.runtime import hadoop_path, local_frame, utc_now
 
 MEMBER_SCHEMA = schema.struct(
     archive_id=schema.BIGINT,
@@ -64,18 +64,20 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
 def read_directory(spark: SparkSession, root: str) -> DataFrame:
     """Every file under a folder as an object that is named by its path relative to the folder.
 
-    Like all of Spark's file sources, this passes over empty files and over names that start with a
-    dot or an underscore.
+    As in all of Spark's file sources, names that start with a dot or an underscore are passed over.
     """
     file_system, location = hadoop_path(spark, root)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = listed.selectExpr("_metadata.file_path AS uri", "unix_millis(modificationTime) AS millis", "content")
+    # Spark lists empty files but makes no rows of them.
+    uris = local_frame(spark, ({"uri": uri} for uri in listed.inputFiles()), schema.struct(uri=schema.STRING))
     depth = file_system.makeQualified(location).depth()
-    below_root = rf"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    below_root = rf"regexp_replace(uri, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
+    name = f"url_decode(replace({below_root}, '+', '%2B')) AS object_name"
+    empty = uris.selectExpr(name).join(files.selectExpr(name), "object_name", "left_anti")
     return files.selectExpr(
-        f"url_decode(replace({below_root}, '+', '%2B')) AS object_name",
-        "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS stored_at",
-        "content AS file_bytes",
-    )
+        name, "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS stored_at", "content AS file_bytes"
+    ).unionByName(empty.selectExpr("object_name", f"TIMESTAMP_NTZ '{utc_now()}' AS stored_at", "X'' AS file_bytes"))
 
 
 def read_archive_directory(spark: SparkSession, root: str) -> DataFrame:
