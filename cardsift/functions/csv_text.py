@@ -6,6 +6,8 @@ may hold commas, line breaks and doubled quotes. A backslash is an ordinary char
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from cardsift.functions.values import texts
 
 # The spellings of a missing value, quoted or not.
@@ -16,8 +18,8 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 # after a closing quote, so that a stray one doesn't swallow the rest of the file.
 _RECORD = r'(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+"|"|\r(?!\n))++'
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_INTEGER = r"^[+-]?+[0-9]++\z"
-_NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_INTEGER = r"[+-]?+[0-9]++"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def decoded(file_bytes: str) -> str:
@@ -43,6 +45,12 @@ def fields(record: str) -> str:
     return f"""if(contains({record}, '"'), {quoted_fields}, split({record}, ','))"""
 
 
+def joined(field_array: str) -> str:
+    """Fields as a record again, each in quotes."""
+    quoted = """concat('"', replace(coalesce(field, ''), '"', '""'), '"')"""
+    return f"array_join(transform({field_array}, field -> {quoted}), ',')"
+
+
 def header(record: str) -> str:
     """The column names in a header record, none if it is null. The blank name is the export's row number."""
     return f"coalesce(transform({fields(record)}, name -> if(name = '', 'row_idx', name)), array())"
@@ -55,10 +63,19 @@ def value(field: str) -> str:
 
 def is_number(cell: str) -> str:
     """Whether a text is a plain decimal number, with an optional sign, fraction and exponent."""
-    return f"{cell} RLIKE r'{_NUMBER}'"
+    return rf"({cell} RLIKE r'^{_NUMBER}\z')"
+
+
+def is_bigint(cell: str) -> str:
+    """Whether a text is an optional sign and digits, and fits into 64 bits."""
+    return rf"({cell} RLIKE r'^{_INTEGER}\z' AND try_cast({cell} AS bigint) IS NOT NULL)"
+
 
+def are_strict(types_by_cell: Mapping[str, str]) -> str:
+    """Whether each cell is null or written plainly as its numeric type, checked in a single match.
 
-def typed(cell: str, sql_type: str) -> str:
-    """A text as int, bigint or double; null unless it is written strictly as one and fits the type."""
-    is_strict = is_number(cell) if sql_type == "double" else f"{cell} RLIKE r'{_INTEGER}'"
-    return f"if({is_strict}, try_cast({cell} AS {sql_type}), NULL)"
+    Spark's casts also take texts such as `` 1``, ``1d`` and ``inf``.
+    """
+    cells = ", ".join(f"coalesce({cell}, '')" for cell in types_by_cell)
+    pattern = ",".join(f"(?:{_NUMBER if kind == 'double' else _INTEGER})?+" for kind in types_by_cell.values())
+    return rf"(concat_ws(',', {cells}) RLIKE r'^{pattern}\z')"

@@ -24,6 +24,14 @@ def texts(values: Iterable[str]) -> str:
     return ", ".join(map(text, values))
 
 
+def evaluated_once(value: str) -> str:
+    """The value as a generator of one row, for costly expressions.
+
+    Spark copies an expression into every filter on its result, but not through a generator.
+    """
+    return f"explode(array({value}))"
+
+
 def is_finite(value: str) -> str:
     """Whether a number is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
     return f"({value} IS NOT NULL AND abs(double({value})) < double('inf'))"

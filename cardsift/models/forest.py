@@ -110,9 +110,10 @@ def grow_forest(rows: DataFrame, n_trees: int, max_depth: int | None, seed: int
     spark, n_rows = rows.sparkSession, rows.count()
     if not n_rows:
         raise ValueError("There are no rows to grow a forest on")
-    # MLlib draws its samples by partition and position, so a layout that follows from the rows alone
-    # makes the forest repeatable. Every task sends statistics for every node, so tasks are added sparingly.
-    n_tasks = math.ceil(max(math.sqrt(n_rows) / 40, n_rows / MAX_ROWS_PER_TASK))
+    depth = MAX_DEPTH if max_depth is None else max_depth
+    # MLlib draws its samples by partition and position, so a layout that follows from the rows alone makes
+    # the forest repeatable. Every task sends statistics for every node, so deeper trees get fewer, larger tasks.
+    n_tasks = math.ceil(n_rows / min(2.5 * depth * math.sqrt(n_rows), MAX_ROWS_PER_TASK))
     examples = (
         rows.repartition(n_tasks, "line_no")
         .sortWithinPartitions("line_no")
@@ -123,7 +124,7 @@ def grow_forest(rows: DataFrame, n_trees: int, max_depth: int | None, seed: int
     )
     grown = RandomForestClassifier(
         numTrees=n_trees,
-        maxDepth=MAX_DEPTH if max_depth is None else max_depth,
+        maxDepth=depth,
         maxBins=MAX_BINS,
         minInstancesPerNode=math.ceil(n_rows / MAX_LEAVES_PER_TREE),
         impurity="gini",

@@ -1,7 +1,8 @@
 """L2-penalised logistic regression, fitted by Newton's method on sums that the executors compute.
 
-With 23 coefficients the Hessian is tiny, so a fit needs about ten passes over the rows where a
-quasi-Newton solver needs a hundred, and all the models of a grid search share the same passes.
+The intercept is penalised like the weights. MLlib has no setting for that, and it zeroes the
+coefficient of a constant column that might stand in. With 23 coefficients the Hessian is tiny, so a
+fit needs only about ten passes over the rows, and all the models of a grid search share them.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def fit_together(rows: DataFrame, problems: Sequence[Problem], part: str = "0")
     """Solve several problems in shared passes. ``part`` is the integer that ``Problem.parts`` refers to."""
     solvers = [_Newton(problem) for problem in problems]
     columns = rows.selectExpr(*FEATURES, "1 AS constant", LABEL, f"int({part}) AS part")
-    with cached(columns.mapInArrow(_pack, "block binary")) as blocks:
+    with cached(columns.mapInArrow(_pack, "is_flag binary, flags binary, doubles binary")) as blocks:
         has_many_tasks = blocks.rdd.getNumPartitions() > DIRECT_SUM_TASKS
         while running := [solver for solver in solvers if not solver.is_done]:
             # Problems that stand at the same point, as with different iteration limits, are summed once.
@@ -127,9 +128,22 @@ class _Newton:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each batch as one matrix, so that later passes convert no rows."""
+    """Store each batch as one row, so that later passes convert none. Columns of zeros and ones take a byte."""
     for batch in batches:
-        yield pa.record_batch({"block": [as_matrix(batch.columns).tobytes()]})
+        block = as_matrix(batch.columns).T
+        is_flag = ((block == 0) | (block == 1)).all(axis=1)
+        packed = {"is_flag": is_flag, "flags": block[is_flag].astype(bool), "doubles": block[~is_flag]}
+        yield pa.record_batch({name: [values.tobytes()] for name, values in packed.items()})
+
+
+def _unpack(is_flag: bytes, flags: bytes, doubles: bytes) -> np.ndarray:
+    """A packed batch as a matrix with one row per column."""
+    is_flag = np.frombuffer(is_flag, bool)
+    n_rows = len(flags) // is_flag.sum()
+    block = np.empty((len(is_flag), n_rows))
+    block[is_flag] = np.frombuffer(flags, bool).reshape(-1, n_rows)
+    block[~is_flag] = np.frombuffer(doubles).reshape(-1, n_rows)
+    return block
 
 
 def _sum_over(blocks: DataFrame, trials: Sequence[_Trial], has_many_tasks: bool) -> np.ndarray:
@@ -139,10 +153,10 @@ def _sum_over(blocks: DataFrame, trials: Sequence[_Trial], has_many_tasks: bool)
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            for packed in batch["block"]:
-                block = np.frombuffer(packed.as_buffer()).reshape(-1, _N_TERMS + 2)
+            for packed in batch.to_pylist():
+                block = _unpack(**packed)
                 chosen = {
-                    parts: block if parts is None else block[np.isin(block[:, -1], parts)]
+                    parts: block if parts is None else block.compress(np.isin(block[-1], parts), axis=1)
                     for parts in {trial.parts for trial in trials}
                 }
                 sums += [_block_sums(chosen[trial.parts], np.array(trial.coefficients)) for trial in trials]
@@ -156,10 +170,11 @@ def _sum_over(blocks: DataFrame, trials: Sequence[_Trial], has_many_tasks: bool)
 
 
 def _block_sums(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    terms, label = block[:, :_N_TERMS], block[:, _N_TERMS]
-    margin = terms @ coefficients
-    loss = np.logaddexp(0, np.where(label == 1, -margin, margin))
-    probability = (1 + np.tanh(margin / 2)) / 2
-    weighted = terms * np.sqrt(probability * (1 - probability))[:, None]
-    gradient, hessian = (probability - label) @ terms, weighted.T @ weighted
-    return np.concatenate([[len(block), label.sum(), loss.sum()], gradient, hessian.ravel()])
+    terms, label = block[:_N_TERMS], block[_N_TERMS]
+    margin = coefficients @ terms
+    tail = np.exp(-np.abs(margin))
+    loss = np.log1p(tail) + (np.maximum(margin, 0) - label * margin)
+    probability = np.where(margin > 0, 1, tail) / (1 + tail)
+    weighted = terms * (np.sqrt(tail) / (1 + tail))
+    gradient, hessian = terms @ (probability - label), weighted @ weighted.T
+    return np.concatenate([[len(label), label.sum(), loss.sum()], gradient, hessian.ravel()])

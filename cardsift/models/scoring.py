@@ -133,7 +133,8 @@ def _probability_by_version(versions: Sequence[ModelVersion], unscaled: Sequence
 
 
 def _with_decision(rows: DataFrame, probability: Column, is_scorable: str) -> DataFrame:
-    scored = rows.withColumn("probability", F.when(F.expr(is_scorable), probability))
+    # As in evaluated_once, the generator keeps Spark from copying the model into each filter on its result.
+    scored = rows.withColumn("probability", F.explode(F.array(F.when(F.expr(is_scorable), probability))))
     return scored.selectExpr(
         "*", f"{predicted_class()} AS predicted", f"{predicted_label(predicted_class())} AS predicted_label"
     )

@@ -13,7 +13,7 @@ LEAF = -1
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Numeric Arrow columns as a matrix of doubles with one row per record. Null becomes NaN."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
 @dataclass(frozen=True)

@@ -79,24 +79,27 @@ def merge_into_history(objects: DataFrame, folder: str, export: DataFrame | None
     from, so merging the same or older objects again changes nothing.
     """
     spark = objects.sparkSession
-    history = VersionedTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
-    target = history.read()
-    if export is not None and not history.exists():
-        target = export.selectExpr(*RAW_COLUMNS, "'kept' AS outcome")
+    history = VersionedTable(spark, f"{folder}/history", _HISTORY_SCHEMA, ["trans_num"])
 
-    records = _stored_records(objects)
+    def start_history() -> None:
+        if export is not None:
+            history.create(latest_per_key(export, "trans_num", ["row_idx"]).selectExpr("*", "'kept' AS outcome"))
+
+    records, _ = concurrently(spark, lambda: _stored_records(objects), start_history)
     is_update = f"status = '{LOADED}' AND trans_num IS NOT NULL"
     updates = records.where(is_update).drop("status", "record")
-    # Only rows of the target have an outcome yet. One aggregation does the work of two rankings and a join.
-    merged = latest_per_key(
-        target.unionByName(updates, allowMissingColumns=True),
+    # Of the history, only the origin of the rows concerned is shuffled, and only the changes are written.
+    origin = ["stored_at", "object_name", "record_no"]
+    known = history.read(updates).selectExpr("trans_num", *origin, "true AS is_known")
+    changes = latest_per_key(
+        updates.unionByName(known, allowMissingColumns=True),
         "trans_num",
-        ["stored_at", "object_name", "record_no", "row_idx", "outcome"],
-        "count(outcome) > 0 AS was_known",
-    ).withColumn("outcome", F.expr("coalesce(outcome, if(was_known, 'updated', 'inserted'))"))
+        [*origin, "is_known"],
+        "if(bool_or(is_known), 'updated', 'inserted') AS outcome",
+    ).where("is_known IS NULL")
     reason = f"if(status = '{MALFORMED}', 'malformed', 'no trans_num') AS reason"
     set_aside = records.where(f"NOT ({is_update})").selectExpr("*", reason).drop("status")
-    concurrently(spark, lambda: history.replace(merged), lambda: publish(set_aside, folder, "set_aside"))
+    concurrently(spark, lambda: history.upsert(changes), lambda: publish(set_aside, folder, "set_aside"))
     return history.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text
-from cardsift.functions.values import text, texts
+from cardsift.functions.values import evaluated_once, text, texts
 from cardsift.schema import LABEL, NUMERICS, RAW_COLUMNS, RAW_TYPES, STRING
 
 IS_CSV = r"object_name RLIKE r'(?i)\.csv\z'"
@@ -37,11 +37,7 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     """
     places = ", ".join(f"int(array_position(header, {text(name)})) - 1" for name in RAW_COLUMNS)
     records = _records(_blocks(objects).selectExpr("*", f"array({places}) AS places"))
-    cells = records.selectExpr(
-        "*",
-        *(f"{csv_text.value(f'get(fields, places[{place}])')} AS {name}" for place, name in enumerate(RAW_COLUMNS)),
-    )
-    typed = with_raw_types(cells, "size(fields) > size(header)")
+    typed = with_raw_columns(records, "size(fields) > size(header)")
     return typed.selectExpr(
         "object_name",
         "stored_at",
@@ -53,14 +49,18 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def with_raw_types(cells: DataFrame, is_too_long: str) -> DataFrame:
-    """Give the 23 raw columns, still text, their types, and flag records that don't fit as ``is_malformed``."""
-    numeric = {name: kind.simpleString() for name, kind in RAW_TYPES.items() if kind != STRING}
-    others = [name for name in cells.columns if name not in numeric]
-    typed = cells.selectExpr("*", *(f"{csv_text.typed(name, kind)} AS typed_{name}" for name, kind in numeric.items()))
-    misfit = " OR ".join(f"({name} IS NOT NULL AND typed_{name} IS NULL)" for name in numeric)
-    return typed.selectExpr(
-        *others, *(f"typed_{name} AS {name}" for name in numeric), f"({is_too_long}) OR {misfit} AS is_malformed"
+def with_raw_columns(records: DataFrame, is_too_long: str) -> DataFrame:
+    """Add the 23 typed raw columns and ``is_malformed`` to records whose ``fields`` hold them at ``places``."""
+    cells = {name: f"cells[{place}]" for place, name in enumerate(RAW_COLUMNS)}
+    types = {name: kind.simpleString() for name, kind in RAW_TYPES.items()}
+    numeric = [name for name in RAW_COLUMNS if RAW_TYPES[name] != STRING]
+    is_strict = csv_text.are_strict({cells[name]: types[name] for name in numeric})
+    is_out_of_range = " OR ".join(f"({cells[name]} IS NOT NULL AND {name} IS NULL)" for name in numeric)
+    in_raw_order = f"transform(places, place -> {csv_text.value('get(fields, place)')})"
+    return (
+        records.selectExpr("*", f"{evaluated_once(in_raw_order)} AS cells")
+        .selectExpr("*", *(f"try_cast({cells[name]} AS {types[name]}) AS {name}" for name in RAW_COLUMNS))
+        .selectExpr("*", f"({is_too_long}) OR NOT {is_strict} OR {is_out_of_range} AS is_malformed")
     )
 
 
@@ -96,7 +96,7 @@ def infer_types(objects: DataFrame) -> DataFrame:
     counts = cells.groupBy("object_name", "column_name").agg(
         F.expr("count_if(record_no > 0) AS n_records"),
         F.expr("count(cell) AS n_values"),
-        F.expr(f"count({csv_text.typed('cell', 'bigint')}) AS n_integers"),
+        F.expr(f"count_if({csv_text.is_bigint('cell')}) AS n_integers"),
         F.expr(f"count_if({csv_text.is_number('cell')}) AS n_numbers"),
     )
     return counts.selectExpr(

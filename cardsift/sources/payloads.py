@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.functions.encoding import integer_feature
-from cardsift.functions.values import text
+from cardsift.functions.values import evaluated_once, text
 from cardsift.schema import FEATURES, NUMERICS
 
 # Beyond this size a double no longer tells whole numbers from fractions.
@@ -46,11 +46,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"array({places}) AS places")
     )
-    # Spark copies an expression into every filter on its result, but not through a generator.
-    # The one-element generator thus keeps the parse from running once per use.
-    return parsed.selectExpr(
-        "payload_id", "body", f"inline(array(struct(names, cells, places, {is_well_formed} AS is_well_formed)))"
-    )
+    verdict = evaluated_once(f"struct(names, cells, places, {is_well_formed} AS is_well_formed)")
+    return parsed.selectExpr("payload_id", "body", f"{verdict} AS parsed").selectExpr("payload_id", "body", "parsed.*")
 
 
 def payload_features(parsed: DataFrame) -> DataFrame:

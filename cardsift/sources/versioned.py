@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.operators.lookup import join_lookup
 from cardsift.runtime import hadoop_path, local_frame
 from cardsift.schema import STRING, pad_to, struct, types_of
 
@@ -29,9 +30,13 @@ class _Write(NamedTuple):
     kind: str
     tag: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.kind}-{self.tag}"
+
     @property
     def folder(self) -> str:
-        return f"write={self.number:010d}-{self.kind}-{self.tag}"
+        return f"write={self.name}"
 
     @classmethod
     def of_folder(cls, folder: str) -> _Write:
@@ -41,7 +46,7 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time. All rows that share a ``key`` are replaced together."""
+    """A table with one writer at a time. All rows that share a ``key``, which is never null, are replaced together."""
 
     spark: SparkSession
     path: str
@@ -57,16 +62,22 @@ class VersionedTable:
         """Whether a write with this tag has completed, so that a resumed job can leave it out."""
         return bool(self._list(f"write=*-{tag}/{_COMPLETE}"))
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays the same, whatever is written later."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. The DataFrame stays the same, whatever is written later.
+
+        Given a stored table of ``keys``, only their rows are returned; the others are dropped as they are scanned.
+        """
         writes = self._current()
         if not writes:
             return local_frame(self.spark, [], self.schema)
         rows = self._scan(writes)
+        if keys is not None:
+            rows = join_lookup(rows, keys.selectExpr(*self.key), self.key, "left_semi")
         if len(writes) > 1:
             # Only keys that were written again are looked up; the first write is usually by far the largest.
-            newest = self._scan(writes[1:]).groupBy(*self.key).agg(F.expr("max(write) AS write"))
-            superseded = " AND ".join([*(f"old.{name} <=> new.{name}" for name in self.key), "old.write < new.write"])
+            later = rows.where(f"write > '{writes[0].name}'")
+            newest = later.groupBy(*self.key).agg(F.expr("max(write) AS write"))
+            superseded = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.write < new.write"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(superseded), "left_anti")
         return rows.selectExpr(*self.schema.names)
 

@@ -10,13 +10,15 @@ from cardsift.models.versions import ModelVersion
 from cardsift.operators.dedup import latest_per_key
 from cardsift.operators.evaluation import IS_OUTCOME, METRICS, OUTCOMES
 from cardsift.runtime import cached
-from cardsift.schema import BIGINT, STRING, struct
+from cardsift.schema import BIGINT, DOUBLE, STRING, struct
 from cardsift.sources.versioned import VersionedTable
 from cardsift.streaming.sinks import Destination, LiveTable
 
 _TALLIES = ("n_skipped", *OUTCOMES)
 _LEDGER_SCHEMA = struct(trans_num=STRING, row_idx=BIGINT, tally=STRING)
-_TOTALS_SCHEMA = struct(**dict.fromkeys(_TALLIES, BIGINT))
+_TOTALS_SCHEMA = struct(
+    n_transactions=BIGINT, **dict.fromkeys(_TALLIES, BIGINT), accuracy=DOUBLE, recall=DOUBLE, f1=DOUBLE
+)
 
 
 def alert_cards(transactions: DataFrame, version: ModelVersion, destination: Destination) -> LiveTable:
@@ -47,14 +49,14 @@ def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: De
     """
     spark = transactions.sparkSession
     ledger = VersionedTable(spark, f"{destination.folder}/ledger", _LEDGER_SCHEMA, ["trans_num"])
-    totals = VersionedTable(spark, f"{destination.folder}/metrics", _summed(spark.createDataFrame([], _TOTALS_SCHEMA)).schema)
+    totals = VersionedTable(spark, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in IS_OUTCOME.items())
     entries = score(transactions, version).selectExpr("trans_num", "row_idx", f"CASE {cases} ELSE 'n_skipped' END AS tally")
 
     def book(batch: DataFrame, tag: str) -> None:
-        booked = ledger.read().selectExpr("trans_num", "row_idx AS booked_row_idx", "tally AS booked_tally")
-        compared = latest_per_key(batch, "trans_num", ["row_idx"]).join(booked, "trans_num", "left")
-        with cached(compared.where("coalesce(row_idx > booked_row_idx, true)")) as changes:
+        with cached(latest_per_key(batch, "trans_num", ["row_idx"])) as arrived:
+            booked = ledger.read(arrived).toDF("trans_num", "booked_row_idx", "booked_tally")
+            changes = arrived.join(booked, "trans_num", "left").where("coalesce(row_idx > booked_row_idx, true)")
             # The ledger is written last, so a repeated batch finds the same changes again.
             if not totals.has(tag):
                 moves = [f"bigint(tally = '{name}') - bigint(booked_tally <=> '{name}') AS {name}" for name in _TALLIES]

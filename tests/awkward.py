@@ -1,8 +1,12 @@
 """Small tables full of edge cases. All names, card numbers and broken files are made up for the tests."""
 
+import csv
+import io
 import json
 import math
 import random
+import warnings
+import zipfile
 from datetime import datetime, timedelta
 
 from cardsift.schema import CATEGORIES, FEATURES, INDICATORS, INPUTS, NUMERICS
@@ -124,7 +128,7 @@ def forest_version(number, created_at=JULY):
     return {**logistic_version(number, created_at, 0.0), "family": "forest", "weights": [], "nodes": nodes}
 
 
-def request(request_id, **changes):
+def score_request(request_id, **changes):
     inputs = {name: value for name, value in transaction(request_id, **changes).items() if name in INPUTS}
     return {"request_id": request_id, "requested_at": JULY + timedelta(hours=6 * request_id), **inputs}
 
@@ -150,6 +154,29 @@ def stored_object(name, content, hours=0):
     return {"object_name": name, "stored_at": JULY + timedelta(hours=hours), "file_bytes": file_bytes}
 
 
+def csv_of(rows):
+    """Transactions as the text of an export file."""
+    content = io.StringIO()
+    writer = csv.writer(content)
+    writer.writerow("" if name == "row_idx" else name for name in rows[0])
+    writer.writerows(row.values() for row in rows)
+    return content.getvalue()
+
+
+def zipped(*members):
+    """A ZIP file of (path, content) pairs. Members are stored uncompressed, and a path may occur twice."""
+    content = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(content, "w") as container:
+        warnings.simplefilter("ignore")
+        for path, member in members:
+            container.writestr(path, member)
+    return content.getvalue()
+
+
+def archive(archive_id, zip_bytes, hours=0):
+    return {"archive_id": archive_id, "fetched_at": JULY + timedelta(hours=hours), "zip_bytes": zip_bytes}
+
+
 def raw_files():
     known = transaction(1)["trans_num"]
     numerics = ",".join(NUMERICS)
@@ -250,8 +277,8 @@ def training_runs():
 
 def tables():
     """All tables of a data folder. The newest version is a forest, and older than the one before it."""
-    requests = [request(number) for number in range(60)]
-    requests += [request(100 + place, **defect) for place, defect in enumerate(DEFECTS)]
+    requests = [score_request(number) for number in range(60)]
+    requests += [score_request(100 + place, **defect) for place, defect in enumerate(DEFECTS)]
     splits = ["train", "train", "train", "val", "test"]
     spoiled = [{"amt": None}, {"amt": NAN}, {"lat": -INF}, {"gender": None}, {"is_fraud": 2}, {"zip": 5e-324}]
     return {

@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardsift.schema import FEATURES
 from cardsift.sources.tables import TABLE_SCHEMAS
 
 
@@ -28,12 +31,30 @@ def local_session(shared_folder):
     return session
 
 
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_rows(path, rows, schema):
     """Write dicts as one Parquet file; absent columns are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def feature_matrix(rows):
+    """The features of dicts as a NumPy matrix."""
+    return np.array([[row[name] for name in FEATURES] for row in rows], dtype=float)
+
+
 def write_tables(folder, **tables):
     """Make a data folder from lists of dicts."""
     for name, rows in tables.items():
