@@ -94,7 +94,9 @@ def load(spark: SparkSession, raw: str, out: str) -> DataFrame:
 
 
 @command
-def merge(spark: SparkSession, raw: str, out: str, transactions: str | None = None, csv: str | None = None) -> DataFrame:
+def merge(
+    spark: SparkSession, raw: str, out: str, transactions: str | None = None, csv: str | None = None
+) -> DataFrame:
     """Upsert the raw zone's training files into the history, which starts as --transactions."""
     start = _read_transactions(spark, transactions, csv, out) if transactions else None
     history = merge_into_history(in_folder(RawZone(spark, raw).objects(), "train"), out, start)
@@ -207,7 +209,9 @@ def stream_answers(spark: SparkSession, feed: str, serving: str, out: str, inter
 
 
 @command
-def stream_daily_fraud(spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None) -> DataFrame:
+def stream_daily_fraud(
+    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None
+) -> DataFrame:
     """Count arriving requests and their predicted frauds per day and category."""
     requests = read_feed(spark, feed, schema.REQUEST_SCHEMA)
     return answers.count_daily_fraud(requests, ServingRecord(spark, serving).load(), Destination(out, interval)).drain()

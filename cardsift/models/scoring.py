@@ -88,7 +88,8 @@ def compare_versions(transactions: DataFrame, versions: DataFrame, nodes_per_gro
     for group in version_groups(versions, nodes_per_group):
         found = _task_outcomes(rows, {version.number: (version, 0) for version in group}, part="0")
         counts = counts.unionByName(found, allowMissingColumns=True)
-    totals = counts.groupBy(F.expr("model_no AS model_version")).agg(*map(F.expr, ("max(family) AS family", *_OUTCOME_SUMS)))
+    by_version = counts.groupBy(F.expr("model_no AS model_version"))
+    totals = by_version.agg(*map(F.expr, ("max(family) AS family", *_OUTCOME_SUMS)))
     is_best = "recall > 0 AND row_number() OVER (ORDER BY recall DESC, model_version) = 1 AS is_best"
     return totals.selectExpr("*", *METRICS).selectExpr("*", is_best)
 
@@ -98,7 +99,8 @@ def count_outcomes(feature_rows: DataFrame, trials: Sequence[tuple[Model, int]],
 
     The result has ``model_no``, the place in ``trials``, and the four outcome counts.
     """
-    return _task_outcomes(feature_rows, dict(enumerate(trials)), part).groupBy("model_no").agg(*map(F.expr, _OUTCOME_SUMS))
+    counts = _task_outcomes(feature_rows, dict(enumerate(trials)), part)
+    return counts.groupBy("model_no").agg(*map(F.expr, _OUTCOME_SUMS))
 
 
 def _task_outcomes(rows: DataFrame, trials: Mapping[int, tuple[Model | ModelVersion, int]], part: str) -> DataFrame:

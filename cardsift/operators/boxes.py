@@ -92,4 +92,5 @@ def _quartiles(amounts: DataFrame, by: Sequence[str]) -> DataFrame:
         below, above = (f"min(amt) FILTER (WHERE {edge}({at}) < start + n)" for edge in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * ({at} - floor({at}))"
 
-    return placed.groupBy(*by, "n_rows").agg(*(F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()))
+    quartiles = [F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items()]
+    return placed.groupBy(*by, "n_rows").agg(*quartiles)

@@ -41,7 +41,10 @@ def class_counts(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"stack(2, 0, n_honest, 1, n_fraud) AS ({LABEL}, n_rows)")
         .where("n_rows > 0")
         .selectExpr(
-            LABEL, "n_rows", "n_rows / (n_honest + n_fraud) AS share", "greatest(n_honest, n_fraud) - n_rows AS n_to_add"
+            LABEL,
+            "n_rows",
+            "n_rows / (n_honest + n_fraud) AS share",
+            "greatest(n_honest, n_fraud) - n_rows AS n_to_add",
         )
     )
 
@@ -77,7 +80,7 @@ def monthly_profile(transactions: DataFrame) -> DataFrame:
 
 
 def split_audit(feature_rows: DataFrame) -> DataFrame:
-    """Per split and label: size, share of the split, incomplete rows, rows without a category, and the amount's spread."""
+    """Per split and label: size and share, incomplete rows, rows without a category, and the amount's spread."""
     has_no_category = " AND ".join(f"{name} = 0" for name in INDICATORS)
     groups = feature_rows.groupBy("split_name", LABEL).agg(
         F.expr("count(*) AS n_rows"),

@@ -37,7 +37,8 @@ def _numbered(rows: DataFrame, within: list[str], order_by: Sequence[str]) -> Da
     stored before they are counted: sorting again could cut them differently.
     """
     ordered = rows.orderBy(*map(F.expr, (*within, *order_by)))
-    stored = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _serial")).selectExpr("*", _PARTITION)
+    serial = "monotonically_increasing_id() AS _serial"
+    stored = materialize(ordered.selectExpr("*", serial)).selectExpr("*", _PARTITION)
     window = f"PARTITION BY {', '.join(within)}" if within else ""
     # At most one row per shuffle partition and class, however large the input is.
     ranges = (
@@ -93,7 +94,8 @@ def keys_at(
 def _histograms(rows: DataFrame, key: str, spans: list[KeyRange]) -> dict[KeyRange, list[KeyRange]]:
     def bin_in(span: KeyRange) -> str:
         shift = max(0, (span.high - span.low).bit_length() - _BITS_PER_PASS)
-        return f"if({LABEL} = {span.label} AND key BETWEEN {span.low}L AND {span.high}L, shiftright(key, {shift}), NULL)"
+        is_inside = f"{LABEL} = {span.label} AND key BETWEEN {span.low}L AND {span.high}L"
+        return f"if({is_inside}, shiftright(key, {shift}), NULL)"
 
     counts = (
         rows.selectExpr(LABEL, f"{key} AS key")

@@ -33,7 +33,8 @@ def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     A null category, or one outside the vocabulary, sets none.
     """
     size = vocabulary.count()
-    placed = join_lookup(transactions, vocabulary.selectExpr("category", "position", "column_name"), ["category"], "left")
+    positions = vocabulary.selectExpr("category", "position", "column_name")
+    placed = join_lookup(transactions, positions, ["category"], "left")
     one_set = f"concat(array_repeat(0, position), array(1), array_repeat(0, {size - 1} - position))"
     return placed.selectExpr(
         *transactions.columns, f"if(position IS NULL, array_repeat(0, {size}), {one_set}) AS indicators", "column_name"

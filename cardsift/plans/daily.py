@@ -64,7 +64,9 @@ def run_daily(
     def train_and_register() -> dict[str, Any]:
         # The day is the job's id, so a stop between registering and noting it can't register twice.
         runs = train(processed.rows(), processed.scaler(), registry, job_id=daily_job_id(day))
-        best = runs.where("is_best").selectExpr("family AS best_family", "val_recall AS best_val_recall", "model_version")
+        best = runs.where("is_best").selectExpr(
+            "family AS best_family", "val_recall AS best_val_recall", "model_version"
+        )
         return registered.asDict() if (registered := best.first()) else {}
 
     run_once("ingest", ingest)

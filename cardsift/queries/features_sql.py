@@ -35,7 +35,9 @@ MONTHLY_DRIFT = f"""
     WHERE {DAY} IS NOT NULL GROUP BY ALL"""
 
 _Z_SCORES = ", ".join(f"({finite(name)} - {name}_mean) / {name}_scale AS {name}" for name in NUMERICS)
-STANDARDIZED_HOLDOUT = f"SELECT row_idx, trans_num, {_Z_SCORES} FROM holdout_txns, ({own_scaler(DISTINCT_TRANSACTIONS)})"
+STANDARDIZED_HOLDOUT = (
+    f"SELECT row_idx, trans_num, {_Z_SCORES} FROM holdout_txns, ({own_scaler(DISTINCT_TRANSACTIONS)})"
+)
 
 CATEGORY_VOCABULARY = f"""
     SELECT category, (row_number() OVER (ORDER BY category) - 1)::INTEGER AS position,

@@ -41,7 +41,7 @@ WITH_CSV_RECORDS = rf"""
         FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS record_no FROM files)
     ), headers AS (
         SELECT object_name,
-               coalesce(list_transform(fields, lambda name: CASE name WHEN '' THEN 'row_idx' ELSE name END), []) AS names
+               coalesce(list_transform(fields, lambda name: if(name = '', 'row_idx', name)), []) AS names
         FROM files LEFT JOIN (FROM split WHERE record_no = 0) USING (object_name)
     ), texts AS (
         SELECT object_name, stored_at, record_no, names, list_transform(fields, lambda field:
@@ -64,7 +64,7 @@ LOAD_TOTALS_BY_OBJECT = f"""{WITH_CSV_RECORDS}
 
 HEADER_CHECK = f"""{WITH_CSV_RECORDS}
     SELECT object_name,
-           list_sort(list_filter({listed(RAW_COLUMNS)}, lambda name: NOT list_contains(names, name))) AS missing_columns,
+           list_sort(list_filter({listed(RAW_COLUMNS)}, lambda name: name NOT IN names)) AS missing_columns,
            list_sort(list_filter(names, lambda name: NOT list_contains({listed(RAW_COLUMNS)}, name))) AS extra_columns,
            list_has_all(names, {listed([*NUMERICS, "is_fraud"])}) AS can_evaluate,
            list_has_all(names, ['category', 'amt']) AS has_box_columns
@@ -77,7 +77,8 @@ INFERRED_TYPES = f"""{WITH_CSV_RECORDS}, column_cells AS (
     )
     SELECT object_name, column_name,
            CASE WHEN count(record_no) = 0 THEN 'string'
-                WHEN bool_and(regexp_full_match(cell, {_INTEGER}) AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+                WHEN bool_and(regexp_full_match(cell, {_INTEGER}) AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
+                    THEN 'bigint'
                 WHEN bool_and(cell IS NULL OR regexp_full_match(cell, {_NUMBER})) THEN 'double'
                 ELSE 'string' END AS inferred_type,
            count(cell) AS n_values, count(record_no) - count(cell) AS n_null

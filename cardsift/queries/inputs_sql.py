@@ -82,7 +82,8 @@ def numeric_values(rows: str) -> str:
 
 def scored(rows: str, are_raw: bool = True) -> str:
     """The rows with ``probability``, ``predicted`` and ``predicted_label`` by the ``model_version`` they name."""
-    features = f"SELECT id, model_version, {SERVING_FEATURE_COLUMNS} FROM numbered JOIN ({SCALERS}) USING (model_version)"
+    features = f"""SELECT id, model_version, {SERVING_FEATURE_COLUMNS}
+                   FROM numbered JOIN ({SCALERS}) USING (model_version)"""
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ({rows})),
     vectors AS MATERIALIZED (
@@ -146,7 +147,7 @@ PAYLOADS = f"""
     FROM parts"""
 
 _CELLS = ", ".join(
-    f"CASE WHEN list_contains(names, '{name}') THEN cell_row[list_position(names, '{name}')]::DOUBLE ELSE 0 END AS {name}"
+    f"if(list_contains(names, '{name}'), cell_row[list_position(names, '{name}')]::DOUBLE, 0) AS {name}"
     if name in NUMERICS
     else f"coalesce(trunc(cell_row[list_position(names, '{name}')]::DOUBLE), 0)::BIGINT AS {name}"
     for name in FEATURES

@@ -41,7 +41,7 @@ INPUT_PROFILE = " UNION ALL ".join(
     for name, is_sound in _IS_SOUND.items()
 )
 
-_UNUSABLE = ", ".join(f"CASE WHEN {_IS_SOUND[name]} THEN NULL ELSE '{name}' END" for name in (*NUMERICS, "gender", LABEL))
+_UNUSABLE = ", ".join(f"if({_IS_SOUND[name]}, NULL, '{name}')" for name in (*NUMERICS, "gender", LABEL))
 UNUSABLE_TRANSACTIONS = f"""
     SELECT row_idx, trans_num, list_filter([{_UNUSABLE}], lambda name: name IS NOT NULL) AS unusable_columns
     FROM ({DISTINCT_TRANSACTIONS}) WHERE len(unusable_columns) > 0"""
@@ -92,7 +92,8 @@ SIGNATURE_CHECK = f"""
     )
     SELECT column_name, expected_type, count(column_cells) AS n_with,
            (SELECT count(*) FROM bodies) - count(column_cells) AS n_without,
-           coalesce(sum(len(list_filter(column_cells, lambda cell: json_type(cell) = 'NULL'))), 0)::BIGINT AS n_null_cells,
+           coalesce(sum(len(list_filter(column_cells, lambda cell: json_type(cell) = 'NULL'))),
+                    0)::BIGINT AS n_null_cells,
            coalesce(sum(len(list_filter(column_cells, lambda cell: TRY_CAST(cell AS DOUBLE) % 1 != 0)))
                     FILTER (expected_type = 'bigint'), 0)::BIGINT AS n_fraction_cells
     FROM sent FULL JOIN expected USING (column_name) GROUP BY column_name, expected_type"""

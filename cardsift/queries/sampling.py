@@ -9,8 +9,7 @@ from cardsift.operators import oversampling
 from cardsift.operators.dedup import drop_repeats, once_each, trainable_rows
 from cardsift.operators.neighbours import APPROXIMATE, EXACT
 from cardsift.operators.splitting import split_rule, with_fold, with_shuffle_rank
-from cardsift.plans.experiments import fit_and_encode
-from cardsift.plans.prepare import ProcessedZone
+from cardsift.plans.prepare import ProcessedZone, fit_and_encode
 from cardsift.runtime import materialize, new_folder
 from cardsift.schema import FEATURES, LABEL
 from cardsift.sources.tables import publish, read_as_stored, read_table

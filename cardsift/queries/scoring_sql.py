@@ -48,7 +48,8 @@ RESCORED_HOLDOUT = f"""
     SELECT row_idx, later.model_version, later.probability, later.predicted, earlier.predicted AS previous_predicted,
            CASE later.predicted - earlier.predicted
                WHEN 1 THEN 'raised' WHEN -1 THEN 'cleared' WHEN 0 THEN 'same' ELSE 'new' END AS verdict_change
-    FROM ({scored_by_newest(_DISTINCT_SCORABLE)}) later JOIN ({scored(_WITH_PREVIOUS_VERSION)}) earlier USING (row_idx)"""
+    FROM ({scored_by_newest(_DISTINCT_SCORABLE)}) later
+    JOIN ({scored(_WITH_PREVIOUS_VERSION)}) earlier USING (row_idx)"""
 
 VERSION_COMPARISON = f"""
     SELECT *, recall > 0 AND row_number() OVER (ORDER BY recall DESC, model_version) = 1 AS is_best

@@ -149,7 +149,8 @@ def _save(spark: SparkSession, model: Model, out: str | None) -> DataFrame:
 
 
 def _validation_scores(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    return score_features(_split(spark, data_dir, "val"), model).selectExpr("line_no", LABEL, "probability", "predicted")
+    scored = score_features(_split(spark, data_dir, "val"), model)
+    return scored.selectExpr("line_no", LABEL, "probability", "predicted")
 
 
 def _grid_table(spark: SparkSession, candidates: Sequence[Candidate], **setting_types: DataType) -> DataFrame:

@@ -49,6 +49,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def scratch_folder(spark: SparkSession, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new shared folder that is removed again when the application ends."""
     folder = new_folder(spark, "scratch")

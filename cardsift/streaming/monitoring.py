@@ -36,7 +36,7 @@ def alert_cards(transactions: DataFrame, version: ModelVersion, destination: Des
             F.expr("sum(amt) AS alert_amt"),
             F.expr("max(struct(unix_time, row_idx, trans_num)) AS latest"),
         )
-        .selectExpr("cc_num", "n_alerts", "alert_amt", "latest.trans_num AS last_trans_num", "latest.unix_time AS last_unix_time")
+        .selectExpr("* EXCEPT (latest)", "latest.trans_num AS last_trans_num", "latest.unix_time AS last_unix_time")
     )
     return destination.upsert(cards, "card_alerts", "cc_num")
 
@@ -51,7 +51,8 @@ def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: De
     ledger = VersionedTable(spark, f"{destination.folder}/ledger", _LEDGER_SCHEMA, ["trans_num"])
     totals = VersionedTable(spark, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in IS_OUTCOME.items())
-    entries = score(transactions, version).selectExpr("trans_num", "row_idx", f"CASE {cases} ELSE 'n_skipped' END AS tally")
+    tally = f"CASE {cases} ELSE 'n_skipped' END AS tally"
+    entries = score(transactions, version).selectExpr("trans_num", "row_idx", tally)
 
     def book(batch: DataFrame, tag: str) -> None:
         with cached(latest_per_key(batch, "trans_num", ["row_idx"])) as arrived:
@@ -60,7 +61,8 @@ def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: De
             # The ledger is written last, so a repeated batch finds the same changes again.
             if not totals.has(tag):
                 moves = [f"bigint(tally = '{name}') - bigint(booked_tally <=> '{name}') AS {name}" for name in _TALLIES]
-                totals.replace(_summed(changes.selectExpr(*moves).unionByName(totals.read().selectExpr(*_TALLIES))), tag)
+                before = totals.read().selectExpr(*_TALLIES)
+                totals.replace(_summed(before.unionByName(changes.selectExpr(*moves))), tag)
             ledger.upsert(changes, tag)
 
     return LiveTable(destination.each_batch_once(entries, ledger, book), lambda: _summed(totals.read()))

@@ -54,7 +54,7 @@ DEFECTS = [
     *({name: None} for name in (*INPUTS, "is_fraud", "unix_time", "cc_num", "merchant")),
     *({"amt": amount} for amount in (NAN, INF, -INF, 0.0, -0.0, -900.5, 1e9, -1e9)),
     *({"gender": gender} for gender in ("f", " M", "")),
-    *({"category": name} for name in ("", "Travel", "home ", "é", "é", "￮", "😀", "it's", "a.b")),
+    *({"category": name} for name in ("", "Travel", "home ", "é", "e\u0301", "\uffee", "😀", "it's", "a.b")),
     *({"unix_time": seconds} for seconds in (-1, 0, DAY - 1, 253_402_300_799, 253_402_300_800, 2**63 - 1, -(2**63))),
     {"zip": -1, "city_pop": -1},
     {"zip": 0, "city_pop": 0},
@@ -182,9 +182,11 @@ def raw_files():
     numerics = ",".join(NUMERICS)
     return [
         stored_object("train/a.csv", f",trans_num,amt,is_fraud\n0,{known},1.5,0\n1,new,2,1\n2,new,3,1\n3,,4,0\n"),
-        stored_object("train/b.CSV", "﻿trans_num,amt\r\nnew,5\r\n\r\nother,NA\r\nother,1e2"),
-        stored_object("train/0 é.csv", '﻿"amt","","trans_num",note\n"7","+3",other,x\n8\n1,2,3,4,5\n', hours=30),
-        stored_object("train/quoted.csv", 'street,job,amt\n"a,b","say ""hi""",1\n"two\r\n\nlines","""",2\n a\\ ,"NA",\n'),
+        stored_object("train/b.CSV", "\ufefftrans_num,amt\r\nnew,5\r\n\r\nother,NA\r\nother,1e2"),
+        stored_object("train/0 é.csv", '\ufeff"amt","","trans_num",note\n"7","+3",other,x\n8\n1,2,3,4,5\n', hours=30),
+        stored_object(
+            "train/quoted.csv", 'street,job,amt\n"a,b","say ""hi""",1\n"two\r\n\nlines","""",2\n a\\ ,"NA",\n'
+        ),
         stored_object(
             "train/numbers.csv",
             "zip,is_fraud,amt\n1.0,0,1\n1,2147483648,1\n9223372036854775808,0,1\n-9223372036854775808,-1,-.5\n"
@@ -192,7 +194,7 @@ def raw_files():
         ),
         stored_object("train/one column.csv", 'city\n""\n \nNone\nnone\n'),
         stored_object("train/empty.csv", ""),
-        stored_object("train/mark only.csv", "﻿\n\n"),
+        stored_object("train/mark only.csv", "\ufeff\n\n"),
         stored_object("train/header only.csv", "\n\namt,zip\n"),
         stored_object("train/notes.txt", b"\xff\xfe not a table"),
         stored_object("train/a.csv.bak", "amt\n1\n", hours=72),

@@ -33,7 +33,8 @@ def test_only_the_numerics_present_are_fitted(spark):
 def test_a_large_offset_leaves_the_scale_unchanged(spark):
     values = np.random.default_rng(1).integers(0, 1000, 600)
     rows = [
-        transaction(number, zip=int(value) + 10**12, unix_time=number // 20 * DAY) for number, value in enumerate(values)
+        transaction(number, zip=value + 10**12, unix_time=number // 20 * DAY)
+        for number, value in enumerate(values.tolist())
     ]
     assert fit_scaler(transactions(spark, rows)).scales["zip"] == pytest.approx(values.std(), rel=1e-6)
     days = records(daily_scalers(transactions(spark, rows)).where("feature = 'zip'"), "txn_day")

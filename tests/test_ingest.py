@@ -53,9 +53,10 @@ def test_sample_archives_give_the_zone_that_unpacking_them_in_turn_gives(spark,
 def test_members_win_by_time_then_id_then_place_in_any_number_of_runs(spark, tmp_path):
     zone = RawZone(spark, str(tmp_path))
     zone.start_from(objects(spark, stored_object("a", "stored", hours=99), stored_object("A", "other case")))
+    no_files = [("x/", ""), ("..", "")]
     downloads = [
         archive(1, zipped(("a", "member"), ("by time", "later"), ("by id", "lower")), hours=2),
-        archive(2, zipped(("by id", "higher"), ("./x//../y", "first"), ("/x/y", "last"), ("x/", ""), ("..", "")), hours=2),
+        archive(2, zipped(("by id", "higher"), ("./x//../y", "first"), ("/x/y", "last"), *no_files), hours=2),
         archive(3, zipped(("by time", "earlier"), ("empty", "")), hours=1),
         archive(4, zipped()),
     ]
@@ -111,7 +112,8 @@ def test_merging_the_same_or_older_files_changes_nothing(spark, tmp_path):
     newer = stored_object("train/a.csv", "trans_num,amt\nknown,5\nnew,6\n,7\nbad,x\n", hours=2)
     older = stored_object("train/b.csv", "trans_num,amt\nknown,1\nnew,2\n", hours=1)
     merged = records(merge_into_history(objects(spark, newer), str(tmp_path), export), "trans_num")
-    assert [(row["outcome"], row["city"]) for row in merged] == [("kept", "Testville"), ("updated", None), ("inserted", None)]
+    assert [row["outcome"] for row in merged] == ["kept", "updated", "inserted"]
+    assert [(row["amt"], row["city"]) for row in merged[1:]] == [(5, None), (6, None)]
     assert {name: merged[0][name] for name in RAW_COLUMNS} == transaction(2)
     reasons = spark.read.parquet(str(tmp_path / "set_aside")).select("record_no", "reason")
     assert sorted(reasons.collect()) == [(3, "no trans_num"), (4, "malformed")]

@@ -104,7 +104,7 @@ def test_deploying_replaces_the_record_unless_there_is_nothing_to_serve(spark, t
     assert (serving.load().number, serving.load().scaler.scales["amt"], serving.table.read().count()) == (10, 110.0, 1)
 
 
-def test_the_daily_run_resumes_at_the_unfinished_stage_and_registers_once(spark, tmp_path, monkeypatch, validation_recalls):
+def test_the_daily_run_resumes_where_it_stopped_and_registers_once(spark, tmp_path, monkeypatch, validation_recalls):
     rows = [{**transaction(number), "row_idx": number % 50} for number in range(100)]
     delivery = zipped(
         ("train/a.csv", csv_of(rows[:50])),
@@ -126,11 +126,13 @@ def test_the_daily_run_resumes_at_the_unfinished_stage_and_registers_once(spark,
         run()
     assert not registry.runs.exists()
 
-    upsert = VersionedTable.upsert
+    def stop_before_noting_the_training(table, rows, tag="rows", upsert=VersionedTable.upsert):
+        return stop() if tag == "20250101_train" else upsert(table, rows, tag)
+
     with monkeypatch.context() as patch:
         patch.setattr(raw, "ingest", stop)
         with monkeypatch.context() as inner, pytest.raises(InterruptedError):
-            inner.setattr(VersionedTable, "upsert", lambda *args: (stop if "20250101_train" in args[2:] else upsert)(*args))
+            inner.setattr(VersionedTable, "upsert", stop_before_noting_the_training)
             run()
         assert registry.versions.read().count() == 1
         patch.setattr(processed, "prepare", stop)
@@ -151,7 +153,8 @@ def test_a_retrained_model_scores_the_holdout_as_its_registry_row_says(spark, aw
     scores = training.retrain_and_score_holdout(spark, awkward_dir, str(tmp_path))
     assert {row.model_version for row in scores.collect()} == {11}
     versions = records(Registry(spark, str(tmp_path / "registry")).versions.read())
-    assert ServingRecord(spark, str(tmp_path / "serving")).load().scaler == ProcessedZone(spark, f"{tmp_path}/processed").scaler()
+    served = ServingRecord(spark, str(tmp_path / "serving")).load()
+    assert served.scaler == ProcessedZone(spark, str(tmp_path / "processed")).scaler()
     data_dir = write_tables(tmp_path / "data", holdout_txns=awkward.tables()["holdout_txns"], model_versions=versions)
     statement = f"""SELECT row_idx, actual, min(probability) AS probability, predicted
                     FROM ({scoring_sql.HOLDOUT_SCORES}) GROUP BY ALL"""

@@ -142,7 +142,8 @@ def test_the_exported_forest_is_well_formed_and_finds_fraud(spark, large_dir):
 )
 def test_validation_scores_cover_the_split_and_find_fraud(spark, large_dir, query, most_false_alarms):
     scores = records(query(spark, large_dir), "line_no")
-    assert [row["line_no"] for row in scores] == sorted(row["line_no"] for row in records(split(spark, large_dir, "val")))
+    validation = records(split(spark, large_dir, "val"), "line_no")
+    assert [row["line_no"] for row in scores] == [row["line_no"] for row in validation]
     assert all(0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] > 0.5) for row in scores)
     recall, false_alarms = recall_and_false_alarms(scores, [row["predicted"] for row in scores])
     assert recall >= 0.6 and false_alarms <= most_false_alarms
@@ -158,7 +159,8 @@ def test_the_node_table_scores_like_mllib_and_is_repeatable(spark, monkeypatch):
     monkeypatch.setattr(forest.RandomForestClassifier, "fit", fit_and_keep)
     rows = feature_rows(spark, map(feature_row, range(400)))
     model = grow_forest(rows, n_trees=7, max_depth=5)
-    scored = fitted[0].transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)).collect()
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    scored = fitted[0].transform(assembled).collect()
     assert model.probabilities(feature_matrix(scored)) == pytest.approx([row.probability[1] for row in scored])
     assert grow_forest(rows.repartition(3), n_trees=7, max_depth=5).to_nodes() == model.to_nodes()
 

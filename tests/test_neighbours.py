@@ -55,7 +55,8 @@ def test_the_approximate_search_finds_nine_in_ten(spark, cloud):
     found = search(spark, vectors, reach=APPROXIMATE, cell_rows=100)
     assert share_as_near_as_the_true_fifth(found, list(all_pairs(vectors))) >= 0.9
     for pair in found:
-        assert pair["distance"] == pytest.approx(np.linalg.norm(vectors[pair["row_idx"]] - vectors[pair["neighbour_row_idx"]]))
+        difference = vectors[pair["row_idx"]] - vectors[pair["neighbour_row_idx"]]
+        assert pair["distance"] == pytest.approx(np.linalg.norm(difference))
 
 
 def test_the_approximate_search_on_the_sample_transactions(spark, large_dir):

@@ -35,7 +35,15 @@ def test_the_report_needs_labels_but_no_category(spark, tiny_dir, tmp_path):
         write_report(holdout.drop("is_fraud"), version, str(tmp_path))
     assert not list(tmp_path.iterdir())
     assert write_report(holdout.drop("category"), version, str(tmp_path)).first().n_rows == holdout.count()
-    assert {path.name for path in tmp_path.iterdir()} == {"scored", "metrics", "confusion_matrix", "predicted_label_share"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"scored", "metrics", "confusion_matrix", "predicted_label_share"}
+
+
+def test_a_skipped_view_does_not_keep_an_earlier_reports_rows(spark, tiny_dir, tmp_path):
+    holdout, version = read_table(spark, tiny_dir, "holdout_txns"), served_model(spark, tiny_dir)
+    for rows in (holdout, holdout.drop("category")):
+        write_report(rows, version, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "fraud_by_category")).count() == 0
 
 
 def test_extreme_amounts_get_a_probability(spark, tmp_path):
@@ -45,7 +53,8 @@ def test_extreme_amounts_get_a_probability(spark, tmp_path):
 
 
 def test_without_versions_serving_fails_but_history_and_comparison_do_not(spark, tmp_path):
-    data_dir = write_tables(tmp_path, holdout_txns=[transaction(1)], score_requests=[score_request(1)], model_versions=[])
+    tables = {"holdout_txns": [transaction(1)], "score_requests": [score_request(1)], "model_versions": []}
+    data_dir = write_tables(tmp_path, **tables)
     with pytest.raises(LookupError):
         scoring.batch_score(spark, data_dir)
     assert scoring.score_as_of_version(spark, data_dir).collect() == [(1, None, None, None)]
@@ -94,12 +103,14 @@ def test_boxes_of_awkward_shapes(spark):
         "many magnitudes": chance.choice([-1, 1], 500) * 10.0 ** chance.uniform(-20, 20, 500),
         "one amount dominates": [*[9.99] * 400, *chance.uniform(0, 50, 300)],
     }
-    rows = spark.createDataFrame([(name, float(amt)) for name in groups for amt in groups[name]], "name string, amt double")
+    pairs = [(name, float(amt)) for name in groups for amt in groups[name]]
+    rows = spark.createDataFrame(pairs, "name string, amt double")
     for box in boxes.box_statistics(rows, ["name"]).collect():
         amounts = np.array(groups.pop(box.name))
         q1, median, q3 = np.quantile(amounts, [0.25, 0.5, 0.75])
         inside = amounts[np.abs(amounts - (q1 + q3) / 2) <= 2 * (q3 - q1) + 1e-9]
-        expected = (len(amounts), q1, median, q3, min(q1, inside.min()), max(q3, inside.max()), len(amounts) - len(inside))
+        whiskers = min(q1, inside.min()), max(q3, inside.max())
+        expected = (len(amounts), q1, median, q3, *whiskers, len(amounts) - len(inside))
         assert box[1:] == pytest.approx(expected, rel=1e-12, abs=0)
     assert not groups
 
@@ -107,8 +118,10 @@ def test_boxes_of_awkward_shapes(spark):
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_estimated_quartiles_are_within_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    statement = f"SELECT category, predicted_label, list(amt) FROM ({SCORED_HOLDOUT}) WHERE category NOT NULL GROUP BY ALL"
-    groups = {(category, label): values for category, label, values in zip(*run_sql(data_dir, statement).to_pydict().values())}
+    statement = f"""SELECT category, predicted_label, list(amt) AS amounts
+                    FROM ({SCORED_HOLDOUT}) WHERE category IS NOT NULL GROUP BY ALL"""
+    exact = run_sql(data_dir, statement).to_pylist()
+    groups = {(row["category"], row["predicted_label"]): row["amounts"] for row in exact}
     for box in reporting.approx_amount_box_stats(spark, data_dir).collect():
         amounts = np.array(groups.pop(box[:2]))
         assert (box.n_rows, box.min_amt, box.max_amt) == (len(amounts), amounts.min(), amounts.max())
@@ -131,7 +144,11 @@ def test_small_months_are_profiled_exactly(spark, request, folder):
 
 def test_estimates_for_a_large_month_are_close_and_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "0L AS unix_time", "0 AS is_fraud", "md5(string(id)) AS trans_num", "id % 20000 AS cc_num", "string(id % 840) AS merchant"
+        "0L AS unix_time",
+        "0 AS is_fraud",
+        "md5(string(id)) AS trans_num",
+        "id % 20000 AS cc_num",
+        "string(id % 840) AS merchant",
     )
     once = monthly_profile(rows).drop("n_rows")
     assert once.first()[2:] == pytest.approx((200_000, 20_000, 840), rel=0.05)
