@@ -1,4 +1,4 @@
-"""Attaching a per-key summary to the many rows that share the key."""
+"""Joins against tables that are usually small but have no fixed size. They are measured before any broadcast."""
 
 from __future__ import annotations
 
@@ -13,19 +13,27 @@ BROADCAST_BYTES = 64 * 2**20
 SALT_LANES = 32
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of a table of scalar columns in Spark's row format. Pass one that is cheap to scan."""
+    lengths = [f"coalesce(octet_length({field.name}), 0)" for field in table.schema if field.dataType == STRING]
+    width = " + ".join([f"{8 + 8 * len(table.columns)}L", *lengths])
+    return table.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is small. Otherwise a join shuffles, which suits unique keys."""
+    return F.broadcast(table) if size_in_bytes(table) <= BROADCAST_BYTES else table
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join a stored table of scalar columns to rows among which a single key may dominate.
+    """Attach a per-key table to rows among which a single key may dominate.
 
-    The table is measured and broadcast if it is small, so that the rows aren't shuffled at all.
-    Otherwise every key is spread over several lanes, each with its own copy of the table's row.
+    A small table is broadcast, so that the rows aren't shuffled at all. Otherwise every key is spread
+    over several lanes, each with its own copy of the table's row.
     """
-    widths = [
-        f"8L + coalesce(octet_length({field.name}), 0)" if field.dataType == STRING else "8L" for field in lookup.schema
-    ]
-    (size,) = lookup.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    if size <= broadcast_bytes:
+    if size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {SALT_LANES}) AS lane")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALT_LANES - 1})) AS lane")

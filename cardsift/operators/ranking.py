@@ -12,6 +12,8 @@ from cardsift.functions.validity import IS_LABELLED
 from cardsift.runtime import materialize
 from cardsift.schema import LABEL
 
+ROWS_FOR_ONE_TASK = 10_000
+
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits and numbers the partition above.
 _PARTITION = "shiftright(_serial, 33) AS _partition"
 
@@ -19,8 +21,13 @@ _PARTITION = "shiftright(_serial, 33) AS _partition"
 _BITS_PER_PASS = 12
 
 
-def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add ``position``, counting from 0 in the given order, which has to tell different rows apart."""
+def with_position(rows: DataFrame, order_by: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The rows, stored, with their ``position`` from 0 in an order that has to tell different rows apart.
+
+    If ``n_rows`` is known to be small, one task numbers them, which saves several short jobs.
+    """
+    if n_rows is not None and n_rows <= ROWS_FOR_ONE_TASK:
+        return materialize(rows.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order_by)}) - 1L AS position"))
     return _numbered(rows, [], order_by).drop("_size")
 
 

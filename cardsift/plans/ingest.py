@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.dedup import latest_per_key
-from cardsift.operators.lookup import join_lookup
+from cardsift.operators.lookup import broadcast_if_small
 from cardsift.runtime import concurrently, materialize
 from cardsift.schema import BIGINT, INT, OBJECT_SCHEMA, STRING, struct, types_of
 from cardsift.sources.archives import unpack_archives
@@ -41,7 +41,7 @@ class RawZone:
     def store(self, objects: DataFrame) -> None:
         """Store loose files, each in place of the object of its name."""
         stored = self.table.read().selectExpr("object_name", "'replaced' AS outcome")
-        compared = join_lookup(objects, stored, ["object_name"], "left").fillna({"outcome": "added"})
+        compared = objects.join(broadcast_if_small(stored), "object_name", "left").fillna({"outcome": "added"})
         self.table.upsert(compared.selectExpr("*", *_FINGERPRINT))
 
     def ingest(self, archives: DataFrame) -> DataFrame:
@@ -79,4 +79,4 @@ class RawZone:
         outcome = "if(bool_or(is_stored), 'replaced', 'added') AS outcome"
         winners = latest_per_key(contenders, "object_name", precedence, outcome).where("NOT is_stored")
         chosen = materialize(winners.selectExpr("archive_id", "member_no", "outcome"))
-        return join_lookup(members, chosen, ["archive_id", "member_no"]).selectExpr("*", *_FINGERPRINT)
+        return members.join(broadcast_if_small(chosen), ["archive_id", "member_no"]).selectExpr("*", *_FINGERPRINT)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.operators.lookup import join_lookup
+from cardsift.operators.lookup import broadcast_if_small
 from cardsift.runtime import hadoop_path, local_frame
 from cardsift.schema import STRING, pad_to, struct, types_of
 
@@ -23,6 +23,7 @@ from cardsift.schema import STRING, pad_to, struct, types_of
 UPSERTS_BETWEEN_SNAPSHOTS = 50
 
 _COMPLETE = "_SUCCESS"
+_PLAINLY_SMALL_BYTES = 8 * 2**20
 
 
 class _Write(NamedTuple):
@@ -30,13 +31,9 @@ class _Write(NamedTuple):
     kind: str
     tag: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.tag}"
-
     @property
     def folder(self) -> str:
-        return f"write={self.name}"
+        return f"write={self.number:010d}-{self.kind}-{self.tag}"
 
     @classmethod
     def of_folder(cls, folder: str) -> _Write:
@@ -70,13 +67,14 @@ class VersionedTable:
         writes = self._current()
         if not writes:
             return local_frame(self.spark, [], self.schema)
-        rows = self._scan(writes)
-        if keys is not None:
-            rows = join_lookup(rows, keys.selectExpr(*self.key), self.key, "left_semi")
+        wanted = None if keys is None else broadcast_if_small(keys.selectExpr(*self.key).distinct())
+        rows = self._scan(writes, wanted)
         if len(writes) > 1:
             # Only keys that were written again are looked up; the first write is usually by far the largest.
-            later = rows.where(f"write > '{writes[0].name}'")
-            newest = later.groupBy(*self.key).agg(F.expr("max(write) AS write"))
+            newest = self._scan(writes[1:], wanted).groupBy(*self.key).agg(F.expr("max(write) AS write"))
+            if self._size(writes[1:]) > _PLAINLY_SMALL_BYTES:
+                # Spark judges by the size of the files, although their keys alone are often still small.
+                newest = broadcast_if_small(newest)
             superseded = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.write < new.write"])
             rows = rows.alias("old").join(newest.alias("new"), F.expr(superseded), "left_anti")
         return rows.selectExpr(*self.schema.names)
@@ -110,9 +108,14 @@ class VersionedTable:
         writer = pad_to(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{_Write(number, kind, tag).folder}", partitionBy=list(self.partition_by) or None)
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(struct(**types_of(self.schema), write=STRING)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
+
+    def _size(self, writes: Sequence[_Write]) -> int:
+        folders = (hadoop_path(self.spark, f"{self.path}/{write.folder}") for write in writes)
+        return sum(file_system.getContentSummary(folder).getLength() for file_system, folder in folders)
 
     def _current(self) -> list[_Write]:
         writes = self._completed()

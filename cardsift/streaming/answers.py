@@ -10,6 +10,7 @@ from cardsift.models.scoring import score
 from cardsift.models.versions import ModelVersion
 from cardsift.operators.profiling import with_violations
 from cardsift.sources.versioned import VersionedTable
+from cardsift.streaming.repeats import first_arrivals
 from cardsift.streaming.sinks import Destination, LiveTable
 
 
@@ -27,7 +28,7 @@ def answer(requests: DataFrame, version: ModelVersion) -> DataFrame:
 
 def answer_requests(requests: DataFrame, version: ModelVersion, destination: Destination) -> LiveTable:
     """Answer each request once. Invalid ones are quarantined, with their inputs, in a partition of their own."""
-    return destination.append(answer(requests.dropDuplicates(["request_id"]), version), "answers", "is_valid")
+    return destination.append(answer(first_arrivals(requests, "request_id"), version), "answers", "is_valid")
 
 
 def answer_with_served_model(requests: DataFrame, serving: ServingRecord, destination: Destination) -> LiveTable:
@@ -36,7 +37,7 @@ def answer_with_served_model(requests: DataFrame, serving: ServingRecord, destin
     A deployment needs no restart. An answer that was written stands, even if its batch is repeated
     after a stop and another version has been deployed since.
     """
-    first_tries = requests.dropDuplicates(["request_id"])
+    first_tries = first_arrivals(requests, "request_id")
     layout = answer(first_tries, serving.load()).schema
     table = VersionedTable(requests.sparkSession, f"{destination.folder}/answers", layout, ["request_id"], ["is_valid"])
 
@@ -49,9 +50,9 @@ def answer_with_served_model(requests: DataFrame, serving: ServingRecord, destin
 def count_daily_fraud(requests: DataFrame, version: ModelVersion, destination: Destination) -> LiveTable:
     """Keep the valid requests and their predicted frauds counted per day and category."""
     scored = score(with_violations(requests).where("is_valid"), version)
+    verdicts = scored.selectExpr("request_id", "date(requested_at) AS request_day", "category", "predicted")
     counts = (
-        scored.selectExpr("request_id", "date(requested_at) AS request_day", "category", "predicted")
-        .dropDuplicates(["request_id"])
+        first_arrivals(verdicts, "request_id")
         .groupBy("request_day", "category")
         .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(predicted = 1) AS n_fraud"))
         .selectExpr("*", "n_fraud / n_requests AS fraud_share")

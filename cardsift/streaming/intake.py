@@ -8,6 +8,7 @@ from cardsift.operators.dedup import latest_per_key
 from cardsift.operators.scaling import scaler_statistics
 from cardsift.plans.load import LandedTransactions
 from cardsift.schema import NUMERICS
+from cardsift.streaming.repeats import first_arrivals
 from cardsift.streaming.sinks import Destination, LiveTable
 
 
@@ -23,14 +24,11 @@ def load_objects(objects: DataFrame, destination: Destination) -> LiveTable:
 
 
 def drop_repeats(transactions: DataFrame, destination: Destination) -> LiveTable:
-    """Append each distinct row to the cleaned table.
-
-    In a feed, rows with the same ``row_idx`` are verbatim copies, so that number is all the state holds.
-    """
-    return destination.append(transactions.dropDuplicates(["row_idx"]), "cleaned")
+    """Append each distinct row to the cleaned table. In a feed, rows with the same ``row_idx`` are verbatim copies."""
+    return destination.append(first_arrivals(transactions, "row_idx"), "cleaned")
 
 
 def keep_scaler(transactions: DataFrame, destination: Destination) -> LiveTable:
     """Keep the scaler of all distinct rows so far, by merging each batch's moments into running ones."""
-    distinct = transactions.selectExpr("row_idx", *NUMERICS).dropDuplicates(["row_idx"])
+    distinct = first_arrivals(transactions.selectExpr("row_idx", *NUMERICS), "row_idx")
     return destination.replace(scaler_statistics(distinct), "scaler")

@@ -12,6 +12,7 @@ from cardsift.operators.evaluation import IS_OUTCOME, METRICS, OUTCOMES
 from cardsift.runtime import cached
 from cardsift.schema import BIGINT, DOUBLE, STRING, struct
 from cardsift.sources.versioned import VersionedTable
+from cardsift.streaming.repeats import first_arrivals
 from cardsift.streaming.sinks import Destination, LiveTable
 
 _TALLIES = ("n_skipped", *OUTCOMES)
@@ -28,8 +29,7 @@ def alert_cards(transactions: DataFrame, version: ModelVersion, destination: Des
     """
     alerts = score(transactions.where("cc_num IS NOT NULL"), version).where("predicted = 1")
     cards = (
-        alerts.selectExpr("row_idx", "cc_num", "amt", "unix_time", "trans_num")
-        .dropDuplicates(["row_idx"])
+        first_arrivals(alerts.selectExpr("row_idx", "cc_num", "amt", "unix_time", "trans_num"), "row_idx")
         .groupBy("cc_num")
         .agg(
             F.expr("count(*) AS n_alerts"),

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cardsift.operators import ranking
 from cardsift.operators.oversampling import Imbalance, synthesize
 from cardsift.plans.prepare import ProcessedZone
 from cardsift.queries import sampling, sampling_sql
@@ -41,9 +42,10 @@ def test_synthetic_rows_lie_between_a_minority_row_and_a_true_neighbour(spark, r
     np.testing.assert_allclose(feature_matrix(made), np.where(IS_INTEGER, np.trunc(between), between), atol=1e-9)
 
 
-def test_draws_are_uniform_and_independent_of_layout_and_join_strategy(spark):
+def test_draws_are_uniform_and_the_same_on_the_path_for_large_data(spark, monkeypatch):
     rows, imbalance = originals(spark, 0, 20), Imbalance(20_020, 20)
     made = records(synthesize(rows, imbalance), "draw_no")
+    monkeypatch.setattr(ranking, "ROWS_FOR_ONE_TASK", 0)
     shuffled = synthesize(rows.repartition(5), imbalance, broadcast_bytes=0)
     assert "SortMergeJoin [pair_no" in final_plan(shuffled)
     assert records(shuffled, "draw_no") == made
