@@ -20,7 +20,7 @@ from cardsift.functions.draws import SEED
 from cardsift.operators.arrays import LEAF, SplitTree, as_matrix
 from cardsift.operators.features import FEATURE_VECTOR
 from cardsift.runtime import scratch_folder
-from cardsift.schema import FEATURES, LABEL, NODE_SCHEMA
+from cardsift.schema import FEATURES, INDICATORS, LABEL, NODE_SCHEMA
 
 # MLlib's deepest tree, which stands in for one of unlimited depth.
 MAX_DEPTH = 30
@@ -88,7 +88,11 @@ class ForestModel:
         return ForestModel(self.tree_no[kept], self.node_no[kept], splits, self.fraud_share[kept])
 
     def probability(self, features: Mapping[str, str]) -> Column:
-        """The fraud probability over the features' expressions. Thousands of nodes are too many for generated code."""
+        """The fraud probability over the features' expressions.
+
+        Thousands of nodes are too many for generated code, so the tasks receive the node arrays. Those
+        stem from a single registry row, and ``MAX_LEAVES_PER_TREE`` keeps that from growing with the data.
+        """
 
         @F.arrow_udf("double")
         def forest_probability(*columns: pa.Array) -> pa.Array:
@@ -116,7 +120,8 @@ def grow_forest(rows: DataFrame, n_trees: int, max_depth: int | None, seed: int
     n_tasks = math.ceil(n_rows / min(2.5 * depth * math.sqrt(n_rows), MAX_ROWS_PER_TASK))
     examples = (
         rows.repartition(n_tasks, "line_no")
-        .sortWithinPartitions("line_no")
+        # Similar rows reach the same nodes, so keeping them together makes better use of the CPU's caches.
+        .sortWithinPartitions(LABEL, *INDICATORS, "gender", "zip", "line_no")
         .select(
             array_to_vector(F.expr(FEATURE_VECTOR)).alias("features"),
             F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES),

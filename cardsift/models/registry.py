@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsift.functions.values import is_finite, text
 from cardsift.models.versions import SAVED_MODEL_SCHEMA, Model, ModelVersion, find_newest, newest, read_portable
 from cardsift.operators.evaluation import OUTCOMES
 from cardsift.operators.scaling import Scaler
 from cardsift.runtime import concurrently, materialize, utc_now
-from cardsift.schema import BIGINT, BOOLEAN, DOUBLE, RUN_SCHEMA, STRING, VERSION_SCHEMA, struct, types_of
+from cardsift.schema import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    FEATURE_SCHEMA,
+    RUN_SCHEMA,
+    STRING,
+    VERSION_SCHEMA,
+    struct,
+    types_of,
+)
 from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -45,6 +57,8 @@ class Registry:
         saved = self.models.read().where(f"run_id = {text(run_id)}").toArrow()
         if not len(saved):
             raise LookupError(f"No model is stored for run {run_id}")
+        if StructType.fromJson(json.loads(saved["signature"][0].as_py())) != FEATURE_SCHEMA:
+            raise ValueError(f"The model of run {run_id} takes other features than this version of the library makes")
         return read_portable(saved)
 
     def register_best_runs(self, job_id: int | None = None) -> DataFrame:

@@ -45,18 +45,20 @@ def score_as_of(requests: DataFrame, versions: DataFrame, nodes_per_group: int =
     The registry's history is a short step function of time, so an expression replaces an as-of join.
     """
     history = sorted(versions.selectExpr("model_version", "string(created_at)").collect(), reverse=True)
+    if not history:
+        unversioned = requests.selectExpr("*", "bigint(NULL) AS model_version")
+        return _with_decision(unversioned, F.expr("double(NULL)"), "false")
     steps = " ".join(f"WHEN requested_at >= TIMESTAMP_NTZ '{since}' THEN {number}L" for number, since in history)
-    dated = requests.selectExpr("*", f"{f'CASE {steps} END' if steps else 'bigint(NULL)'} AS model_version")
+    dated = requests.selectExpr("*", f"CASE {steps} END AS model_version")
     unscaled = [F.expr(value) for value in serving_expressions(requests.columns, Scaler.identity()).values()]
 
-    parts, rest = [], dated
-    for group in version_groups(versions, nodes_per_group):
-        # Requests that are older than every version go with the last group and get no probability there.
-        is_last = history[0][0] in {version.number for version in group}
-        in_group = "true" if is_last else f"coalesce(model_version <= {max(v.number for v in group)}L, false)"
-        parts.append(_with_decision(rest.where(in_group), _probability_by_version(group, unscaled), IS_SCORABLE))
-        rest = rest.where(f"NOT {in_group}")
-    return reduce(DataFrame.unionByName, parts) if parts else _with_decision(dated, F.expr("double(NULL)"), "false")
+    def score_with(group: list[ModelVersion]) -> DataFrame:
+        # Requests that are older than every version go along with the newest one and get no probability.
+        numbers = ", ".join(f"{version.number}L" for version in group)
+        own = dated.where(f"coalesce(model_version, {history[0].model_version}L) IN ({numbers})")
+        return _with_decision(own, _probability_by_version(group, unscaled), IS_SCORABLE)
+
+    return reduce(DataFrame.unionByName, map(score_with, version_groups(versions, nodes_per_group)))
 
 
 def score_payloads(parsed_payloads: DataFrame, model: Model) -> DataFrame:

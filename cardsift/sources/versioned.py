@@ -7,7 +7,7 @@ complete. An upsert writes just the changed rows, and reading leaves out the row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.operators.lookup import broadcast_if_small
-from cardsift.runtime import hadoop_path, local_frame
+from cardsift.runtime import hadoop_path, local_frame, path_exists
 from cardsift.schema import STRING, pad_to, struct, types_of
 
 # Reading grows slower with every upsert, so after this many the table is rewritten in one piece.
 UPSERTS_BETWEEN_SNAPSHOTS = 50
 
-_COMPLETE = "_SUCCESS"
+_SNAPSHOT, _UPSERT = "snapshot", "upsert"
 _PLAINLY_SMALL_BYTES = 8 * 2**20
 
 
@@ -31,15 +31,6 @@ class _Write(NamedTuple):
     kind: str
     tag: str
 
-    @property
-    def folder(self) -> str:
-        return f"write={self.number:010d}-{self.kind}-{self.tag}"
-
-    @classmethod
-    def of_folder(cls, folder: str) -> _Write:
-        number, kind, tag = folder.removeprefix("write=").split("-", 2)
-        return cls(int(number), kind, tag)
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -53,11 +44,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._completed())
+        return any(map(self._is_complete, self._newest_first()))
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed, so that a resumed job can leave it out."""
-        return bool(self._list(f"write=*-{tag}/{_COMPLETE}"))
+        return any(map(self._is_complete, self._newest_first(tag)))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. The DataFrame stays the same, whatever is written later.
@@ -69,10 +60,10 @@ class VersionedTable:
             return local_frame(self.spark, [], self.schema)
         wanted = None if keys is None else broadcast_if_small(keys.selectExpr(*self.key).distinct())
         rows = self._scan(writes, wanted)
-        if len(writes) > 1:
+        if later := writes[1:]:
             # Only keys that were written again are looked up; the first write is usually by far the largest.
-            newest = self._scan(writes[1:], wanted).groupBy(*self.key).agg(F.expr("max(write) AS write"))
-            if self._size(writes[1:]) > _PLAINLY_SMALL_BYTES:
+            newest = self._scan(later, wanted).groupBy(*self.key).agg(F.expr("max(write) AS write"))
+            if sum(map(self._size, later)) > _PLAINLY_SMALL_BYTES:
                 # Spark judges by the size of the files, although their keys alone are often still small.
                 newest = broadcast_if_small(newest)
             superseded = " AND ".join([*(f"old.{name} = new.{name}" for name in self.key), "old.write < new.write"])
@@ -86,46 +77,54 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, tag: str = "rows") -> None:
         """Make these rows the whole table. Columns that they lack are null."""
-        self._write(rows, "snapshot", tag)
+        self._write(rows, _SNAPSHOT, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "rows") -> None:
         """Insert rows with new keys and replace all rows that have one of the other keys."""
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
-        self._write(rows, "upsert", tag)
+        self._write(rows, _UPSERT, tag)
         if len(self._current()) > UPSERTS_BETWEEN_SNAPSHOTS:
-            self.replace(self.read(), "compacted")
+            self.replace(self.read(), tag)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned writes, which housekeeping may remove once no job reads them."""
         current = self._current()
         newest = current[-1].number if current else 0
-        stale = [write for write in self._list("write=*") if write not in current and write.number < newest]
-        return [f"{self.path}/{write.folder}" for write in stale]
+        return [self._folder(write) for write in self._newest_first() if write.number < newest and write not in current]
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        number = max((write.number for write in self._list("write=*")), default=0) + 1
+        number = next((write.number for write in self._newest_first()), 0) + 1
         writer = pad_to(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{_Write(number, kind, tag).folder}", partitionBy=list(self.partition_by) or None)
+        writer.parquet(self._folder(_Write(number, kind, tag)), partitionBy=list(self.partition_by) or None)
 
     def _scan(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(struct(**types_of(self.schema), write=STRING)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        rows = reader.parquet(*map(self._folder, writes))
         return rows if keys is None else rows.join(keys, list(self.key), "left_semi")
 
-    def _size(self, writes: Sequence[_Write]) -> int:
-        folders = (hadoop_path(self.spark, f"{self.path}/{write.folder}") for write in writes)
-        return sum(file_system.getContentSummary(folder).getLength() for file_system, folder in folders)
-
     def _current(self) -> list[_Write]:
-        writes = self._completed()
-        start = max((place for place, write in enumerate(writes) if write.kind == "snapshot"), default=0)
-        return writes[start:]
-
-    def _completed(self) -> list[_Write]:
-        return self._list(f"write=*/{_COMPLETE}")
-
-    def _list(self, pattern: str) -> list[_Write]:
-        file_system, location = hadoop_path(self.spark, f"{self.path}/{pattern}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-        return sorted(_Write.of_folder(path.removesuffix(f"/{_COMPLETE}").rpartition("/")[2]) for path in paths)
+        """The last snapshot and the upserts since, oldest first. Earlier writes aren't looked at."""
+        writes = []
+        for write in filter(self._is_complete, self._newest_first()):
+            writes.insert(0, write)
+            if write.kind == _SNAPSHOT:
+                break
+        return writes
+
+    def _newest_first(self, tag: str = "*") -> Iterator[_Write]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/write=*-{tag}")
+        # Hadoop returns the matches sorted by name, and names start with their zero-padded number.
+        for match in reversed(file_system.globStatus(pattern) or ()):
+            number, kind, own_tag = match.getPath().getName().removeprefix("write=").split("-", 2)
+            yield _Write(int(number), kind, own_tag)
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/write={write.number:010d}-{write.kind}-{write.tag}"
+
+    def _is_complete(self, write: _Write) -> bool:
+        return path_exists(self.spark, f"{self._folder(write)}/_SUCCESS")
+
+    def _size(self, write: _Write) -> int:
+        file_system, folder = hadoop_path(self.spark, self._folder(write))
+        return file_system.getContentSummary(folder).getLength()

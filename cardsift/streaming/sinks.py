@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsift.runtime import is_local
 from cardsift.sources.versioned import VersionedTable
 
 # Used for the streams of this package wherever the session has no setting of its own.
@@ -79,13 +81,22 @@ class Destination:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A stream copies the session's settings as it starts, so the session can have its own back at once.
-        settings = rows.sparkSession.conf
-        unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, STATE_DEFAULTS[name])
+        with _state_defaults(rows.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        finally:
-            for name in unset:
-                settings.unset(name)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset. A stream copies the settings as it starts, so they needn't stay."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition gets a state store, and Spark's default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

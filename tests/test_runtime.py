@@ -68,7 +68,9 @@ def pairs(spark, *rows):
     return runtime.local_frame(spark, [dict(zip(PAIRS.names, row)) for row in rows], PAIRS)
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, table):
+@pytest.mark.parametrize("plainly_small_bytes", [0, 10**9], ids=["keys measured", "left to Spark"])
+def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, table, monkeypatch, plainly_small_bytes):
+    monkeypatch.setattr(versioned, "_PLAINLY_SMALL_BYTES", plainly_small_bytes)
     assert table.read().collect() == []
     table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c")))
     before = table.read()
