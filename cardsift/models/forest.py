@@ -102,7 +102,7 @@ class ForestModel:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of a feature matrix, the mean share of the leaves that it reaches."""
-        roots = np.flatnonzero(self.node_no == 0)
+        roots, features = np.flatnonzero(self.node_no == 0), np.asfortranarray(features)
         return sum(self.fraud_share[self.splits.leaves_of(features, root)] for root in roots) / len(roots)
 
 

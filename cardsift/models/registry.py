@@ -92,6 +92,7 @@ def _next_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
         )
     )
     highest = versions.selectExpr("coalesce(max(model_version), 0)").scalar()
+    # The window holds one row per waiting training job.
     best_runs = jobs.where("is_waiting AND best IS NOT NULL").selectExpr("best.*")
     return best_runs.withColumn("model_version", highest + F.expr("row_number() OVER (ORDER BY started_at, job_id)"))
 

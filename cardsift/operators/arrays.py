@@ -30,8 +30,8 @@ class SplitTree:
     right: np.ndarray
 
     def leaves_of(self, points: np.ndarray, root: int = 0) -> np.ndarray:
-        """The leaf that each point reaches from the root. All points go down one level at a time."""
-        reached = np.full(len(points), root)
+        """The leaf that each point reaches from the root."""
+        reached = self._below_the_top(points, root)
         moving = np.flatnonzero(self.axis[reached] != LEAF)
         node = reached[moving]
         while len(moving):
@@ -41,3 +41,22 @@ class SplitTree:
             is_inner = self.axis[node] != LEAF
             moving, node = moving[is_inner], node[is_inner]
         return reached
+
+    def _below_the_top(self, points: np.ndarray, root: int) -> np.ndarray:
+        """The node that each point reaches within the tree's first 255.
+
+        While splits are few, testing all points against all of them, column by column, is several
+        times faster than following each point's own path.
+        """
+        top, left_place = [root], {}
+        for place, node in enumerate(top):
+            if self.axis[node] != LEAF and len(top) < 255:
+                left_place[place] = len(top)
+                top += [self.left[node], self.right[node]]
+        # From the bottom up: the place in ``top`` at which each point would end if it came through this node.
+        ends = dict(enumerate(np.arange(len(top), dtype=np.uint8)))
+        for place, left in reversed(left_place.items()):
+            goes_left = points[:, self.axis[top[place]]] <= self.threshold[top[place]]
+            via_left, via_right = ends.pop(left), ends.pop(left + 1)
+            ends[place] = via_right ^ ((via_left ^ via_right) * goes_left.view(np.uint8))
+        return np.take(top, np.broadcast_to(ends[0], len(points)))

@@ -18,6 +18,8 @@ from cardsift.operators.dedup import drop_repeats
 from cardsift.runtime import materialize
 from cardsift.schema import FEATURE_TYPES, FEATURES, INDICATORS, INPUTS, LABEL, NUMERICS
 
+CLASS_SIZES = (f"count_if({LABEL} = 0) AS n_honest", f"count_if({LABEL} = 1) AS n_fraud")
+
 # A sketch keeps 2**14 hashes: it is exact up to that many values and off by about 0.8% beyond.
 SKETCH_BITS = 14
 
@@ -37,7 +39,7 @@ def unusable_rows(transactions: DataFrame) -> DataFrame:
 def class_counts(rows: DataFrame) -> DataFrame:
     """Size and share of each class that occurs, and the rows that balancing would add to it."""
     return (
-        rows.selectExpr(f"count_if({LABEL} = 0) AS n_honest", f"count_if({LABEL} = 1) AS n_fraud")
+        rows.selectExpr(*CLASS_SIZES)
         .selectExpr("*", f"stack(2, 0, n_honest, 1, n_fraud) AS ({LABEL}, n_rows)")
         .where("n_rows > 0")
         .selectExpr(

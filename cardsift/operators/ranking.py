@@ -28,16 +28,16 @@ def with_position(rows: DataFrame, order_by: Sequence[str], n_rows: int | None =
     """
     if n_rows is not None and n_rows <= ROWS_FOR_ONE_TASK:
         return materialize(rows.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order_by)}) - 1L AS position"))
-    return _numbered(rows, [], order_by).drop("_size")
+    return _numbered(rows, rows.columns, [], order_by).drop("_size")
 
 
-def with_class_rank(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """The labelled rows with ``class_rank``, counting from 1 within each class, and ``class_size``."""
-    numbered = _numbered(rows.where(IS_LABELLED), [LABEL], order_by)
-    return numbered.selectExpr(*rows.columns, "position + 1 AS class_rank", "_size AS class_size")
+def class_ranks(rows: DataFrame, order_by: Sequence[str], key: str = "row_idx") -> DataFrame:
+    """Key and label of the labelled rows with ``class_rank``, from 1 within each class, and ``class_size``."""
+    numbered = _numbered(rows.where(IS_LABELLED), [key, LABEL], [LABEL], order_by)
+    return numbered.selectExpr(key, LABEL, "position + 1 AS class_rank", "_size AS class_size")
 
 
-def _numbered(rows: DataFrame, within: list[str], order_by: Sequence[str]) -> DataFrame:
+def _numbered(rows: DataFrame, keep: list[str], within: list[str], order_by: Sequence[str]) -> DataFrame:
     """Sort into ranges, count the rows of each range, and shift every range by the rows before it.
 
     The ranges come from a sample of the whole sort key, so they stay even under any skew. They are
@@ -45,7 +45,7 @@ def _numbered(rows: DataFrame, within: list[str], order_by: Sequence[str]) -> Da
     """
     ordered = rows.orderBy(*map(F.expr, (*within, *order_by)))
     serial = "monotonically_increasing_id() AS _serial"
-    stored = materialize(ordered.selectExpr("*", serial)).selectExpr("*", _PARTITION)
+    stored = materialize(ordered.selectExpr(*keep, serial)).selectExpr("*", _PARTITION)
     window = f"PARTITION BY {', '.join(within)}" if within else ""
     # At most one row per shuffle partition and class, however large the input is.
     ranges = (
@@ -59,7 +59,7 @@ def _numbered(rows: DataFrame, within: list[str], order_by: Sequence[str]) -> Da
         )
     )
     shifted = stored.join(F.broadcast(ranges), [*within, "_partition"])
-    return shifted.selectExpr(*rows.columns, "_serial + _shift AS position", "_size")
+    return shifted.selectExpr(*keep, "_serial + _shift AS position", "_size")
 
 
 class KeyRange(NamedTuple):

@@ -44,9 +44,12 @@ class Scaler:
         return f"({finite_or_null(name)} - {double(self.means[name])}) / {double(self.scales[name])}"
 
 
-def scaler_statistics(rows: DataFrame) -> DataFrame:
-    """``feature``, ``n_values``, ``mean`` and ``scale`` of every numeric present, for a table or a stream."""
-    return _as_scaler(_moments(rows))
+def scaler_statistics(rows: DataFrame, *totals: str) -> DataFrame:
+    """``feature``, ``n_values``, ``mean`` and ``scale`` of every numeric present, for a table or a stream.
+
+    Further aggregates can share the pass; their results lead every row.
+    """
+    return _as_scaler(_moments(rows, totals=totals))
 
 
 def fit_scaler(rows: DataFrame) -> Scaler:
@@ -87,7 +90,7 @@ def daily_scalers(transactions: DataFrame) -> DataFrame:
             f"max(high) {so_far} AS high",
         )
     )
-    return _as_scaler(history, ["txn_day"])
+    return _as_scaler(history)
 
 
 def monthly_drift(transactions: DataFrame, scaler: Scaler) -> DataFrame:
@@ -98,7 +101,7 @@ def monthly_drift(transactions: DataFrame, scaler: Scaler) -> DataFrame:
     )
 
 
-def _moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _moments(rows: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()) -> DataFrame:
     """One row per group and numeric. All numerics are aggregated side by side and unpivoted afterwards."""
     present = [name for name in NUMERICS if name in rows.columns]
     summaries = ", ".join(
@@ -107,10 +110,11 @@ def _moments(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f"'variance', var_pop({name}), 'low', min({name}), 'high', max({name}))"
         for name in present
     )
-    finite = rows.selectExpr(*by, *(f"{finite_or_null(name)} AS {name}" for name in present))
-    return finite.groupBy(*by).agg(F.expr(f"array({summaries}) AS summaries")).selectExpr(*by, "inline(summaries)")
+    finite = rows.withColumns({name: F.expr(finite_or_null(name)) for name in present})
+    groups = finite.groupBy(*by).agg(*map(F.expr, (*totals, f"array({summaries}) AS summaries")))
+    return groups.selectExpr("*", "inline(summaries)").drop("summaries")
 
 
-def _as_scaler(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _as_scaler(moments: DataFrame) -> DataFrame:
     # A constant column is told by its extremes; its computed variance may be a hair above 0.
-    return moments.selectExpr(*by, "feature", "n_values", "mean", "if(low = high, 1D, sqrt(variance)) AS scale")
+    return moments.selectExpr("* EXCEPT (variance, low, high)", "if(low = high, 1D, sqrt(variance)) AS scale")

@@ -8,7 +8,7 @@ from cardsift.functions.validity import IS_LABELLED
 from cardsift.operators import oversampling
 from cardsift.operators.dedup import drop_repeats, once_each, trainable_rows
 from cardsift.operators.neighbours import APPROXIMATE, EXACT
-from cardsift.operators.splitting import split_rule, with_fold, with_shuffle_rank
+from cardsift.operators.splitting import shuffle_ranks, split_rule, with_fold
 from cardsift.plans.prepare import ProcessedZone, fit_and_encode
 from cardsift.runtime import materialize, new_folder
 from cardsift.schema import FEATURES, LABEL
@@ -17,8 +17,7 @@ from cardsift.sources.tables import publish, read_as_stored, read_table
 
 def stratified_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled training row's place in a seeded shuffle of its class that any system can repeat."""
-    distinct = once_each(read_table(spark, data_dir, "card_txns"), "trans_num", LABEL)
-    return with_shuffle_rank(distinct).drop("trans_num")
+    return shuffle_ranks(read_table(spark, data_dir, "card_txns"))
 
 
 def train_val_test_split(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -61,5 +60,6 @@ def prepare_training_data(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def _neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
-    originals, _, imbalance = fit_and_encode(materialize(trainable_rows(read_table(spark, data_dir, "card_txns"))))
+    # The majority is needed only once, for the scaler, so it isn't stored.
+    originals, _, imbalance = fit_and_encode(trainable_rows(read_table(spark, data_dir, "card_txns")))
     return oversampling.minority_neighbours(originals, imbalance, reach)

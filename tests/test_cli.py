@@ -1,5 +1,7 @@
 """The command line, from delivered files to a verdict."""
 
+from pathlib import Path
+
 import pytest
 
 from cardsift import cli
@@ -71,3 +73,8 @@ def test_a_missing_location_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["daily", "--archives", "somewhere"])
     assert "--raw, --processed, --registry, --progress" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in cli.QUERIES if f"| `{name}`" not in listing] == []

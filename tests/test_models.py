@@ -13,6 +13,8 @@ from cardsift.models.forest import ForestModel, grow_forest
 from cardsift.models.logistic import Problem, fit_logistic, fit_together
 from cardsift.models.tuning import complete_rows
 from cardsift.models.versions import read_portable
+from cardsift.operators.arrays import LEAF
+from cardsift.operators.cells import cut_space
 from cardsift.operators.splitting import with_fold
 from cardsift.queries import training
 from cardsift.runtime import local_frame
@@ -165,6 +167,20 @@ def test_the_node_table_scores_like_mllib_and_is_repeatable(spark, monkeypatch):
     assert grow_forest(rows.repartition(3), n_trees=7, max_depth=5).to_nodes() == model.to_nodes()
 
 
+def test_large_trees_are_walked_like_one_row_at_a_time():
+    points = np.random.default_rng(8).normal(size=(4000, 3))
+    tree = cut_space(points, most=3, fewest=1)
+
+    def walk(point, node=0):
+        if tree.axis[node] == LEAF:
+            return node
+        return walk(point, tree.left[node] if point[tree.axis[node]] <= tree.threshold[node] else tree.right[node])
+
+    assert len(tree.axis) > 2000
+    assert tree.leaves_of(points).tolist() == [walk(point) for point in points]
+    assert tree.leaves_of(points[:0]).tolist() == []
+
+
 def test_a_forest_cut_back_keeps_its_upper_splits(spark):
     model = grow_forest(feature_rows(spark, map(feature_row, range(400))), n_trees=6, max_depth=None)
     assert model.cut_back(6, None).to_nodes() == model.to_nodes()

@@ -10,12 +10,14 @@ from cardsift.sources.payloads import parse_payloads, payload_features
 from tests.awkward import MALFORMED_BODIES, WELL_FORMED_BODIES, body
 from tests.support import records
 
+NAMES = ["amt", "gender", "zip", "category_home", "note", "Amt", "_amt", 'é"']
+TYPOS = ["", *'[]{}",: 0-.e\\', "null"]
 NUMBERS = [0, 1, -1, 0.8, -2.5, 1e-300, 0.1 + 0.2, 123456789012345, 1.0, None]
 ODDITIES = ["F", "1", "_", 'a"b\\', True, [], [[1]], {"data": []}, 1e15, 10**40, math.nan]
 
 
 def random_body(chance):
-    columns = chance.sample(["amt", "gender", "zip", "category_home", "note", "Amt", "_amt", 'é"'], chance.randint(0, 4))
+    columns = chance.sample(NAMES, chance.randint(0, 4))
     rows = [
         [chance.choice(ODDITIES if chance.random() < 0.06 else NUMBERS) for _ in columns]
         for _ in range(chance.randint(0, 3))
@@ -23,7 +25,7 @@ def random_body(chance):
     content = body(columns, rows)
     for _ in range(chance.choice([0, 0, 1, 1, 2])):
         place = chance.randint(0, len(content))
-        content = content[:place] + chance.choice(["", *'[]{}",: 0-.e\\', "null"]) + content[place + chance.randrange(2) :]
+        content = content[:place] + chance.choice(TYPOS) + content[place + chance.randrange(2) :]
     return content
 
 

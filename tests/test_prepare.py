@@ -103,3 +103,15 @@ def test_records_of_many_files_are_compared_in_full_and_a_rerun_replaces_the_zon
     counts = zone.prepare(local_frame(spark, rows + rows[:9], RAW_SCHEMA), is_one_export=False)
     assert counts == (110, 101, 101, 60, 20, 21, 36)
     assert zone.rows().count() == 137
+
+
+def test_a_zone_whose_last_preparation_failed_cannot_be_trained_on(spark, tmp_path):
+    zone, rows = ProcessedZone(spark, str(tmp_path)), local_frame(spark, map(transaction, range(60)), RAW_SCHEMA)
+    zone.prepare(rows)
+    with pytest.raises(ValueError, match="lacks required columns: is_fraud"):
+        zone.prepare(rows.drop("is_fraud"))
+    assert zone.is_complete()
+    with pytest.raises(ValueError, match="at least 6 minority rows"):
+        zone.prepare(rows.where("row_idx < 30"))
+    with pytest.raises(LookupError, match="no finished preparation"):
+        zone.rows()

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardsift.operators.ranking import class_ranges, keys_at, with_class_rank, with_position
+from cardsift.operators.ranking import class_ranges, class_ranks, keys_at, with_position
 from cardsift.operators.splitting import split_sizes, with_fold, with_split
 from cardsift.queries.sampling import train_val_test_split
 from cardsift.runtime import local_frame
@@ -26,9 +26,11 @@ def keyed(spark, keys_by_label):
 def test_positions_over_many_ranges_equal_a_plain_window(spark):
     rows = spark.range(5000).selectExpr("id", "int(id % 7 = 0) AS is_fraud", "if(id % 3 = 0, 0, hash(id)) AS skewed")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_position(with_class_rank(rows, ["skewed", "id"]), ["skewed", "id"])
+        positions = with_position(rows, ["skewed", "id"]).select("id", "position")
+        ranked = class_ranks(rows, ["skewed", "id"], key="id").join(positions, "id")
     expected = rows.selectExpr(
-        "*",
+        "id",
+        "is_fraud",
         "row_number() OVER (PARTITION BY is_fraud ORDER BY skewed, id)",
         "count(*) OVER (PARTITION BY is_fraud)",
         "row_number() OVER (ORDER BY skewed, id) - 1",
