@@ -23,8 +23,8 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def decoded(file_bytes: str) -> str:
-    """A file's text without its byte order mark. Invalid bytes become U+FFFD instead of failing the job."""
-    return f"make_valid_utf8(string(if(startswith({file_bytes}, X'EFBBBF'), substr({file_bytes}, 4), {file_bytes})))"
+    """A file's text without its byte order mark. Unlike ``decode``, the cast doesn't fail on invalid bytes."""
+    return f"string(if(startswith({file_bytes}, X'EFBBBF'), substr({file_bytes}, 4), {file_bytes}))"
 
 
 def records(content: str) -> str:

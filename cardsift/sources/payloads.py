@@ -11,13 +11,13 @@ from cardsift.schema import FEATURES, NUMERICS
 # Beyond this size a double no longer tells whole numbers from fractions.
 LARGEST_CELL = 1e15
 
-# Cells are read as variants, which keep the number 1.0 apart from the text "1.0".
-_BODY = "struct<dataframe_split: struct<columns: array<variant>, data: array<array<variant>>>>"
+# Cells of mixed types have to be read as texts, in which the number 1.0 and the string "1.0" look alike.
+# Every string of a body, keys included, is therefore first marked with a leading underscore.
+_MARKED_BODY = r"""regexp_replace(body, r'"((?:[^"\\]++|\\.)*+")', '"_$1')"""
+_LAYOUT = "struct<_dataframe_split: struct<_columns: array<string>, _data: array<array<string>>>>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_NUMBER = """CASE WHEN cell IS NULL OR is_variant_null(cell) THEN NULL
-                  WHEN schema_of_variant(cell) IN ('STRING', 'BOOLEAN') THEN double('NaN')
-                  ELSE coalesce(try_cast(cell AS double), double('NaN')) END"""
-_NAME = "if(schema_of_variant(name) = 'STRING', string(name), NULL)"
+_NAME = "if(startswith(name, '_'), substr(name, 2), NULL)"
+_NUMBER = "nvl2(cell, coalesce(try_cast(cell AS double), double('NaN')), NULL)"
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     distinct strings, every row has one cell per name, and features hold only numbers and nulls.
     """
     # from_json ignores whatever follows the first value. Inside a list, such leftovers break the parse.
-    listed = f"from_json(concat('[', body, ', null]'), 'array<{_BODY}>', {_STRICT_JSON})"
+    listed = f"from_json(concat('[', {_MARKED_BODY}, ', null]'), 'array<{_LAYOUT}>', {_STRICT_JSON})"
     places = ", ".join(f"int(array_position(names, {text(name)})) - 1" for name in FEATURES)
     is_well_formed = f"""coalesce(
         size(array_distinct(array_compact(names))) = size(names) AND names IS NOT NULL
@@ -37,12 +37,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         false)"""
     parsed = (
         payloads.selectExpr("payload_id", "body", f"{listed} AS listed")
-        .selectExpr("payload_id", "body", "if(size(listed) = 2, listed[0].dataframe_split, NULL) AS frame")
+        .selectExpr("payload_id", "body", "if(size(listed) = 2, listed[0]._dataframe_split, NULL) AS frame")
         .selectExpr(
             "payload_id",
             "body",
-            f"transform(frame.columns, name -> {_NAME}) AS names",
-            f"transform(frame.data, row -> transform(row, cell -> {_NUMBER})) AS cells",
+            f"transform(frame._columns, name -> {_NAME}) AS names",
+            f"transform(frame._data, row -> transform(row, cell -> {_NUMBER})) AS cells",
         )
         .selectExpr("*", f"array({places}) AS places")
     )

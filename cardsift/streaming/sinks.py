@@ -18,6 +18,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -92,6 +94,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # Every shuffle partition gets a state store, and Spark's default of 200 swamps a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # On a local disk, the default manager starts several shell processes for each file that it commits.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:

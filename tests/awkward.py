@@ -213,7 +213,7 @@ def raw_files():
 
 
 def body(columns, data):
-    return json.dumps({"dataframe_split": {"columns": columns, "data": data}})
+    return json.dumps({"dataframe_split": {"columns": columns, "data": data}}, ensure_ascii=False)
 
 
 WELL_FORMED_BODIES = [
