@@ -47,6 +47,8 @@ OPTIONS = {
     "raw": {"help": "folder of the raw zone"},
     "processed": {"help": "folder of the processed zone"},
     "registry": {"help": "folder of the run log, the models and their versions"},
+    "runs": {"help": "Parquet table of training runs"},
+    "versions": {"help": "Parquet table of model versions"},
     "serving": {"help": "folder of the serving record"},
     "progress": {"help": "folder in which finished stages are noted"},
     "out": {"help": "folder for the results"},
@@ -125,6 +127,14 @@ def train(spark: SparkSession, processed: str, registry: str, job_id: int | None
     return run_training(zone.rows(), zone.scaler(), Registry(spark, registry), job_id)
 
 
+@command
+def adopt(spark: SparkSession, runs: str, versions: str, registry: str) -> DataFrame:
+    """Start a new registry from a run log and model versions that were kept elsewhere."""
+    adopted = Registry(spark, registry)
+    adopted.start_from(spark.read.parquet(runs), spark.read.parquet(versions))
+    return adopted.versions.read().select("model_version", "family").orderBy("model_version", ascending=False)
+
+
 @command
 def register(spark: SparkSession, registry: str) -> DataFrame:
     """Register the best run of every finished job that has no version yet."""
@@ -234,9 +244,12 @@ def stream_metrics(spark: SparkSession, feed: str, serving: str, out: str, inter
 
 @command
 def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame:
-    """Run a named query over a data folder, and with --out also write its result."""
-    result = QUERIES[name](spark, data)
-    return publish(result, out, name) if out else result
+    """Run a named query over a data folder. With --out, its result and the tables that it writes are kept there."""
+    run = QUERIES[name]
+    if out is None:
+        return run(spark, data)
+    locations = {"out": f"{out}/{name}/tables"} if "out" in inspect.signature(run).parameters else {}
+    return publish(run(spark, data, **locations), f"{out}/{name}", "result")
 
 
 def build_parser() -> argparse.ArgumentParser:

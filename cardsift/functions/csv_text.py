@@ -32,9 +32,14 @@ def records(content: str) -> str:
     return f"regexp_extract_all({content}, r'{_RECORD}', 0)"
 
 
+def blocks(content: str, n_records: int) -> str:
+    """A text as an array of pieces of ``n_records`` whole records each; the last may have fewer."""
+    return rf"regexp_extract_all({content}, r'(?:{_RECORD}(?:\r?\n)*+){{1,{n_records}}}+', 0)"
+
+
 def first_record(content: str) -> str:
-    """A text's first record, or the empty text if it has none."""
-    return f"regexp_extract({content}, r'{_RECORD}', 0)"
+    """A text's first record, or null if it has none."""
+    return f"regexp_substr({content}, r'{_RECORD}')"
 
 
 def fields(record: str) -> str:

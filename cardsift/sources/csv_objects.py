@@ -66,7 +66,7 @@ def with_raw_columns(records: DataFrame, is_too_long: str) -> DataFrame:
 
 def check_headers(objects: DataFrame) -> DataFrame:
     """Per CSV object, the raw columns that its header lacks, its extras, and what it is good for."""
-    first_record = f"nullif({csv_text.first_record(csv_text.decoded('file_bytes'))}, '')"
+    first_record = csv_text.first_record(csv_text.decoded("file_bytes"))
     lines = objects.where(IS_CSV).selectExpr("object_name", f"{first_record} AS line")
     raw_columns = f"array({texts(RAW_COLUMNS)})"
     return lines.selectExpr("object_name", f"{csv_text.header('line')} AS header").selectExpr(
@@ -116,21 +116,19 @@ def _blocks(objects: DataFrame) -> DataFrame:
 
     Finding the record ends is the only step that has to see a file from its start.
     """
-    records = f"if({IS_CSV}, {csv_text.records(csv_text.decoded('file_bytes'))}, array())"
-    starts = f"sequence(0, greatest(size(records) - 1, 0), {RECORDS_PER_BLOCK})"
-    block = f"named_struct('first_no', start, 'block', slice(records, start + 1, {RECORDS_PER_BLOCK}))"
+    blocks = csv_text.blocks(csv_text.decoded("file_bytes"), RECORDS_PER_BLOCK)
     return (
-        objects.selectExpr("object_name", "stored_at", f"{records} AS records")
-        .selectExpr("*", f"{csv_text.header('get(records, 0)')} AS header")
-        .selectExpr("object_name", "stored_at", "header", f"inline(transform({starts}, start -> {block}))")
-        .repartition("object_name", "first_no")
+        objects.selectExpr("object_name", "stored_at", f"if({IS_CSV}, {blocks}, NULL) AS blocks")
+        .selectExpr("*", f"{csv_text.first_record('get(blocks, 0)')} AS line")
+        .selectExpr("*", f"{csv_text.header('line')} AS header")
+        .selectExpr("object_name", "stored_at", "header", "posexplode_outer(blocks) AS (block_no, block)")
+        .repartition("object_name", "block_no")
     )
 
 
 def _records(blocks: DataFrame) -> DataFrame:
     """One row per record with its ``fields``. Record 0 is the header, also if absent, and has no fields."""
-    carried = [name for name in blocks.columns if name not in ("first_no", "block")]
-    numbered = blocks.selectExpr(*carried, "first_no", "posexplode_outer(block) AS (place, record)").selectExpr(
-        *carried, "first_no + coalesce(place, 0) AS record_no", "record"
-    )
+    carried = [name for name in blocks.columns if name not in ("block_no", "block")]
+    lines = blocks.selectExpr("*", f"posexplode_outer({csv_text.records('block')}) AS (place, record)")
+    numbered = lines.selectExpr(*carried, f"coalesce(block_no * {RECORDS_PER_BLOCK} + place, 0) AS record_no", "record")
     return numbered.selectExpr("*", f"if(record_no > 0, {csv_text.fields('record')}, NULL) AS fields")

@@ -64,9 +64,17 @@ def test_from_delivered_files_to_tables(run, tmp_path):
     assert run("stream-scaler --feed @feed --out @scaler")[0] == ["amt", "1", "2.0", "1.0"]
 
 
-def test_a_named_query_can_be_written_out(spark, run, tiny_dir, tmp_path):
+def test_named_queries_can_be_written_out(spark, run, tiny_dir, tmp_path):
     assert len(run(f"query --name confusion_matrix --data {tiny_dir} --out @results")) == 4
-    assert spark.read.parquet(str(tmp_path / "results" / "confusion_matrix")).count() == 4
+    assert spark.read.parquet(f"{tmp_path}/results/confusion_matrix/result").count() == 4
+    run(f"query --name scaler_fit --data {tiny_dir} --out @results")
+    assert spark.read.parquet(f"{tmp_path}/results/scaler_fit/tables/scaler").count() == 7
+
+
+def test_adopted_versions_can_be_deployed(run, awkward_dir):
+    sources = f"--runs {awkward_dir}/training_runs.parquet --versions {awkward_dir}/model_versions.parquet"
+    assert [row[0] for row in run(f"adopt {sources} --registry @registry")] == ["10", "9", "3", "2"]
+    assert run("deploy --registry @registry --serving @serving") == [["10", "registered-10", "forest"]]
 
 
 def test_a_missing_location_is_refused_before_spark_starts(capsys):

@@ -13,7 +13,7 @@ from tests.support import records
 NAMES = ["amt", "gender", "zip", "category_home", "note", "Amt", "_amt", 'é"']
 TYPOS = ["", *'[]{}",: 0-.e\\', "null"]
 NUMBERS = [0, 1, -1, 0.8, -2.5, 1e-300, 0.1 + 0.2, 123456789012345, 1.0, None]
-ODDITIES = ["F", "1", "_", "é😀\n", 'a"b\\', True, [], [[1]], {"data": []}, 1e15, 10**40, math.nan]
+ODDITIES = ["F", "1", "_", "é😀\n", 'a"b\\', True, [], [[1]], {"data": []}, {"data": [[1]]}, 1e15, 10**40, math.nan]
 
 
 def random_body(chance):
