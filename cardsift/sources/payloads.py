@@ -56,10 +56,10 @@ def payload_features(parsed: DataFrame) -> DataFrame:
     return rows.selectExpr("payload_id", "row_no", *(f"{value} AS {name}" for name, value in row_features().items()))
 
 
-def row_features(row: str = "row") -> dict[str, str]:
-    """The 22 features of a row of cells. One that the body doesn't name is 0; a null numeric stays null."""
+def row_features() -> dict[str, str]:
+    """The 22 features of a ``row`` of cells. One that the body doesn't name is 0; a null numeric stays null."""
     features = {}
     for index, name in enumerate(FEATURES):
-        cell = f"get({row}, places[{index}])"
+        cell = f"get(row, places[{index}])"
         features[name] = f"if(places[{index}] < 0, 0D, {cell})" if name in NUMERICS else integer_feature(cell)
     return features

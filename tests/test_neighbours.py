@@ -18,6 +18,7 @@ CLOUDS = {
     "tied grid": CHANCE.integers(-4, 5, (1200, 3)) * CHANCE.choice([-1.0, 1.0], (1200, 3)),
     "mass of copies": np.vstack([np.ones((700, 4)), CHANCE.normal(1, 1, (800, 4))]),
     "far outliers": np.vstack([CHANCE.normal(1e6, 1e-3, (900, 3)), CHANCE.normal(0, 1e9, (4, 3))]),
+    "dense cluster": np.vstack([CHANCE.normal(2, 1e-9, (1200, 3)), CHANCE.normal(size=(300, 3))]),
     "all equal": np.zeros((300, 2)),
     "three rows": CHANCE.normal(size=(3, 2)),
 }
