@@ -31,6 +31,11 @@ def with_position(rows: DataFrame, order_by: Sequence[str], n_rows: int | None =
     return _numbered(rows, rows.columns, [], order_by).drop("_size")
 
 
+def with_position_within(rows: DataFrame, group: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows, stored, with their ``position`` from 0 in each of a limited number of non-null groups."""
+    return _numbered(rows, rows.columns, [group], order_by).drop("_size")
+
+
 def class_ranks(rows: DataFrame, order_by: Sequence[str], key: str = "row_idx") -> DataFrame:
     """Key and label of the labelled rows with ``class_rank``, from 1 within each class, and ``class_size``."""
     numbered = _numbered(rows.where(IS_LABELLED), [key, LABEL], [LABEL], order_by)
