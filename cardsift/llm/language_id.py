@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import gru
 from cardsift.llm.batches import clean_text, id_and_text, map_slices
+from cardsift.llm.joins import broadcast_if_small
 from cardsift.llm.words import expand, offsets_of, text_bytes
+from cardsift.runtime import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
+MIN_SCORE = 0.4
 
 # So many windows advance together: enough to hide the interpreter, few enough to stay in the CPU's cache.
 _WINDOWS_AT_ONCE = 1024
@@ -122,12 +125,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_slices(id_and_text(docs), kernel, columns)
 
 
-def rejected_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, wanted: Sequence[str] | None = None
+def keep_languages(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, wanted: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of `identify_languages` that are undetermined, score under ``min_score`` or aren't ``wanted``."""
+    """The documents, with all their columns, in a ``wanted`` language (by default any) with ``min_score`` or more.
+
+    Rows that share an id go together if one of them is rejected. Rows without an id stay.
+    """
     languages = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
-    return identify_languages(docs, model).where(~F.col("lang_pred").isin(languages) | (F.col("score") < min_score))
+    accepted = F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)
+    rejected = materialize(identify_languages(docs, model).where(~accepted).select("doc_id"))
+    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:

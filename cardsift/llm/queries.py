@@ -4,14 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardsift.llm.decontamination import flag_contamination
+from cardsift.llm.jaccard_join import build_index, similar_components
 from cardsift.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from cardsift.llm.main_text import extract_main_text
 from cardsift.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
+from cardsift.llm.piece_model import load_piece_model
 from cardsift.llm.quality import fit_references, judge_quality
 from cardsift.llm.sharding import assign_shards
+from cardsift.llm.shingles import Similarity
+from cardsift.llm.tokenization import encode
+from cardsift.llm.url_filter import ALLOW, BLOCK, filter_urls
+from cardsift.runtime import local_frame
 from cardsift.sources.tables import table_path
 
 N_SHARDS = 8
+CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
+URL_RULES = (
+    {"action": ALLOW, "host": "com", "path": "/"},
+    {"action": BLOCK, "host": "example.com", "path": "/en/"},
+    {"action": ALLOW, "host": "www.example.com", "path": "/en/"},
+    {"action": BLOCK, "host": "net", "path": "/es/"},
+    {"action": BLOCK, "host": "net", "path": "/fr/"},
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +69,33 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, without its host's template."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page, directly or through an alias."""
+    rules = local_frame(spark, URL_RULES, StructType.fromDDL("action string, host string, path string"))
+    return filter_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component among those that share 85% of their four-word shingles."""
+    return similar_components(build_index(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds most of a benchmark item, and which."""
+    return flag_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode(read_corpus_table(spark, data_dir, "documents"), load_piece_model(model_path))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its spans of the four core kinds, and all its spans as text."""
 
