@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import clean_text, id_and_text, map_slices
@@ -104,33 +104,29 @@ def _count_features(batch: pa.RecordBatch) -> dict:
 def fit_references(docs: DataFrame, n_common_words: int = 24, min_words: int = 1000) -> list[Reference]:
     """One reference per value of ``lang``, from exact counts over every ``text``.
 
-    Rows without a language or a word are passed over, and so are languages with fewer than ``min_words`` words.
-    Equally frequent words are ranked by their hash.
+    A language's common words are its most frequent ones that each make up a thousandth of it or more; ties go
+    by hash. Rows without a language or a word are passed over, and so are languages with under ``min_words``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
     labelled = labelled.select(F.col("lang").cast("string"), clean_text("text"))
-    columns = "lang string, is_word boolean, feature long, n long"
+    columns = "lang string NOT NULL, is_word boolean, feature long, n long"
     counts = map_slices(labelled, _count_features, columns, _COUNTING_SLICE_BYTES)
     counts = counts.groupBy("lang", "is_word", "feature").agg(F.sum("n").alias("n"))
-    # Spark applies the limit on the rank in every map task, so no task receives a language's whole vocabulary.
-    rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "feature"))
-    leading = (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= max(n_common_words, len(CHARACTER_CLASSES)))
-        .groupBy("lang", "is_word")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "feature", "n"))).alias("top"))
+    totals = counts.groupBy("lang").agg(F.expr("sum(if(is_word, n, 0)) AS n_words")).limit(MAX_LANGUAGES + 1)
+    frequent = counts.join(F.broadcast(totals), "lang").where("NOT is_word OR 1000 * n >= n_words")
+    languages = frequent.groupBy("lang", "n_words").agg(
+        F.expr("sort_array(collect_list(if(is_word, NULL, struct(feature, n)))).n AS class_counts"),
+        F.expr("sort_array(collect_list(if(is_word, array(n, feature), NULL)), false) AS words"),
     )
-    totals = counts.groupBy("lang", "is_word").agg(F.sum("n").alias("total"))
-    rows = leading.join(totals, ["lang", "is_word"]).orderBy("lang", "is_word").take(2 * MAX_LANGUAGES + 1)
-    if len(rows) > 2 * MAX_LANGUAGES:
+    rows = sorted(languages.collect())
+    if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     references = []
-    for classes, words in zip(rows[::2], rows[1::2]):
-        if words.total >= min_words:
-            class_counts = np.array([entry.n for entry in sorted(classes.top, key=lambda entry: entry.feature)])
-            _, hashes, word_counts = np.array(words.top[:n_common_words], np.int64).T
-            word_shares = np.append(word_counts, words.total - word_counts.sum()) / words.total
-            references.append(Reference(words.lang, class_counts / classes.total, hashes.copy(), word_shares))
+    for lang, n_words, class_counts, words in rows:
+        if n_words >= min_words:
+            word_counts, hashes = np.array(words[:n_common_words], np.int64).reshape(-1, 2).T.copy()
+            word_shares = np.append(word_counts, n_words - word_counts.sum()) / n_words
+            references.append(Reference(lang, np.divide(class_counts, sum(class_counts)), hashes, word_shares))
     return references
 
 
