@@ -205,8 +205,8 @@ def similar_pairs(index: PrefixIndex) -> DataFrame:
     A crowd of near copies has quadratically many links. Use `similar_components` unless you need them all.
     """
     members = index.sets.withColumn("component", F.col("set_id"))
-    links = _verify(index, _pairs_across_components(_open_entries(index, members), members, index.similarity))
-    return links.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "jaccard")
+    pairs = _pairs_across_components(_open_entries(index, members), members, index.similarity)
+    return _verify(index, pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
