@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 MIN_SCORE = 50
 SUPPORT_BONUS = 30
 DOUBT_PENALTY = 20
+
+# A span's context reaches this far to either side, but never past the next match of the same pattern.
 CONTEXT_CHARS = 40
 
 # Words that suggest that a number is something other than personal data.
