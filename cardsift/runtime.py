@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
 from typing import Any, TypeVar
 
@@ -21,6 +22,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -60,19 +63,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def scratch_folder(spark: SparkSession, write: Callable[[str], None]) -> str:
-    """Let ``write`` fill a new shared folder that is removed again when the application ends."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once into a shared scratch table, which outlives any executor, and read that.
+
+    The table is removed when the innermost `temporary_scratch` ends, or else with the application.
+    """
+    spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    write(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+    rows.write.options(**options or {}).parquet(folder)
+    if (scope := _scratch_in_scope.get()) is not None:
+        scope.append(folder)
+    else:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a shared scratch table, which outlives any executor, and read that."""
-    spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(scratch_folder(spark, rows.write.parquet))
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """At its end, remove the scratch tables that this block has made. Nothing may read them afterwards."""
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -100,7 +134,7 @@ def map_concurrently(
 ) -> list[Result]:
     """Run one chain of Spark jobs per item, several at a time, so that short stages share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

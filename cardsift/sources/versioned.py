@@ -7,8 +7,8 @@ complete. An upsert writes just the changed rows, and reading leaves out the row
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,13 @@ from cardsift.operators.lookup import broadcast_if_small
 from cardsift.runtime import hadoop_path, local_frame, path_exists
 from cardsift.schema import STRING, pad_to, struct, types_of
 
-# Reading grows slower with every upsert, so after this many the table is rewritten in one piece.
+# Reading grows slower with every upsert. After each so many, the table is rewritten in one piece if they have
+# doubled its files, which keeps all that is ever written in proportion to the upserts.
 UPSERTS_BETWEEN_SNAPSHOTS = 50
 
+# Writes are filed in series of this many, so that finding the latest doesn't list them all.
+_WRITES_PER_SERIES = 1000
+
 _SNAPSHOT, _UPSERT = "snapshot", "upsert"
 _PLAINLY_SMALL_BYTES = 8 * 2**20
 
@@ -41,10 +45,15 @@ class VersionedTable:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(map(self._is_complete, self._newest_first()))
+        return self.last_tag() is not None
+
+    def last_tag(self) -> str | None:
+        """The tag of the latest write that has completed."""
+        return next((write.tag for write in filter(self._is_complete, self._newest_first())), None)
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has completed, so that a resumed job can leave it out."""
@@ -60,7 +69,7 @@ class VersionedTable:
             return local_frame(self.spark, [], self.schema)
         wanted = None if keys is None else broadcast_if_small(keys.selectExpr(*self.key).distinct())
         rows = self._scan(writes, wanted)
-        if later := writes[1:]:
+        if self.key and (later := writes[1:]):
             # Only keys that were written again are looked up; the first write is usually by far the largest.
             newest = self._scan(later, wanted).groupBy(*self.key).agg(F.expr("max(write) AS write"))
             if sum(map(self._size, later)) > _PLAINLY_SMALL_BYTES:
@@ -79,13 +88,19 @@ class VersionedTable:
         """Make these rows the whole table. Columns that they lack are null."""
         self._write(rows, _SNAPSHOT, tag)
 
+    def add(self, rows: DataFrame, tag: str = "rows") -> None:
+        """Write just these rows. They supersede the rows with their keys; a table without a key only grows."""
+        self._write(rows, _UPSERT, tag)
+
     def upsert(self, rows: DataFrame, tag: str = "rows") -> None:
-        """Insert rows with new keys and replace all rows that have one of the other keys."""
+        """Like `add`, for a table whose keys are written again and again, and which is therefore compacted."""
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
-        self._write(rows, _UPSERT, tag)
-        if len(self._current()) > UPSERTS_BETWEEN_SNAPSHOTS:
-            self.replace(self.read(), tag)
+        self.add(rows, tag)
+        if next(self._newest_first()).number % UPSERTS_BETWEEN_SNAPSHOTS == 0:
+            first, *later = map(self._size, self._current())
+            if sum(later) >= first:
+                self.replace(self.read(), tag)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned writes, which housekeeping may remove once no job reads them."""
@@ -96,7 +111,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         number = next((write.number for write in self._newest_first()), 0) + 1
         writer = pad_to(rows, self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(_Write(number, kind, tag)), partitionBy=list(self.partition_by) or None)
+        writer.options(**self.options).partitionBy(*self.partition_by).parquet(self._folder(_Write(number, kind, tag)))
 
     def _scan(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(struct(**types_of(self.schema), write=STRING)).option("basePath", self.path)
@@ -113,14 +128,19 @@ class VersionedTable:
         return writes
 
     def _newest_first(self, tag: str = "*") -> Iterator[_Write]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/write=*-{tag}")
+        for series in self._names_from_last("series=*"):
+            for name in self._names_from_last(f"{series}/write=*-{tag}"):
+                number, kind, own_tag = name.removeprefix("write=").split("-", 2)
+                yield _Write(int(number), kind, own_tag)
+
+    def _names_from_last(self, pattern: str) -> Iterator[str]:
+        file_system, matching = hadoop_path(self.spark, f"{self.path}/{pattern}")
         # Hadoop returns the matches sorted by name, and names start with their zero-padded number.
-        for match in reversed(file_system.globStatus(pattern) or ()):
-            number, kind, own_tag = match.getPath().getName().removeprefix("write=").split("-", 2)
-            yield _Write(int(number), kind, own_tag)
+        return (match.getPath().getName() for match in reversed(file_system.globStatus(matching) or ()))
 
     def _folder(self, write: _Write) -> str:
-        return f"{self.path}/write={write.number:010d}-{write.kind}-{write.tag}"
+        series = write.number // _WRITES_PER_SERIES
+        return f"{self.path}/series={series:07d}/write={write.number:010d}-{write.kind}-{write.tag}"
 
     def _is_complete(self, write: _Write) -> bool:
         return path_exists(self.spark, f"{self._folder(write)}/_SUCCESS")

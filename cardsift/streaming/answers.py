@@ -9,6 +9,7 @@ from cardsift.models.registry import ServingRecord
 from cardsift.models.scoring import score
 from cardsift.models.versions import ModelVersion
 from cardsift.operators.profiling import with_violations
+from cardsift.runtime import local_frame
 from cardsift.sources.versioned import VersionedTable
 from cardsift.streaming.repeats import first_arrivals
 from cardsift.streaming.sinks import Destination, LiveTable
@@ -38,11 +39,11 @@ def answer_with_served_model(requests: DataFrame, serving: ServingRecord, destin
     after a stop and another version has been deployed since.
     """
     first_tries = first_arrivals(requests, "request_id")
-    layout = answer(first_tries, serving.load()).schema
-    table = VersionedTable(requests.sparkSession, f"{destination.folder}/answers", layout, ["request_id"], ["is_valid"])
+    layout = answer(local_frame(requests.sparkSession, [], requests.schema), serving.load()).schema
+    table = VersionedTable(requests.sparkSession, f"{destination.folder}/answers", layout, partition_by=["is_valid"])
 
     def answer_batch(batch: DataFrame, tag: str) -> None:
-        table.upsert(answer(batch, serving.load()), tag)
+        table.add(answer(batch, serving.load()), tag)
 
     return LiveTable(destination.each_batch_once(first_tries, table, answer_batch), table.read)
 

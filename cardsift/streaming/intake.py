@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.operators.dedup import latest_per_key
+from cardsift.operators.lookup import broadcast_if_small
 from cardsift.operators.scaling import scaler_statistics
 from cardsift.plans.load import LandedTransactions
+from cardsift.runtime import materialize
 from cardsift.schema import NUMERICS
 from cardsift.streaming.repeats import first_arrivals
 from cardsift.streaming.sinks import Destination, LiveTable
@@ -18,7 +20,13 @@ def load_objects(objects: DataFrame, destination: Destination) -> LiveTable:
 
     def load(batch: DataFrame, tag: str) -> None:
         # An object that is delivered again replaces its rows, also if both deliveries fall in one batch.
-        landed.load(latest_per_key(batch, "object_name", ["stored_at"]), tag)
+        # Such names are found without moving any bytes, and only their deliveries are compared.
+        contested = materialize(batch.groupBy("object_name").count().where("count > 1"))
+        if not contested.isEmpty():
+            names = broadcast_if_small(contested)
+            latest = latest_per_key(batch.join(names, "object_name", "left_semi"), "object_name", ["stored_at"])
+            batch = batch.join(names, "object_name", "left_anti").unionByName(latest)
+        landed.load(batch, tag)
 
     return LiveTable(destination.each_batch_once(objects, landed.table, load), landed.totals_by_day)
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardsift.models.scoring import score
 from cardsift.models.versions import ModelVersion
-from cardsift.operators.dedup import latest_per_key
 from cardsift.operators.evaluation import IS_OUTCOME, METRICS, OUTCOMES
-from cardsift.runtime import cached
-from cardsift.schema import BIGINT, DOUBLE, STRING, struct
+from cardsift.schema import BIGINT, DOUBLE, INT, struct
 from cardsift.sources.versioned import VersionedTable
-from cardsift.streaming.repeats import first_arrivals
+from cardsift.streaming.repeats import first_arrivals, highest_in_each_task
 from cardsift.streaming.sinks import Destination, LiveTable
 
 _TALLIES = ("n_skipped", *OUTCOMES)
-_LEDGER_SCHEMA = struct(trans_num=STRING, row_idx=BIGINT, tally=STRING)
+_NOT_COUNTED = -1
+_STATE_SCHEMA = struct(row_idx=BIGINT, tally=INT)
+_MOVE_SCHEMA = struct(out_of=INT, into=INT)
 _TOTALS_SCHEMA = struct(
     n_transactions=BIGINT, **dict.fromkeys(_TALLIES, BIGINT), accuracy=DOUBLE, recall=DOUBLE, f1=DOUBLE
 )
@@ -44,28 +48,32 @@ def alert_cards(transactions: DataFrame, version: ModelVersion, destination: Des
 def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: Destination) -> LiveTable:
     """Keep the metrics over each transaction's row with the highest ``row_idx``.
 
-    A ledger remembers which count each transaction is in. A correction takes it out of that count
-    and puts it into another, so the totals are adjusted and never counted from scratch.
+    Spark's keyed state remembers which count each transaction is in. A correction moves it into another,
+    and a batch adjusts the totals by its moves, so its cost doesn't depend on the history.
     """
-    spark = transactions.sparkSession
-    ledger = VersionedTable(spark, f"{destination.folder}/ledger", _LEDGER_SCHEMA, ["trans_num"])
-    totals = VersionedTable(spark, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in IS_OUTCOME.items())
-    tally = f"CASE {cases} ELSE 'n_skipped' END AS tally"
+    totals = VersionedTable(transactions.sparkSession, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
+    cases = " ".join(f"WHEN {condition} THEN {_TALLIES.index(name)}" for name, condition in IS_OUTCOME.items())
+    tally = f"CASE {cases} ELSE {_TALLIES.index('n_skipped')} END AS tally"
     entries = score(transactions, version).selectExpr("trans_num", "row_idx", tally)
+    # There are few possible moves, and building a frame for each transaction would cost more than all else.
+    places = range(_NOT_COUNTED, len(_TALLIES))
+    frames = {(old, new): pd.DataFrame({"out_of": [old], "into": [new]}) for old in places for new in places}
+
+    def follow(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        row_idx, new = max((row_idx, new) for frame in arrivals for _, row_idx, new in frame.to_numpy())
+        counted_row_idx, old = state.getOption or (None, _NOT_COUNTED)
+        if counted_row_idx is None or row_idx > counted_row_idx:
+            state.update((int(row_idx), int(new)))
+            yield frames[old, new]
+
+    by_transaction = highest_in_each_task(entries, "trans_num", "row_idx").groupBy("trans_num")
+    moves = by_transaction.applyInPandasWithState(follow, _MOVE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+    def adjust(batch: DataFrame, tag: str) -> None:
+        changes = [f"bigint(`into` = {place}) - bigint(out_of = {place}) AS {name}" for place, name in enumerate(_TALLIES)]
+        totals.replace(_summed(batch.selectExpr(*changes).union(totals.read().selectExpr(*_TALLIES))), tag)
 
-    def book(batch: DataFrame, tag: str) -> None:
-        with cached(latest_per_key(batch, "trans_num", ["row_idx"])) as arrived:
-            booked = ledger.read(arrived).toDF("trans_num", "booked_row_idx", "booked_tally")
-            changes = arrived.join(booked, "trans_num", "left").where("coalesce(row_idx > booked_row_idx, true)")
-            # The ledger is written last, so a repeated batch finds the same changes again.
-            if not totals.has(tag):
-                moves = [f"bigint(tally = '{name}') - bigint(booked_tally <=> '{name}') AS {name}" for name in _TALLIES]
-                before = totals.read().selectExpr(*_TALLIES)
-                totals.replace(_summed(before.unionByName(changes.selectExpr(*moves))), tag)
-            ledger.upsert(changes, tag)
-
-    return LiveTable(destination.each_batch_once(entries, ledger, book), lambda: _summed(totals.read()))
+    return LiveTable(destination.each_batch_once(moves, totals, adjust), lambda: _summed(totals.read()))
 
 
 def _summed(tallies: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,3 +23,12 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
             yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
+def highest_in_each_task(rows: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Thin out rows of which only each key's highest matters, so that a flood of one key isn't shuffled."""
+
+    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.sort_values(order_by).drop_duplicates(key, keep="last") for frame in frames)
+
+    return rows.mapInPandas(thin_out, rows.schema)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardsift.runtime import is_local
+from cardsift.runtime import is_local, session_settings, temporary_scratch
 from cardsift.sources.versioned import VersionedTable
 
 # Used for the streams of this package wherever the session has no setting of its own.
@@ -73,23 +72,24 @@ class Destination:
         def write_unless_written(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             tag = f"{stream_id.replace('-', '')}_{batch_id}"
-            if table.has(tag):
+            if table.last_tag() == tag:
                 # The batch has to run all the same, to bring the stream's state up to it.
                 batch.write.format("noop").mode("append").save()
             else:
-                write(batch, tag)
+                with temporary_scratch(batch.sparkSession):
+                    write(batch, tag)
 
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(write_unless_written))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(rows.sparkSession):
+        # A stream copies the settings as it starts, so they needn't stay.
+        with session_settings(rows.sparkSession, _state_defaults(rows.sparkSession)):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset. A stream copies the settings as it starts, so they needn't stay."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings to fill in where the session leaves them unset."""
     defaults = dict(STATE_DEFAULTS)
     if is_local(spark):
         # Every shuffle partition gets a state store, and Spark's default of 200 swamps a single machine.
@@ -98,11 +98,4 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

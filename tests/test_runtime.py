@@ -24,6 +24,17 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file(_=None):
+        return Path(runtime.materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    before = stored_file()
+    with runtime.temporary_scratch(spark):
+        within = [stored_file(), *runtime.map_concurrently(spark, stored_file, range(2))]
+        assert all(path.exists() for path in within)
+    assert before.exists() and stored_file().exists() and not any(path.exists() for path in within)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -94,8 +105,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 def test_many_upserts_are_compacted_without_removing_anything(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "UPSERTS_BETWEEN_SNAPSHOTS", 2)
+    monkeypatch.setattr(versioned, "_WRITES_PER_SERIES", 3)
     for number in range(4):
         table.upsert(pairs(spark, (0, str(number)), (number + 1, "new")), f"batch{number}")
     assert sorted(table.read().collect()) == [(0, "3"), *((key, "new") for key in range(1, 5))]
-    assert [Path(folder).exists() for folder in table.obsolete_folders()] == [True] * 3
-    assert table.has("batch2")
+    assert [Path(folder).exists() for folder in table.obsolete_folders()][:2] == [True] * 2
+    assert table.has("batch0") and table.last_tag() == "batch3"
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_small_upserts(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "UPSERTS_BETWEEN_SNAPSHOTS", 2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "string(id) AS value"))
+    for number in range(4):
+        table.upsert(pairs(spark, (number, "new")))
+    assert table.obsolete_folders() == [] and table.read().count() == 20_000
