@@ -1,7 +1,7 @@
 """The raw zone: every delivered file, unchanged, under its relative name.
 
-The zone is a table with one row per object. Millions of small deliveries thus make a few large
-Parquet files, and a whole ingest becomes visible at once or not at all.
+The zone is a table with one row per small object, or per part of a large one. Millions of small deliveries
+thus make a few large Parquet files, and a whole ingest becomes visible at once or not at all.
 """
 
 from __future__ import annotations
@@ -12,71 +12,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.dedup import latest_per_key
 from cardsift.operators.lookup import broadcast_if_small
-from cardsift.runtime import concurrently, materialize
-from cardsift.schema import BIGINT, INT, OBJECT_SCHEMA, STRING, struct, types_of
+from cardsift.runtime import concurrently, materialize, temporary_scratch
+from cardsift.schema import BIGINT, INT, STRING, TIMESTAMP, struct
 from cardsift.sources.archives import unpack_archives
+from cardsift.sources.parts import LARGE_CELLS, PART_BYTES, PART_TYPES, as_parts
 from cardsift.sources.tables import publish
 from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-_ZONE_SCHEMA = struct(
-    **types_of(OBJECT_SCHEMA), size_bytes=BIGINT, sha256=STRING, archive_id=BIGINT, member_no=INT, outcome=STRING
-)
-_FINGERPRINT = ("octet_length(file_bytes) AS size_bytes", "sha2(file_bytes, 256) AS sha256")
+_ZONE_SCHEMA = struct(object_name=STRING, stored_at=TIMESTAMP, **PART_TYPES, archive_id=BIGINT, member_no=INT, outcome=STRING)
+_DOWNLOAD_SCHEMA = struct(archive_id=BIGINT, fetched_at=TIMESTAMP)
 _ORIGIN = ("object_name", "stored_at", "archive_id", "member_no")
+_IS_LAST_PART = "sha256 IS NOT NULL"
 
 
 class RawZone:
-    """The objects under one folder, and the report on the archives that the last ingest couldn't read."""
+    """The objects under one folder, the downloads that they came from, and the reports on what couldn't be read."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self.table = VersionedTable(spark, f"{folder}/objects", _ZONE_SCHEMA, ["object_name"])
+        self.table = VersionedTable(spark, f"{folder}/objects", _ZONE_SCHEMA, ["object_name"], options=LARGE_CELLS)
+        self._taken_in = VersionedTable(spark, f"{folder}/archives", _DOWNLOAD_SCHEMA, _DOWNLOAD_SCHEMA.names)
 
     def start_from(self, objects: DataFrame) -> None:
         """Create the zone with these objects, unless it exists."""
-        self.table.create(objects.selectExpr("*", *_FINGERPRINT, "'kept' AS outcome"))
-
-    def store(self, objects: DataFrame) -> None:
-        """Store loose files, each in place of the object of its name."""
-        stored = self.table.read().selectExpr("object_name", "'replaced' AS outcome")
-        compared = objects.join(broadcast_if_small(stored), "object_name", "left").fillna({"outcome": "added"})
-        self.table.upsert(compared.selectExpr("*", *_FINGERPRINT))
+        self.table.create(as_parts(objects).selectExpr("*", "'kept' AS outcome"))
+
+    def store(self, files: DataFrame) -> DataFrame:
+        """Store the files of `read_directory`, each in place of the object of its name; report the unreadable ones."""
+        with temporary_scratch(self.spark):
+            parts = materialize(files, LARGE_CELLS)
+            report = self._report(parts, ["object_name"], "unreadable_files")
+            stored = self.listing().selectExpr("object_name", "'replaced' AS outcome")
+            readable = parts.join(broadcast_if_small(report), "object_name", "left_anti")
+            self.table.upsert(readable.join(broadcast_if_small(stored), "object_name", "left").fillna({"outcome": "added"}))
+        return report
 
-    def ingest(self, archives: DataFrame) -> DataFrame:
-        """Store the members of all readable archives, and return the report on the others.
+    def ingest(self, archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+        """Store the members of all readable archives that are new, and return the report on the unreadable ones.
 
         A member replaces a loose file of its name. Among members, the latest download wins, then the
         highest archive id, then the last in its archive, whether they come in one run or in several.
         """
-        unpacked = materialize(unpack_archives(archives))
-        unreadable = unpacked.where("problem IS NOT NULL").selectExpr("archive_id", "fetched_at", "problem")
-        members = unpacked.where("problem IS NULL").withColumnRenamed("fetched_at", "stored_at")
-        _, report = concurrently(
-            self.spark,
-            lambda: self.table.upsert(self._newer_than_stored(members)),
-            lambda: publish(unreadable, self.folder, "unreadable_archives"),
-        )
-        if n_unreadable := report.count():
-            logger.warning("%d archives could not be read; see %s/unreadable_archives", n_unreadable, self.folder)
+        download = _DOWNLOAD_SCHEMA.names
+        if self._taken_in.exists():
+            archives = archives.join(broadcast_if_small(self._taken_in.read()), download, "left_anti")
+        with temporary_scratch(self.spark):
+            unpacked = materialize(unpack_archives(archives, part_bytes), LARGE_CELLS)
+            unreadable = broadcast_if_small(unpacked.where("problem IS NOT NULL").select(*download))
+            sound = unpacked.where("problem IS NULL").join(unreadable, download, "left_anti")
+            _, report = concurrently(
+                self.spark,
+                lambda: self.table.upsert(self._newer_than_stored(sound.withColumnRenamed("fetched_at", "stored_at"))),
+                lambda: self._report(unpacked, download, "unreadable_archives"),
+            )
+            self._taken_in.upsert(sound.select(*download).distinct())
         return report
 
     def objects(self) -> DataFrame:
-        """Name, time and bytes of every object."""
-        return self.table.read().selectExpr(*OBJECT_SCHEMA.names)
+        """Name, time and parts of every object."""
+        return self.table.read().selectExpr("object_name", "stored_at", *PART_TYPES)
 
     def listing(self) -> DataFrame:
         """Every object's size, checksum and supplier, and how it got there. No contents are read."""
-        return self.table.read().selectExpr("object_name", "size_bytes", "sha256", "archive_id", "outcome")
+        return self.table.read().where(_IS_LAST_PART).selectExpr("object_name", "size_bytes", "sha256", "archive_id", "outcome")
+
+    def _report(self, rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        report = publish(rows.where("problem IS NOT NULL").select(*key, "problem"), self.folder, name)
+        if n_problems := report.count():
+            logger.warning("%d deliveries could not be read; see %s/%s", n_problems, self.folder, name)
+        return report
 
     def _newer_than_stored(self, members: DataFrame) -> DataFrame:
-        """The members that win their name. They are chosen by their origin alone, without moving any bytes."""
-        contenders = members.selectExpr(*_ORIGIN, "false AS is_stored").unionByName(
-            self.table.read().selectExpr(*_ORIGIN, "true AS is_stored")
-        )
+        """The parts of the members that win their name. They are chosen by their origin, without moving any bytes."""
+        contenders = members.where(_IS_LAST_PART).selectExpr(*_ORIGIN, "false AS is_stored")
+        contenders = contenders.union(self.table.read().where(_IS_LAST_PART).selectExpr(*_ORIGIN, "true AS is_stored"))
         precedence = ["archive_id IS NOT NULL", "stored_at", "archive_id", "member_no", "is_stored"]
         outcome = "if(bool_or(is_stored), 'replaced', 'added') AS outcome"
         winners = latest_per_key(contenders, "object_name", precedence, outcome).where("NOT is_stored")
-        chosen = materialize(winners.selectExpr("archive_id", "member_no", "outcome"))
-        return members.join(broadcast_if_small(chosen), ["archive_id", "member_no"]).selectExpr("*", *_FINGERPRINT)
+        chosen = materialize(winners.selectExpr(*_ORIGIN[1:], "outcome"))
+        return members.join(broadcast_if_small(chosen), list(_ORIGIN[1:]))

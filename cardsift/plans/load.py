@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.values import finite_or_null
 from cardsift.operators.dedup import latest_per_key
-from cardsift.runtime import concurrently, materialize
-from cardsift.schema import INT, LABEL, RAW_COLUMNS, RAW_TYPES, STRING, TIMESTAMP, struct
+from cardsift.operators.lookup import broadcast_if_small
+from cardsift.runtime import concurrently, materialize, temporary_scratch
+from cardsift.schema import BIGINT, LABEL, RAW_COLUMNS, RAW_TYPES, STRING, TIMESTAMP, struct
 from cardsift.sources.csv_objects import FOLDER, IS_CSV, LOADED, MALFORMED, OBJECT, parse_objects
 from cardsift.sources.tables import publish
 from cardsift.sources.versioned import VersionedTable
 
 _LANDED_SCHEMA = struct(
-    object_name=STRING, stored_at=TIMESTAMP, record_no=INT, record=STRING, **RAW_TYPES, status=STRING
+    object_name=STRING, stored_at=TIMESTAMP, record_no=BIGINT, record=STRING, **RAW_TYPES, status=STRING
 )
-_HISTORY_SCHEMA = struct(**RAW_TYPES, object_name=STRING, stored_at=TIMESTAMP, record_no=INT, outcome=STRING)
+_HISTORY_SCHEMA = struct(**RAW_TYPES, object_name=STRING, stored_at=TIMESTAMP, record_no=BIGINT, outcome=STRING)
+_CHECKSUM_SCHEMA = struct(object_name=STRING, sha256=STRING)
 
 _LOAD_COUNTS = (
     f"count_if(status = '{LOADED}') AS n_loaded",
@@ -34,10 +36,19 @@ class LandedTransactions:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = VersionedTable(spark, folder, _LANDED_SCHEMA, key=["object_name"], partition_by=["status"])
+        self._checksums = VersionedTable(spark, f"{folder}/checksums", _CHECKSUM_SCHEMA, ["object_name"])
 
     def load(self, objects: DataFrame, tag: str = "rows") -> None:
-        """Parse the objects, whose names must differ, and store their records."""
-        self.table.upsert(parse_objects(objects), tag)
+        """Parse the objects, whose names must differ, and store their records. Only those are written."""
+        self.table.add(parse_objects(objects), tag)
+
+    def load_changed(self, parts: DataFrame) -> None:
+        """Load those of a raw zone's objects that are new, or have changed since the last such call."""
+        with temporary_scratch(parts.sparkSession):
+            delivered = parts.select(*_CHECKSUM_SCHEMA.names).dropna()
+            changed = materialize(delivered.join(self._checksums.read(), _CHECKSUM_SCHEMA.names, "left_anti"))
+            self.table.upsert(parse_objects(parts.join(broadcast_if_small(changed), "object_name", "left_semi")))
+            self._checksums.upsert(changed)
 
     def rows(self) -> DataFrame:
         """The well-formed records: ``object_name`` and the 23 raw columns."""
@@ -63,14 +74,6 @@ class LandedTransactions:
         return days.agg(*map(F.expr, (*objects, *_LOAD_COUNTS)))
 
 
-def well_formed_records(objects: DataFrame, folder: str) -> DataFrame:
-    """The objects' well-formed records as raw transactions; the others go to ``folder/malformed_records``."""
-    records = _stored_records(objects)
-    malformed = records.where(f"status = '{MALFORMED}'").selectExpr("object_name", "record_no", "record")
-    publish(malformed, folder, "malformed_records")
-    return records.where(f"status = '{LOADED}'").selectExpr(*RAW_COLUMNS)
-
-
 def merge_into_history(objects: DataFrame, folder: str, export: DataFrame | None = None) -> DataFrame:
     """Upsert the objects' records into the history by ``trans_num``, and return the history.
 

@@ -56,10 +56,10 @@ def export_processed_csv(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the training export as CSV files, and return what the reader for large exports makes of them."""
+    """Write the training export as CSV files, and return every row as the reader for large exports gets it."""
     folder = out or new_folder(spark, "csv-export")
     path = csv_files.write_transactions_csv(read_table(spark, data_dir, "card_txns"), folder)
-    return csv_files.read_transactions_csv(spark, path).where("malformed_record IS NULL").drop("malformed_record")
+    return csv_files.read_transactions_csv(spark, path).drop("malformed_record")
 
 
 def _landed(spark: SparkSession, data_dir: str, out: str | None) -> LandedTransactions:

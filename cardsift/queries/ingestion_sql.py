@@ -1,7 +1,7 @@
 """The ingestion queries in DuckDB's SQL."""
 
 from cardsift.queries.inputs_sql import finite, listed
-from cardsift.schema import DOUBLE, NUMERICS, RAW_COLUMNS, RAW_TYPES, STRING
+from cardsift.schema import NUMERICS, RAW_COLUMNS, RAW_TYPES, STRING
 
 _INTEGER = "'[+-]?[0-9]+'"
 _NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
@@ -102,10 +102,8 @@ EXPORTED_FEATURE_ROWS = (
     f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM feature_rows WHERE split_name IN ('train', 'val', 'test')"
 )
 
-# CSV can't tell NaN or a text such as NA from a missing value, and infinity is no number there.
-_DOUBLES = [name for name, kind in RAW_TYPES.items() if kind == DOUBLE]
+# CSV can't tell NaN or a text such as NA from a missing value.
 _THROUGH_TEXT = ", ".join(
     f'CASE WHEN "{name}"::VARCHAR NOT IN {_NULL_TOKENS} THEN "{name}" END AS "{name}"' for name in RAW_COLUMNS
 )
-TRANSACTIONS_THROUGH_CSV = f"""
-    SELECT {_THROUGH_TEXT} FROM card_txns WHERE ({" OR ".join(f"isinf({name})" for name in _DOUBLES)}) IS NOT TRUE"""
+TRANSACTIONS_THROUGH_CSV = f"SELECT {_THROUGH_TEXT} FROM card_txns"

@@ -1,4 +1,4 @@
-"""Downloaded ZIP archives and loose files as rows of bytes."""
+"""ZIP archives, from a table of downloads or a folder, as the parts of their members."""
 
 from __future__ import annotations
 
@@ -9,25 +9,21 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardsift import schema
-from cardsift.runtime import hadoop_path, local_frame, utc_now
+from cardsift.sources.directories import list_files, open_entry
+from cardsift.sources.parts import PART_BYTES, PART_TYPES, cut_into_parts, map_rows
 
 MEMBER_SCHEMA = schema.struct(
     archive_id=schema.BIGINT,
     fetched_at=schema.TIMESTAMP,
     member_no=schema.INT,
     object_name=schema.STRING,
-    file_bytes=schema.BINARY,
+    **PART_TYPES,
     problem=schema.STRING,
 )
 
-# Unpacked members are handed back to Spark whenever this much has gathered in a task.
-_FLUSH_BYTES = 32 * 2**20
-
 # What the standard library raises for cut-off, corrupt, encrypted or oddly compressed archives.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -42,63 +38,39 @@ _UNREADABLE = (
 )
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per file in each archive, or a single row with a ``problem`` if it can't be read in full."""
-    layout = to_arrow_schema(MEMBER_SCHEMA)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for batch in batches:
-            for archive_id, fetched_at, zip_bytes in zip(*batch.columns):
-                for member in _members(zip_bytes.as_py()):
-                    rows.append({"archive_id": archive_id.as_py(), "fetched_at": fetched_at.as_py(), **member})
-                    size += len(member.get("file_bytes", b""))
-                    if size >= _FLUSH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, layout)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, layout)
-
-    return schema.pad_to(archives, schema.ARCHIVE_SCHEMA).mapInArrow(unpack, MEMBER_SCHEMA)
+def unpack_archives(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The parts of every file in each archive. Members are streamed, so they may be of any size.
 
+    An archive that can't be read in full ends with a row that has a ``problem``; its parts must then be dropped.
+    """
 
-def read_directory(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under a folder as an object that is named by its path relative to the folder.
+    def unpack(archive: dict) -> Iterator[dict]:
+        origin = {name: archive[name] for name in ("archive_id", "fetched_at")}
+        try:
+            yield from ({**origin, **part} for part in _member_parts(archive, part_bytes))
+        except _UNREADABLE as error:
+            yield {**origin, "problem": f"{type(error).__name__}: {error}"}
 
-    As in all of Spark's file sources, names that start with a dot or an underscore are passed over.
-    """
-    file_system, location = hadoop_path(spark, root)
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    files = listed.selectExpr("_metadata.file_path AS uri", "unix_millis(modificationTime) AS millis", "content")
-    # Spark lists empty files but makes no rows of them.
-    uris = local_frame(spark, ({"uri": uri} for uri in listed.inputFiles()), schema.struct(uri=schema.STRING))
-    depth = file_system.makeQualified(location).depth()
-    below_root = rf"regexp_replace(uri, '^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    name = f"url_decode(replace({below_root}, '+', '%2B')) AS object_name"
-    empty = uris.selectExpr(name).join(files.selectExpr(name), "object_name", "left_anti")
-    return files.selectExpr(
-        name, "timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS stored_at", "content AS file_bytes"
-    ).unionByName(empty.selectExpr("object_name", f"TIMESTAMP_NTZ '{utc_now()}' AS stored_at", "X'' AS file_bytes"))
+    return map_rows(archives, unpack, MEMBER_SCHEMA)
 
 
 def read_archive_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The ``.zip`` files under a folder as archives. An archive's id is a hash of its relative path."""
-    files = read_directory(spark, root).where("endswith(lower(object_name), '.zip')")
-    return files.selectExpr("xxhash64(object_name) AS archive_id", "stored_at AS fetched_at", "file_bytes AS zip_bytes")
-
-
-def _members(zip_bytes: bytes | None) -> list[dict]:
-    if zip_bytes is None:
-        return [{"problem": "nothing was downloaded"}]
-    try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
-            files = [(entry.filename, archive.read(entry)) for entry in archive.infolist() if not entry.is_dir()]
-    except _UNREADABLE as error:
-        return [{"problem": f"{type(error).__name__}: {error}"}]
-    return [
-        {"member_no": member_no, "object_name": name, "file_bytes": content}
-        for member_no, (path, content) in enumerate(files)
-        if (name := _relative_name(path))
-    ]
+    """The ``.zip`` files under a folder as archives that are opened where they lie. An id is a hash of the path."""
+    files = list_files(spark, root).where("endswith(lower(name), '.zip') OR problem IS NOT NULL")
+    return files.selectExpr("xxhash64(name) AS archive_id", "modified_at AS fetched_at", "uri", "name")
+
+
+def _member_parts(archive: dict, part_bytes: int) -> Iterator[dict]:
+    if "uri" not in archive and archive["zip_bytes"] is None:
+        raise ValueError("nothing was downloaded")
+    with open_entry(archive) if "uri" in archive else io.BytesIO(archive["zip_bytes"]) as stream:
+        container = zipfile.ZipFile(stream)
+        for member_no, entry in enumerate(entry for entry in container.infolist() if not entry.is_dir()):
+            name = _relative_name(entry.filename)
+            # A member without a name is read as well, since its checksum decides on the whole archive.
+            for part in cut_into_parts(container.open(entry), name, part_bytes):
+                if name:
+                    yield {"member_no": member_no, "object_name": name, **part}
 
 
 def _relative_name(path: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions import csv_text
 from cardsift.functions.values import evaluated_once, text, texts
 from cardsift.schema import LABEL, NUMERICS, RAW_COLUMNS, RAW_TYPES, STRING
+from cardsift.sources.parts import as_parts
 
 IS_CSV = r"object_name RLIKE r'(?i)\.csv\z'"
 FOLDER = "if(contains(object_name, '/'), substring_index(object_name, '/', 1), NULL)"
@@ -67,7 +68,7 @@ def with_raw_columns(records: DataFrame, is_too_long: str) -> DataFrame:
 def check_headers(objects: DataFrame) -> DataFrame:
     """Per CSV object, the raw columns that its header lacks, its extras, and what it is good for."""
     first_record = csv_text.first_record(csv_text.decoded("file_bytes"))
-    lines = objects.where(IS_CSV).selectExpr("object_name", f"{first_record} AS line")
+    lines = as_parts(objects).where(f"{IS_CSV} AND part_no = 0").selectExpr("object_name", f"{first_record} AS line")
     raw_columns = f"array({texts(RAW_COLUMNS)})"
     return lines.selectExpr("object_name", f"{csv_text.header('line')} AS header").selectExpr(
         "object_name",
@@ -112,23 +113,30 @@ def infer_types(objects: DataFrame) -> DataFrame:
 
 
 def _blocks(objects: DataFrame) -> DataFrame:
-    """Cut objects into blocks of records and deal those out, so that a huge file is typed by many tasks.
+    """Cut objects into blocks of records, each with its ``header`` and the number of its first record.
 
-    Finding the record ends is the only step that has to see a file from its start.
+    The raw zone's parts are small already and stay where they are read. Whole objects may be huge, so their
+    blocks are dealt out; finding the record ends is the only step that has to see such a file from its start.
     """
-    blocks = csv_text.blocks(csv_text.decoded("file_bytes"), RECORDS_PER_BLOCK)
-    return (
-        objects.selectExpr("object_name", "stored_at", f"if({IS_CSV}, {blocks}, NULL) AS blocks")
-        .selectExpr("*", f"{csv_text.first_record('get(blocks, 0)')} AS line")
+    content = f"if(part_no = 0, {csv_text.decoded('file_bytes')}, string(file_bytes))"
+    header_line = f"if(part_no = 0, {csv_text.first_record('get(blocks, 0)')}, string(header_bytes))"
+    blocks = (
+        as_parts(objects)
+        .where(f"{IS_CSV} OR part_no = 0")
+        .selectExpr("*", f"if({IS_CSV}, {csv_text.blocks(content, RECORDS_PER_BLOCK)}, NULL) AS blocks")
+        .selectExpr("*", f"{header_line} AS line")
         .selectExpr("*", f"{csv_text.header('line')} AS header")
-        .selectExpr("object_name", "stored_at", "header", "posexplode_outer(blocks) AS (block_no, block)")
-        .repartition("object_name", "block_no")
+        .selectExpr("object_name", "stored_at", "header", "first_record_no", "posexplode_outer(blocks) AS (n, block)")
+        .withColumn("first_record_no", F.expr(f"first_record_no + coalesce(n, 0) * {RECORDS_PER_BLOCK}L"))
+        .drop("n")
     )
+    return blocks if "part_no" in objects.columns else blocks.repartition("object_name", "first_record_no")
 
 
 def _records(blocks: DataFrame) -> DataFrame:
     """One row per record with its ``fields``. Record 0 is the header, also if absent, and has no fields."""
-    carried = [name for name in blocks.columns if name not in ("block_no", "block")]
+    carried = [name for name in blocks.columns if name not in ("first_record_no", "block")]
     lines = blocks.selectExpr("*", f"posexplode_outer({csv_text.records('block')}) AS (place, record)")
-    numbered = lines.selectExpr(*carried, f"coalesce(block_no * {RECORDS_PER_BLOCK} + place, 0) AS record_no", "record")
+    lines = lines.where("record IS NOT NULL OR first_record_no = 0")
+    numbered = lines.selectExpr(*carried, "first_record_no + coalesce(place, 0) AS record_no", "record")
     return numbered.selectExpr("*", f"if(record_no > 0, {csv_text.fields('record')}, NULL) AS fields")

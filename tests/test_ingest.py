@@ -2,16 +2,24 @@
 
 import hashlib
 import io
+import os
+import tracemalloc
 import zipfile
 
+import pytest
+
+from cardsift.plans import ingest
 from cardsift.plans.ingest import RawZone
 from cardsift.plans.load import LandedTransactions, merge_into_history
 from cardsift.queries.ingestion import ingest_archives
 from cardsift.runtime import local_frame
 from cardsift.schema import ARCHIVE_SCHEMA, OBJECT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from cardsift.sources.archives import read_directory
+from cardsift.sources.csv_objects import check_headers, infer_types, parse_objects
+from cardsift.sources.directories import read_directory
+from cardsift.sources.parts import cut_into_parts
+from tests import awkward
 from tests.awkward import archive, stored_object, transaction, zipped
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, final_plan, records, run_sql
 
 
 def objects(spark, *rows):
@@ -23,9 +31,11 @@ def archives(spark, *rows):
 
 
 def contents(zone):
-    rows = records(zone.objects())
-    assert len(rows) == len({row["object_name"] for row in rows})
-    return {row["object_name"]: row["file_bytes"].decode() for row in rows}
+    rows, found = records(zone.objects(), "object_name", "part_no"), {}
+    assert len(rows) == len({(row["object_name"], row["part_no"]) for row in rows})
+    for row in rows:
+        found[row["object_name"]] = found.get(row["object_name"], b"") + row["file_bytes"]
+    return {name: content.decode() for name, content in found.items()}
 
 
 def test_sample_archives_give_the_zone_that_unpacking_them_in_turn_gives(spark, small_dir):
@@ -75,26 +85,73 @@ def test_members_win_by_time_then_id_then_place_in_any_number_of_runs(spark, tmp
     }
 
 
-def test_an_archive_that_cannot_be_read_in_full_contributes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("part_bytes", [2, 2**20])
+def test_an_archive_that_cannot_be_read_in_full_contributes_nothing(spark, tmp_path, part_bytes):
     sound = zipped(("first", "intact"), ("second", "original"))
     damaged = [None, b"", b"<html>Service unavailable</html>", sound[:-10], sound.replace(b"original", b"tampered")]
     zone = RawZone(spark, str(tmp_path))
-    report = zone.ingest(archives(spark, *map(archive, range(5), damaged), archive(9, zipped(("fine", "fine")))))
+    downloads = archives(spark, *map(archive, range(5), damaged), archive(9, zipped(("fine", "fine"))))
+    report = zone.ingest(downloads, part_bytes)
     assert sorted(row.archive_id for row in report.collect()) == [0, 1, 2, 3, 4]
     assert contents(zone) == {"fine": "fine"}
 
 
+def test_an_archive_is_unpacked_only_until_it_has_been_taken_in(spark, tmp_path, monkeypatch):
+    zone, unpacked, unpack = RawZone(spark, str(tmp_path)), [], ingest.unpack_archives
+
+    def unpack_and_note(downloads, part_bytes):
+        unpacked.append(sorted(row.archive_id for row in downloads.collect()))
+        return unpack(downloads, part_bytes)
+
+    monkeypatch.setattr(ingest, "unpack_archives", unpack_and_note)
+    zone.ingest(archives(spark, archive(1, zipped(("a", "1"))), archive(2, b"cut off")))
+    zone.ingest(archives(spark, archive(1, zipped(("a", "1"))), archive(2, zipped(("b", "2")))))
+    assert unpacked == [[1, 2], [2]] and contents(zone) == {"a": "1", "b": "2"}
+
+
+def test_objects_in_tiny_parts_are_read_like_whole_ones_and_without_a_shuffle(spark, tmp_path):
+    tricky = '\ufeff"zip","str\net"\r\n\r\n1,"a\n""b""\n"\n\n\n\ufeff2,5" nail\n3,"open\n4,x\n\n\n\n\n'
+    files = {row["object_name"]: row["file_bytes"] for row in awkward.tables()["raw_files"]}
+    files |= {"tricky.csv": tricky.encode(), "blank end.csv": b"zip\n1\n" + b"\n" * 20}
+    zone = RawZone(spark, str(tmp_path))
+    zone.ingest(archives(spark, archive(1, zipped(*files.items()))), part_bytes=3)
+    assert zone.objects().where("object_name = 'tricky.csv'").count() > 2
+    listed = {row.object_name: (row.size_bytes, row.sha256) for row in zone.listing().collect()}
+    assert listed == {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()}
+    whole = objects(spark, *(stored_object(name, content) for name, content in files.items()))
+    for read in (parse_objects, check_headers, infer_types):
+        assert_same_rows(records(read(zone.objects()).drop("stored_at")), records(read(whole).drop("stored_at")))
+    assert "Exchange" not in final_plan(parse_objects(zone.objects()))
+
+
+def test_a_large_member_is_never_held_whole():
+    download = io.BytesIO()
+    with zipfile.ZipFile(download, "w", zipfile.ZIP_DEFLATED) as container:
+        container.writestr("large.csv", b"street\n" + (b"x" * 999 + b"\n") * 64_000)
+    tracemalloc.start()
+    try:
+        parts = cut_into_parts(zipfile.ZipFile(download).open("large.csv"), "large.csv")
+        assert sum(len(part["file_bytes"]) for part in parts) == 64_000_007
+        assert tracemalloc.get_traced_memory()[1] < 16_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_folder_tree_lands_under_relative_names(spark, tmp_path):
     files = {"top.csv": "1", "train/2024 é/a+b 100%.csv": "2", "day=1/x.txt": "3", "train/empty.csv": ""}
+    files |= {"train/_b.csv": "4", "train/.d.csv": "5", "_2024/c.csv": "6", "2024-01-01T10:00.csv": "7", "[x]*.gz": "89"}
     root = tmp_path / "drop zone"
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(content)
     zone = RawZone(spark, str(tmp_path / "raw"))
     zone.start_from(objects(spark, stored_object("top.csv", "old")))
-    zone.store(read_directory(spark, f"{root}/"))
+    (root / "dangling").symlink_to(root / "nowhere")
+    (root / os.fsdecode(b"not utf-8 \xff")).write_text("0")
+    report = zone.store(read_directory(spark, f"{root}/", part_bytes=1))
+    assert any("UTF-8" in row.problem for row in report.collect())
     assert contents(zone) == files
-    assert sorted(row.outcome for row in zone.listing().collect()) == ["added"] * 3 + ["replaced"]
+    assert sorted(row.outcome for row in zone.listing().collect()) == ["added"] * 8 + ["replaced"]
 
 
 def test_reloading_an_object_replaces_its_rows_and_no_others(spark, tmp_path):
