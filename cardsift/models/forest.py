@@ -1,42 +1,29 @@
-"""Random forests: grown by MLlib, kept as a plain table of nodes, and scored in Arrow batches."""
+"""Random forests as plain tables of nodes, scored in Arrow batches. Tasks receive a bounded group of trees at a time."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardsift.functions.draws import SEED
 from cardsift.operators.arrays import LEAF, SplitTree, as_matrix
-from cardsift.operators.features import FEATURE_VECTOR
-from cardsift.runtime import scratch_folder
-from cardsift.schema import FEATURES, INDICATORS, LABEL, NODE_SCHEMA
+from cardsift.runtime import materialize
+from cardsift.schema import FEATURES, NODE_SCHEMA
 
-# MLlib's deepest tree, which stands in for one of unlimited depth.
-MAX_DEPTH = 30
-# Thresholds that a numeric feature may be split at.
-MAX_BINS = 32
-# Every scoring task holds the whole forest, so its size must not follow the data's. Beyond this many
-# training rows, the smallest leaf grows in proportion instead.
-MAX_LEAVES_PER_TREE = 100_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# No process holds more nodes than this (80 MB) at once, unless a single tree has more.
+NODES_PER_GROUP = 2_000_000
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Decision trees whose leaves hold the share of fraud among their training rows."""
+    """Decision trees in memory, whose leaves hold the share of fraud among their training rows."""
 
     family: ClassVar[str] = "forest"
 
@@ -69,18 +56,22 @@ class ForestModel:
         columns = [self.tree_no, self.node_no, *(pa.array(column, mask=is_leaf) for column in split_columns)]
         return pa.table([*columns, pa.array(self.fraud_share, mask=~is_leaf)], schema=to_arrow_schema(NODE_SCHEMA))
 
+    def node_rows(self, spark: SparkSession) -> DataFrame:
+        """The nodes as they are saved."""
+        return spark.createDataFrame(self.to_nodes(), NODE_SCHEMA)
+
     def cut_back(self, n_trees: int, max_depth: int | None) -> ForestModel:
         """The first trees of a freshly grown forest, down to a depth.
 
-        Trees are independent and splits are chosen greedily, so this is a forest like the one that
-        growing with these limits gives.
+        Trees are independent and splits are chosen greedily, so this is the very forest that growing
+        with these limits gives.
         """
         axis, kept = self.splits.axis.copy(), np.zeros(len(self.node_no), bool)
-        level = np.flatnonzero(self.node_no == 0)[:n_trees]
-        for _ in range(MAX_DEPTH if max_depth is None else max_depth):
+        level, depth = np.flatnonzero(self.node_no == 0)[:n_trees], 0
+        while len(level) and depth != max_depth:
             kept[level] = True
             inner = level[axis[level] != LEAF]
-            level = np.concatenate([self.splits.left[inner], self.splits.right[inner]])
+            level, depth = np.concatenate([self.splits.left[inner], self.splits.right[inner]]), depth + 1
         kept[level], axis[level] = True, LEAF
         new_index = np.cumsum(kept) - 1
         left, right = new_index[self.splits.left[kept]], new_index[self.splits.right[kept]]
@@ -90,8 +81,7 @@ class ForestModel:
     def probability(self, features: Mapping[str, str]) -> Column:
         """The fraud probability over the features' expressions.
 
-        Thousands of nodes are too many for generated code, so the tasks receive the node arrays. Those
-        stem from a single registry row, and ``MAX_LEAVES_PER_TREE`` keeps that from growing with the data.
+        Thousands of nodes are too many for generated code, so the tasks receive the node arrays.
         """
 
         @F.arrow_udf("double")
@@ -106,47 +96,55 @@ class ForestModel:
         return sum(self.fraud_share[self.splits.leaves_of(features, root)] for root in roots) / len(roots)
 
 
-def grow_forest(rows: DataFrame, n_trees: int, max_depth: int | None, seed: int = SEED) -> ForestModel:
-    """Grow trees on bootstrap samples of labelled rows with finite features and a unique ``line_no``.
-
-    Each split is the best by Gini impurity among a random square root of the features.
-    """
-    spark, n_rows = rows.sparkSession, rows.count()
-    if not n_rows:
-        raise ValueError("There are no rows to grow a forest on")
-    depth = MAX_DEPTH if max_depth is None else max_depth
-    # MLlib draws its samples by partition and position, so a layout that follows from the rows alone makes
-    # the forest repeatable. Every task sends statistics for every node, so deeper trees get fewer, larger tasks.
-    n_tasks = math.ceil(n_rows / min(2.5 * depth * math.sqrt(n_rows), MAX_ROWS_PER_TASK))
-    examples = (
-        rows.repartition(n_tasks, "line_no")
-        # Similar rows reach the same nodes, so keeping them together makes better use of the CPU's caches.
-        .sortWithinPartitions(LABEL, *INDICATORS, "gender", "zip", "line_no")
-        .select(
-            array_to_vector(F.expr(FEATURE_VECTOR)).alias("features"),
-            F.expr(f"double({LABEL})").alias("label", metadata=_TWO_CLASSES),
-        )
-    )
-    grown = RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=depth,
-        maxBins=MAX_BINS,
-        minInstancesPerNode=math.ceil(n_rows / MAX_LEAVES_PER_TREE),
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(examples)
-    # A saved MLlib model lists its nodes, with their class counts, as a Parquet table.
-    saved = spark.read.parquet(f"{scratch_folder(spark, grown.save)}/data").selectExpr("treeID", "nodeData.*")
-    names = ", ".join(f"'{name}'" for name in FEATURES)
-    nodes = saved.selectExpr(
-        "treeID AS tree_no",
-        "id AS node_no",
-        f"get(array({names}), split.featureIndex) AS feature",
-        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nullif(leftChild, -1) AS left_no",
-        "nullif(rightChild, -1) AS right_no",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) AS fraud_share",
-    )
-    return ForestModel.from_nodes(nodes.toArrow())
+@dataclass(frozen=True)
+class StoredForest:
+    """A forest too large to load. It stays a table, of which ``tree_groups`` names the trees that are loaded together."""
+
+    family: ClassVar[str] = ForestModel.family
+
+    nodes: DataFrame
+    tree_groups: tuple[tuple[int, ...], ...]
+    max_depth: int | None = None
+
+    def groups(self) -> Iterator[ForestModel]:
+        """The groups of trees, one after the other."""
+        for trees in self.tree_groups:
+            nodes = self.nodes.where(F.col("tree_no").between(trees[0], trees[-1]))
+            yield ForestModel.from_nodes(nodes.toArrow()).cut_back(len(trees), self.max_depth)
+
+    def node_rows(self, spark: SparkSession) -> DataFrame:
+        """The nodes as they are saved: only leaves have a share."""
+        if self.max_depth is not None:
+            raise ValueError("A large forest is cut back only to be evaluated; grow it with these limits to save it")
+        own = self.nodes.where(F.col("tree_no") <= self.tree_groups[-1][-1])
+        return own.withColumn("fraud_share", F.expr("if(feature IS NULL, fraud_share, NULL)"))
+
+    def cut_back(self, n_trees: int, max_depth: int | None) -> StoredForest:
+        """The first trees of a freshly grown forest, down to a depth."""
+        groups = (tuple(tree_no for tree_no in trees if tree_no < n_trees) for trees in self.tree_groups)
+        return replace(self, tree_groups=tuple(filter(None, groups)), max_depth=max_depth)
+
+    def with_probability(self, rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
+        """The rows with their ``probability``, added up in one stored pass per group of trees."""
+        if rows.isStreaming:
+            raise ValueError("A forest of several groups needs several passes; score the stream batch by batch")
+        n_trees, scored = sum(map(len, self.tree_groups)), rows.withColumn("probability", F.lit(0.0))
+        for trees, group in zip(self.tree_groups, self.groups()):
+            added = F.col("probability") + len(trees) * group.probability(features)
+            scored = materialize(scored.withColumn("probability", added))
+        return scored.withColumn("probability", F.col("probability") / n_trees)
+
+
+Forest = ForestModel | StoredForest
+
+
+def load_forest(nodes: DataFrame, nodes_per_group: int = NODES_PER_GROUP) -> Forest:
+    """Measure a stored table of nodes, and load it if it fits into one group."""
+    nodes, groups, room = nodes.select(*NODE_SCHEMA.names), [], -1
+    for tree_no, n_nodes in sorted(nodes.groupBy("tree_no").count().collect()):
+        if n_nodes > room:
+            groups.append(())
+            room = nodes_per_group
+        groups[-1] += (tree_no,)
+        room -= n_nodes
+    return StoredForest(nodes, tuple(groups)) if len(groups) > 1 else ForestModel.from_nodes(nodes.toArrow())

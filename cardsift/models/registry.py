@@ -1,65 +1,99 @@
-"""The run log, the saved models, the list of versions, and the record of the version being served."""
+"""The run log, the list of versions, and the record of the version being served, for any number of named models."""
 
 from __future__ import annotations
 
-import json
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardsift.functions.values import is_finite, text
-from cardsift.models.versions import SAVED_MODEL_SCHEMA, Model, ModelVersion, find_newest, newest, read_portable
+from cardsift.models.forest import ForestModel
+from cardsift.models.store import SAVED_NODE_SCHEMA, ModelStore
+from cardsift.models.versions import ModelVersion, Versions, read_portable
 from cardsift.operators.evaluation import OUTCOMES
-from cardsift.operators.scaling import Scaler
-from cardsift.runtime import concurrently, materialize, utc_now
-from cardsift.schema import (
-    BIGINT,
-    BOOLEAN,
-    DOUBLE,
-    FEATURE_SCHEMA,
-    RUN_SCHEMA,
-    STRING,
-    VERSION_SCHEMA,
-    struct,
-    types_of,
-)
+from cardsift.runtime import concurrently, local_frame, materialize, utc_now
+from cardsift.schema import BIGINT, BOOLEAN, DOUBLE, FEATURE_SCHEMA, MODEL_TYPES, RUN_SCHEMA, STRING, TIMESTAMP, struct, types_of
 from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_MODEL = "fraud"
+DEFAULT_EXPERIMENT = "default"
 FINISHED = "FINISHED"
+
 RUN_LOG_SCHEMA = struct(
-    **types_of(RUN_SCHEMA), best_params=STRING, cv_recall=DOUBLE, **dict.fromkeys(OUTCOMES, BIGINT), is_best=BOOLEAN
+    experiment=STRING,
+    model_name=STRING,
+    **types_of(RUN_SCHEMA),
+    best_params=STRING,
+    cv_recall=DOUBLE,
+    **dict.fromkeys(OUTCOMES, BIGINT),
+    is_best=BOOLEAN,
 )
+_VERSION_TYPES = {"model_name": STRING, "model_version": BIGINT, "run_id": STRING, "model_id": STRING}
+_VERSION_LIST_SCHEMA = struct(**_VERSION_TYPES, created_at=TIMESTAMP, family=STRING)
+_RECORD_SCHEMA = struct(**_VERSION_TYPES, **MODEL_TYPES)
 
 
 class Registry:
-    """Three tables under one folder. They grow with the number of training jobs, not with the data."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.runs = VersionedTable(spark, f"{folder}/runs", RUN_LOG_SCHEMA, ["run_id"])
-        self.models = VersionedTable(spark, f"{folder}/models", SAVED_MODEL_SCHEMA, ["run_id"])
-        self.versions = VersionedTable(spark, f"{folder}/versions", VERSION_SCHEMA, ["model_version"])
+    """One model name's view of the tables under a folder, which all names and experiments share.
+
+    A name or an experiment exists from its first use. The list of versions is kept apart from the saved
+    models, so that a run can be registered whose model was trained elsewhere; such a version isn't served.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL, experiment: str = DEFAULT_EXPERIMENT
+    ) -> None:
+        self.spark, self.model_name, self.experiment = spark, model_name, experiment
+        self.run_log = VersionedTable(spark, f"{folder}/runs", RUN_LOG_SCHEMA, ["model_name", "run_id"])
+        self.version_list = VersionedTable(spark, f"{folder}/versions", _VERSION_LIST_SCHEMA, ["model_name", "model_version"])
+        self.store = ModelStore(spark, folder)
+
+    def runs(self) -> DataFrame:
+        """The runs that were made for this name, in any experiment."""
+        return self.run_log.read().where(F.col("model_name") == self.model_name)
+
+    def versions(self) -> DataFrame:
+        """The versions of this name."""
+        return self.version_list.read().where(F.col("model_name") == self.model_name)
+
+    def servable(self) -> Versions:
+        """The versions of this name whose model is stored."""
+        listed = self.versions().drop("model_name", "family")
+        numbers = listed.select("model_id", "model_version")
+        return Versions(listed.join(self.store.models.read(), "model_id"), self.store.nodes.read().join(numbers, "model_id"))
+
+    def log_runs(self, runs: DataFrame) -> None:
+        """Add runs to the log, in this experiment."""
+        self.run_log.upsert(self._named(runs).withColumn("experiment", F.lit(self.experiment)))
 
     def start_from(self, runs: DataFrame, versions: DataFrame) -> None:
-        """Begin a new registry as a copy of another's log and versions. One that exists stays as it is."""
-        concurrently(self.spark, lambda: self.runs.create(runs), lambda: self.versions.create(versions))
+        """Begin this name as a copy of another registry's log and versions. A name that has any stays as it is."""
+
+        def copy_runs() -> None:
+            if not self.run_log.exists() or self.runs().isEmpty():
+                self.log_runs(runs)
+
+        def copy_versions() -> None:
+            if not self.version_list.exists() or self.versions().isEmpty():
+                self._adopt(_with_model_id(versions))
+
+        concurrently(self.spark, copy_runs, copy_versions)
+
+    def register_models(self, versions: DataFrame) -> None:
+        """Give another registry's versions, in their order, the next numbers of this name, unless it has them."""
+        new = _with_model_id(versions).join(self.versions(), "model_id", "left_anti")
+        # The window holds one short row per version.
+        number = self._highest_version() + F.expr("row_number() OVER (ORDER BY model_version)")
+        numbers = materialize(new.select("model_id", number.alias("model_version")))
+        self._adopt(_with_model_id(versions).drop("model_version").join(numbers, "model_id"))
 
     def next_job_id(self) -> int:
-        """An id above that of every job in the log."""
-        return self.runs.read().selectExpr("coalesce(max(job_id), 0) + 1").first()[0]
-
-    def load_model(self, run_id: str) -> tuple[Scaler, Model]:
-        """The scaler and the model that a run saved, whether or not it was registered."""
-        saved = self.models.read().where(f"run_id = {text(run_id)}").toArrow()
-        if not len(saved):
-            raise LookupError(f"No model is stored for run {run_id}")
-        if StructType.fromJson(json.loads(saved["signature"][0].as_py())) != FEATURE_SCHEMA:
-            raise ValueError(f"The model of run {run_id} takes other features than this version of the library makes")
-        return read_portable(saved)
+        """An id above that of every job of this name."""
+        return self.runs().selectExpr("coalesce(max(job_id), 0) + 1").first()[0]
 
     def register_best_runs(self, job_id: int | None = None) -> DataFrame:
         """Give the best run of every waiting job, or of just one job, the next version; return those runs.
@@ -67,18 +101,34 @@ class Registry:
         A job waits if all its runs have finished and none is registered. Adding the versions is the
         last step and a single write, so a rerun after a stop registers no job twice.
         """
-        runs, versions = self.runs.read(), self.versions.read()
-        considered = runs if job_id is None else runs.where(f"job_id = {job_id}L")
-        chosen = materialize(_next_versions(considered, versions))
+        considered = self.runs() if job_id is None else self.runs().where(f"job_id = {job_id}L")
+        # The window holds one row per waiting training job.
+        number = self._highest_version() + F.expr("row_number() OVER (ORDER BY started_at, job_id)")
+        chosen = materialize(_best_waiting_runs(considered, self.versions()).withColumn("model_version", number))
         if not chosen.isEmpty():
-            self.runs.upsert(chosen.withColumn("is_best", F.lit(True)))
-            with_models = chosen.join(self.models.read().drop("family"), "run_id", "left")
-            self.versions.upsert(with_models.selectExpr("*", f"TIMESTAMP_NTZ '{utc_now()}' AS created_at"))
+            self.run_log.upsert(chosen.withColumn("is_best", F.lit(True)))
+            self.version_list.upsert(chosen.selectExpr("*", "run_id AS model_id", f"TIMESTAMP_NTZ '{utc_now()}' AS created_at"))
         return chosen.selectExpr("job_id", "run_id", "family", "val_recall", "model_version")
 
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("model_name", F.lit(self.model_name))
 
-def _next_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
-    """The best run of each waiting job, with the ``model_version`` that it is due."""
+    def _highest_version(self) -> Column:
+        return self.versions().selectExpr("coalesce(max(model_version), 0)").scalar()
+
+    def _adopt(self, versions: DataFrame) -> None:
+        self.store.nodes.upsert(versions.selectExpr("model_id", "inline(nodes)"))
+        self.store.models.upsert(versions.withColumn("signature", F.lit(FEATURE_SCHEMA.json())))
+        self.version_list.upsert(self._named(versions))
+
+
+def _with_model_id(versions: DataFrame) -> DataFrame:
+    """Name foreign models by their origin and content. One run may have supplied several of them."""
+    content = "xxhash64(family, scaler, intercept, weights, nodes)"
+    return versions.selectExpr("*", f"concat_ws('/', run_id, model_version, hex({content})) AS model_id")
+
+
+def _best_waiting_runs(runs: DataFrame, versions: DataFrame) -> DataFrame:
     registered = versions.selectExpr("run_id", "true AS is_registered")
     jobs = (
         runs.join(registered, "run_id", "left")
@@ -91,30 +141,44 @@ def _next_versions(runs: DataFrame, versions: DataFrame) -> DataFrame:
             ),
         )
     )
-    highest = versions.selectExpr("coalesce(max(model_version), 0)").scalar()
-    # The window holds one row per waiting training job.
-    best_runs = jobs.where("is_waiting AND best IS NOT NULL").selectExpr("best.*")
-    return best_runs.withColumn("model_version", highest + F.expr("row_number() OVER (ORDER BY started_at, job_id)"))
+    return jobs.where("is_waiting AND best IS NOT NULL").selectExpr("best.*")
 
 
 class ServingRecord:
-    """The one row that scoring jobs load. It holds model and scaler, so both always switch together."""
+    """The one row per model name that scoring jobs load. It names model and scaler, so both always switch together."""
+
+    def __init__(self, spark: SparkSession, folder: str, model_name: str = DEFAULT_MODEL) -> None:
+        self.spark, self.model_name = spark, model_name
+        self.table = VersionedTable(spark, f"{folder}/records", _RECORD_SCHEMA, ["model_name"])
+        self._nodes = VersionedTable(spark, f"{folder}/nodes", SAVED_NODE_SCHEMA, ["model_id"])
+        self._loaded: tuple[str, ModelVersion] | None = None
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, VERSION_SCHEMA)
+    def read(self) -> DataFrame:
+        """This name's record, if it has one."""
+        return self.table.read().where(F.col("model_name") == self.model_name)
 
-    def deploy_newest(self, versions: DataFrame) -> DataFrame:
+    def deploy_newest(self, versions: DataFrame | Versions) -> DataFrame:
         """Serve the highest version and return it as recorded. Without versions, change and return nothing."""
-        version = find_newest(versions)
-        if version is None:
-            logger.warning("The registry has no version, so nothing is deployed")
-            deployed = versions.limit(0)
-        else:
-            self.table.replace(versions.where(f"model_version = {version.number}L"))
-            logger.info("Version %d (%s) is now served", version.number, version.model.family)
-            deployed = self.table.read()
-        return deployed.selectExpr("model_version", "run_id", "family")
+        versions = Versions.of(versions)
+        if (row := versions.newest_row()) is None:
+            logger.warning("The model %s has no version to serve, so nothing is deployed", self.model_name)
+            return self.read().selectExpr("model_version", "run_id", "family").limit(0)
+        if row["scaler"] is None:
+            raise LookupError(f"No model is stored for run {row['run_id']}")
+        record = {**row, "model_name": self.model_name, "model_id": uuid.uuid4().hex}
+        if row["family"] == ForestModel.family:
+            self._nodes.upsert(versions.nodes_of(row["model_version"]).withColumn("model_id", F.lit(record["model_id"])))
+        self.table.upsert(local_frame(self.spark, [record], _RECORD_SCHEMA))
+        logger.info("Version %(model_version)d (%(family)s) of %(model_name)s is now served", record)
+        return self.read().selectExpr("model_version", "run_id", "family")
 
     def load(self) -> ModelVersion:
-        """The served model with its scaler."""
-        return newest(self.table.read())
+        """The served model with its scaler. Its nodes are read again only after a deployment."""
+        records = self.read().toArrow().to_pylist()
+        if not records:
+            raise LookupError(f"No version of {self.model_name} is being served")
+        (record,) = records
+        if self._loaded is None or self._loaded[0] != record["model_id"]:
+            nodes = self._nodes.read().where(f"model_id = {text(record['model_id'])}")
+            self._loaded = record["model_id"], ModelVersion(record["model_version"], *read_portable(record, nodes))
+        return self._loaded[1]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cardsift.functions.encoding import DECISION_THRESHOLD, predicted_class, predicted_label
 from cardsift.functions.validity import HAS_ALL_FEATURES, IS_LABELLED, IS_SCORABLE
 from cardsift.functions.values import all_finite
-from cardsift.models.versions import NODES_PER_GROUP, Model, ModelVersion, version_groups
+from cardsift.models.forest import NODES_PER_GROUP, StoredForest
+from cardsift.models.versions import Model, ModelVersion, version_groups
 from cardsift.operators.arrays import as_matrix
-from cardsift.operators.evaluation import METRICS, OUTCOMES
+from cardsift.operators.evaluation import METRICS, OUTCOME_COUNTS, OUTCOMES
 from cardsift.operators.features import encode_for_serving, serving_expressions
 from cardsift.operators.scaling import Scaler
 from cardsift.schema import FEATURES, LABEL, NUMERICS
@@ -30,13 +31,13 @@ def score(transactions: DataFrame, version: ModelVersion) -> DataFrame:
     All three are null where a numeric isn't finite.
     """
     columns = transactions.columns
-    probability = version.model.probability(serving_expressions(columns, version.scaler))
-    return _with_decision(transactions, probability, all_finite(name for name in NUMERICS if name in columns))
+    is_scorable = all_finite(name for name in NUMERICS if name in columns)
+    return _apply(version.model, transactions, serving_expressions(columns, version.scaler), is_scorable)
 
 
 def score_features(feature_rows: DataFrame, model: Model) -> DataFrame:
     """Like ``score``, for rows that already hold the 22 features."""
-    return _with_decision(feature_rows, model.probability({name: name for name in FEATURES}), HAS_ALL_FEATURES)
+    return _apply(model, feature_rows, {name: name for name in FEATURES}, HAS_ALL_FEATURES)
 
 
 def score_as_of(requests: DataFrame, versions: DataFrame, nodes_per_group: int = NODES_PER_GROUP) -> DataFrame:
@@ -56,6 +57,9 @@ def score_as_of(requests: DataFrame, versions: DataFrame, nodes_per_group: int =
         # Requests that are older than every version go along with the newest one and get no probability.
         numbers = ", ".join(f"{version.number}L" for version in group)
         own = dated.where(f"coalesce(model_version, {history[0].model_version}L) IN ({numbers})")
+        if isinstance(group[0].model, StoredForest):
+            features = serving_expressions(requests.columns, group[0].scaler)
+            return _apply(group[0].model, own, features, f"{IS_SCORABLE} AND model_version IS NOT NULL")
         return _with_decision(own, _probability_by_version(group, unscaled), IS_SCORABLE)
 
     return reduce(DataFrame.unionByName, map(score_with, version_groups(versions, nodes_per_group)))
@@ -85,10 +89,14 @@ def score_payloads(parsed_payloads: DataFrame, model: Model) -> DataFrame:
 
 def compare_versions(transactions: DataFrame, versions: DataFrame, nodes_per_group: int = NODES_PER_GROUP) -> DataFrame:
     """Every version's metrics on the same rows. ``is_best`` marks the earliest with the highest recall above 0."""
-    rows = encode_for_serving(transactions.where(f"{IS_SCORABLE} AND {IS_LABELLED}"), Scaler.identity(), [LABEL])
+    usable = transactions.where(f"{IS_SCORABLE} AND {IS_LABELLED}")
+    rows = encode_for_serving(usable, Scaler.identity(), [LABEL])
     counts = versions.selectExpr("model_version AS model_no", "family", *(f"0L AS {name}" for name in OUTCOMES))
     for group in version_groups(versions, nodes_per_group):
-        found = _task_outcomes(rows, {version.number: (version, 0) for version in group}, part="0")
+        if isinstance(group[0].model, StoredForest):
+            found = score(usable, group[0]).selectExpr(f"{group[0].number}L AS model_no", *OUTCOME_COUNTS)
+        else:
+            found = _task_outcomes(rows, {version.number: (version, 0) for version in group}, part="0")
         counts = counts.unionByName(found, allowMissingColumns=True)
     by_version = counts.groupBy(F.expr("model_no AS model_version"))
     totals = by_version.agg(*map(F.expr, ("max(family) AS family", *_OUTCOME_SUMS)))
@@ -99,10 +107,16 @@ def compare_versions(transactions: DataFrame, versions: DataFrame, nodes_per_gro
 def count_outcomes(feature_rows: DataFrame, trials: Sequence[tuple[Model, int]], part: str = "0") -> DataFrame:
     """Evaluate many models in one pass, each on the rows whose ``part`` it is paired with.
 
-    The result has ``model_no``, the place in ``trials``, and the four outcome counts.
+    The result has ``model_no``, the place in ``trials``, and the four outcome counts. A forest that is too
+    large to load gets passes of its own.
     """
-    counts = _task_outcomes(feature_rows, dict(enumerate(trials)), part)
-    return counts.groupBy("model_no").agg(*map(F.expr, _OUTCOME_SUMS))
+    loaded = {model_no: trial for model_no, trial in enumerate(trials) if not isinstance(trial[0], StoredForest)}
+    counts = [_task_outcomes(feature_rows, loaded, part)] if loaded else []
+    for model_no, (model, own_part) in enumerate(trials):
+        if model_no not in loaded:
+            scored = score_features(feature_rows.where(f"int({part}) = {own_part}"), model)
+            counts.append(scored.selectExpr(f"{model_no}L AS model_no", *OUTCOME_COUNTS))
+    return reduce(DataFrame.unionByName, counts).groupBy("model_no").agg(*map(F.expr, _OUTCOME_SUMS))
 
 
 def _task_outcomes(rows: DataFrame, trials: Mapping[int, tuple[Model | ModelVersion, int]], part: str) -> DataFrame:
@@ -136,6 +150,12 @@ def _probability_by_version(versions: Sequence[ModelVersion], unscaled: Sequence
     return version_probability(F.expr("model_version"), *unscaled)
 
 
+def _apply(model: Model, rows: DataFrame, features: Mapping[str, str], is_scorable: str) -> DataFrame:
+    if isinstance(model, StoredForest):
+        return _with_decision(model.with_probability(rows, features), F.col("probability"), is_scorable)
+    return _with_decision(rows, model.probability(features), is_scorable)
+
+
 def _with_decision(rows: DataFrame, probability: Column, is_scorable: str) -> DataFrame:
     # As in evaluated_once, the generator keeps Spark from copying the model into each filter on its result.
     scored = rows.withColumn("probability", F.explode(F.array(F.when(F.expr(is_scorable), probability))))

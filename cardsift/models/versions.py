@@ -1,38 +1,39 @@
-"""Models in their portable form: one table row holds a model and the scaler it was trained with."""
+"""Models in their portable form: one row holds a model's scaler and coefficients, and a forest has a row per node."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from cardsift.models.forest import ForestModel
+from cardsift.models.forest import NODES_PER_GROUP, Forest, ForestModel, load_forest
 from cardsift.models.logistic import LogisticModel
 from cardsift.operators.scaling import Scaler
-from cardsift.schema import FEATURE_SCHEMA, FEATURES, MODEL_TYPES, STRING, struct
+from cardsift.schema import FEATURES
 
-Model = LogisticModel | ForestModel
-
-# ``signature`` is the model's input schema as JSON.
-SAVED_MODEL_SCHEMA = struct(run_id=STRING, **MODEL_TYPES, signature=STRING)
-
-# Tasks receive versions in groups of about this many nodes (80 MB) at most, or one larger version alone.
-NODES_PER_GROUP = 2_000_000
+Model = LogisticModel | Forest
 
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A registered model with its own scaler."""
+    """A registered model with its own scaler. A model that was saved without one takes only features."""
 
     number: int
-    scaler: Scaler
+    own_scaler: Scaler | None
     model: Model
 
+    @property
+    def scaler(self) -> Scaler:
+        """The scaler for raw transactions."""
+        if self.own_scaler is None:
+            raise ValueError(f"Version {self.number} was saved without its scaler, so it can't score raw transactions")
+        return self.own_scaler
+
     def probabilities(self, unscaled: np.ndarray) -> np.ndarray:
         """The fraud probability of each row of a feature matrix whose numerics are still raw."""
         means = [self.scaler.means.get(name, 0.0) for name in FEATURES]
@@ -40,12 +41,38 @@ class ModelVersion:
         return self.model.probabilities((unscaled - means) / scales)
 
 
-def find_newest(versions: DataFrame) -> ModelVersion | None:
-    """The highest version, if there is any. Only its one row is collected."""
-    return next(_versions_of(versions.orderBy(F.desc("model_version")).limit(1)), None)
+class Versions(NamedTuple):
+    """Servable versions as two tables: one row per version, and the nodes of its forest by ``model_version``."""
+
+    models: DataFrame
+    nodes: DataFrame
+
+    @classmethod
+    def of(cls, versions: DataFrame | Versions) -> Versions:
+        """Also accepts a single table that has each forest in its ``nodes`` column."""
+        if isinstance(versions, Versions):
+            return versions
+        return cls(versions.drop("nodes"), versions.selectExpr("model_version", "inline(nodes)"))
+
+    def nodes_of(self, number: int) -> DataFrame:
+        """The nodes of one version."""
+        return self.nodes.where(f"model_version = {number}L")
 
+    def newest_row(self) -> Mapping[str, Any] | None:
+        """The row of the highest version, if there is any. No forest is read to find it."""
+        return next(iter(self.models.orderBy(F.desc("model_version")).limit(1).toArrow().to_pylist()), None)
 
-def newest(versions: DataFrame) -> ModelVersion:
+
+def find_newest(versions: DataFrame | Versions, nodes_per_group: int = NODES_PER_GROUP) -> ModelVersion | None:
+    """The highest version, if there is any."""
+    versions = Versions.of(versions)
+    if (row := versions.newest_row()) is None:
+        return None
+    number = row["model_version"]
+    return ModelVersion(number, *read_portable(row, versions.nodes_of(number), nodes_per_group))
+
+
+def newest(versions: DataFrame | Versions) -> ModelVersion:
     """The highest version; there must be one."""
     version = find_newest(versions)
     if version is None:
@@ -54,55 +81,48 @@ def newest(versions: DataFrame) -> ModelVersion:
 
 
 def version_groups(versions: DataFrame, nodes_per_group: int = NODES_PER_GROUP) -> Iterator[list[ModelVersion]]:
-    """All versions, loaded in groups that are small enough to send to every task."""
+    """All versions, in groups that are small enough to send to every task. A larger forest comes alone, unloaded."""
     groups, room = [], -1
-    for number, n_nodes in sorted(versions.selectExpr("model_version", "coalesce(size(nodes), 0)").collect()):
+    sizes = dict(versions.selectExpr("model_version", "coalesce(size(nodes), 0)").collect())
+    for number, n_nodes in sorted(sizes.items()):
         if n_nodes > room:
             groups.append([])
             room = nodes_per_group
         groups[-1].append(number)
         room -= n_nodes
     for group in groups:
-        yield list(_versions_of(versions.where(f"model_version BETWEEN {group[0]}L AND {group[-1]}L")))
-
-
-def portable_row(spark: SparkSession, run_id: str, model: Model, scaler: Scaler) -> DataFrame:
-    """A model, its scaler and its input signature as one row of ``SAVED_MODEL_SCHEMA``."""
-    layout = to_arrow_schema(SAVED_MODEL_SCHEMA)
-    columns = {
-        "run_id": [run_id],
-        "family": [model.family],
-        "scaler": [scaler.to_records()],
-        "intercept": [0.0],
-        "weights": [[]],
-        "nodes": [[]],
-        "signature": [FEATURE_SCHEMA.json()],
+        own = versions.where(f"model_version BETWEEN {group[0]}L AND {group[-1]}L")
+        if sizes[group[0]] > nodes_per_group:
+            yield [find_newest(own, nodes_per_group)]
+        else:
+            table = own.toArrow()
+            rows, forests = table.drop("nodes").to_pylist(), (pa.Table.from_struct_array(n.values) for n in table["nodes"])
+            yield [ModelVersion(row["model_version"], *read_portable(row, nodes)) for row, nodes in zip(rows, forests)]
+
+
+def portable_row(model: Model, scaler: Scaler | None) -> dict[str, Any]:
+    """A model's row. No column is null: a missing scaler, and a forest's weights, are empty."""
+    is_logistic = isinstance(model, LogisticModel)
+    weights = zip(FEATURES, model.weights if is_logistic else ())
+    return {
+        "family": model.family,
+        "scaler": scaler.to_records() if scaler else [],
+        "intercept": model.intercept if is_logistic else 0.0,
+        "weights": [{"feature": name, "weight": weight} for name, weight in weights],
     }
-    if isinstance(model, LogisticModel):
-        columns["intercept"] = [model.intercept]
-        columns["weights"] = [[{"feature": name, "weight": weight} for name, weight in zip(FEATURES, model.weights)]]
-    else:
-        nodes = model.to_nodes().to_struct_array().combine_chunks()
-        columns["nodes"] = pa.ListArray.from_arrays([0, len(nodes)], nodes)
-    return spark.createDataFrame(pa.table(columns, schema=layout), SAVED_MODEL_SCHEMA)
-
-
-def read_portable(row: pa.Table) -> tuple[Scaler, Model]:
-    """Scaler and model of a one-row table with the portable columns."""
-    family = row["family"][0].as_py()
-    if not row["scaler"][0].is_valid:
-        raise LookupError(f"No model is stored for run {row['run_id'][0]}")
-    if family == LogisticModel.family:
-        weights = {entry["feature"]: entry["weight"] for entry in row["weights"][0].as_py()}
-        model = LogisticModel(row["intercept"][0].as_py(), tuple(weights[name] for name in FEATURES))
-    elif family == ForestModel.family:
-        model = ForestModel.from_nodes(pa.Table.from_struct_array(row["nodes"][0].values))
-    else:
-        raise ValueError(f"Unknown model family {family!r}")
-    return Scaler.from_records(row["scaler"][0].as_py()), model
 
 
-def _versions_of(versions: DataFrame) -> Iterator[ModelVersion]:
-    rows = versions.toArrow()
-    for place, number in enumerate(rows["model_version"].to_pylist()):
-        yield ModelVersion(number, *read_portable(rows.slice(place, 1)))
+def read_portable(
+    row: Mapping[str, Any], nodes: DataFrame | pa.Table, nodes_per_group: int = NODES_PER_GROUP
+) -> tuple[Scaler | None, Model]:
+    """The scaler and the model of a row and its nodes."""
+    if row["scaler"] is None:
+        raise LookupError(f"No model is stored for run {row['run_id']}")
+    if row["family"] == LogisticModel.family:
+        weights = {entry["feature"]: entry["weight"] for entry in row["weights"]}
+        model = LogisticModel(row["intercept"], tuple(weights[name] for name in FEATURES))
+    elif row["family"] == ForestModel.family:
+        model = ForestModel.from_nodes(nodes) if isinstance(nodes, pa.Table) else load_forest(nodes, nodes_per_group)
+    else:
+        raise ValueError(f"Unknown model family {row['family']!r}")
+    return Scaler.from_records(row["scaler"]) if row["scaler"] else None, model

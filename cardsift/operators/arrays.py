@@ -10,6 +10,17 @@ import pyarrow as pa
 
 LEAF = -1
 
+# The multipliers of the SplitMix64 generator.
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble integers into unsigned 64-bit ones, one to one."""
+    values = values.astype(np.uint64, copy=False)
+    values = (values ^ (values >> np.uint64(30))) * _MIX_1
+    values = (values ^ (values >> np.uint64(27))) * _MIX_2
+    return values ^ (values >> np.uint64(31))
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Numeric Arrow columns as a matrix of doubles with one row per record. Null becomes NaN."""

@@ -107,15 +107,16 @@ SCALER_SCHEMA = struct(feature=STRING, n_values=BIGINT, mean=DOUBLE, scale=DOUBL
 NODE_SCHEMA = struct(
     tree_no=INT, node_no=INT, feature=STRING, threshold=DOUBLE, left_no=INT, right_no=INT, fraud_share=DOUBLE
 )
-# The portable form of a model: plain columns that any engine can score with.
+# The portable form of a model: plain columns that, with a forest's nodes, any engine can score with.
 MODEL_TYPES = {
     "family": STRING,
     "scaler": ArrayType(struct(feature=STRING, mean=DOUBLE, scale=DOUBLE)),
     "intercept": DOUBLE,
     "weights": ArrayType(struct(feature=STRING, weight=DOUBLE)),
-    "nodes": ArrayType(NODE_SCHEMA),
 }
-VERSION_SCHEMA = struct(model_version=BIGINT, run_id=STRING, created_at=TIMESTAMP, **MODEL_TYPES)
+VERSION_SCHEMA = struct(
+    model_version=BIGINT, run_id=STRING, created_at=TIMESTAMP, **MODEL_TYPES, nodes=ArrayType(NODE_SCHEMA)
+)
 RUN_SCHEMA = struct(
     run_id=STRING,
     job_id=BIGINT,

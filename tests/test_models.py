@@ -1,18 +1,18 @@
 """Fitting and tuning both model families."""
 
-import json
-
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql.types import StructType
 
-from cardsift.models import forest, logistic
-from cardsift.models.forest import ForestModel, grow_forest
+from cardsift.models import logistic
+from cardsift.models.forest import ForestModel, StoredForest, load_forest
+from cardsift.models.growing import grow_forest
 from cardsift.models.logistic import Problem, fit_logistic, fit_together
-from cardsift.models.tuning import complete_rows
-from cardsift.models.versions import read_portable
+from cardsift.models.scoring import score_features
+from cardsift.models.store import ModelStore
+from cardsift.models.trees import N_BINS, Growth, Sample, new_roots
+from cardsift.models.tuning import complete_rows, evaluate
 from cardsift.operators.arrays import LEAF
 from cardsift.operators.cells import cut_space
 from cardsift.operators.splitting import with_fold
@@ -68,9 +68,8 @@ def test_the_logistic_fit_reaches_the_minimum_and_is_saved(spark, request, tmp_p
     # The penalty makes the objective strongly convex, so the gradient bounds the way left to the minimum.
     assert gradient @ gradient / 2 < 1e-6 * objective
 
-    saved = spark.read.parquet(str(tmp_path / "model")).toArrow()
-    assert read_portable(saved)[1].weights == tuple(coefficients[:-1])
-    assert StructType.fromJson(json.loads(saved["signature"][0].as_py())) == FEATURE_SCHEMA
+    scaler, saved = ModelStore(spark, str(tmp_path)).load("logistic")
+    assert (scaler, saved.weights) == (None, tuple(coefficients[:-1]))
 
 
 def test_separable_rows_and_wild_values_still_converge(spark):
@@ -151,20 +150,71 @@ def test_validation_scores_cover_the_split_and_find_fraud(spark, large_dir, quer
     assert recall >= 0.6 and false_alarms <= most_false_alarms
 
 
-def test_the_node_table_scores_like_mllib_and_is_repeatable(spark, monkeypatch):
-    fitted, fit = [], forest.RandomForestClassifier.fit
-
-    def fit_and_keep(estimator, examples):
-        fitted.append(fit(estimator, examples))
-        return fitted[-1]
-
-    monkeypatch.setattr(forest.RandomForestClassifier, "fit", fit_and_keep)
-    rows = feature_rows(spark, map(feature_row, range(400)))
-    model = grow_forest(rows, n_trees=7, max_depth=5)
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    scored = fitted[0].transform(assembled).collect()
-    assert model.probabilities(feature_matrix(scored)) == pytest.approx([row.probability[1] for row in scored])
-    assert grow_forest(rows.repartition(3), n_trees=7, max_depth=5).to_nodes() == model.to_nodes()
+def test_logistic_validation_scores_are_those_of_the_exact_minimum(spark, small_dir):
+    *weights, intercept = mllib_coefficients(split(spark, small_dir, "train"), 1.0)
+    margins = feature_matrix(records(split(spark, small_dir, "val"), "line_no")) @ weights + intercept
+    scores = records(training.logistic_validation_scores(spark, small_dir), "line_no")
+    assert [row["probability"] for row in scores] == pytest.approx(1 / (1 + np.exp(-margins)), abs=0.002)
+
+
+def test_a_forest_predicts_held_out_rows_as_well_as_mllib(spark, small_dir):
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(split(spark, small_dir, "train"))
+    seen, held_out = rows.where("line_no % 3 > 0"), rows.where("line_no % 3 = 0")
+    theirs = RandomForestClassifier(labelCol="is_fraud", numTrees=30, maxDepth=8, seed=1).fit(seen).transform(held_out)
+    (ours,) = evaluate(held_out, [(grow_forest(seen, n_trees=30, max_depth=8), 0)])
+    assert ours.accuracy > theirs.selectExpr("avg(int(prediction = is_fraud))").first()[0] - 0.015
+
+
+def test_every_split_is_the_best_of_the_features_that_its_node_drew():
+    chance = np.random.default_rng(3)
+    bins = chance.integers(N_BINS, size=(200, len(FEATURES)), dtype=np.uint8)
+    labels, weights = chance.integers(2, size=200), chance.integers(1, 4, size=200)
+    growth = Growth(new_roots(1, 200, seed=1), max_depth=4)
+    growth.finish(Sample(bins, labels, weights, np.zeros(200, int)))
+    growth.nodes["n_draws"] = 0
+
+    def impurity(rows, axis, last_left_bin):
+        sides = [rows & side for side in (bins[:, axis] <= last_left_bin, bins[:, axis] > last_left_bin)]
+        if not all(side.any() for side in sides):
+            return np.inf
+        shares = [np.average(labels[side], weights=weights[side]) for side in sides]
+        return sum(weights[side].sum() * share * (1 - share) for side, share in zip(sides, shares))
+
+    def check(number, rows):
+        node = growth.nodes[number]
+        assert node["counts"].tolist() == [weights[rows & (labels == label)].sum() for label in (0, 1)]
+        if node["axis"] != LEAF:
+            (drawn,) = growth.drawn_features(np.array([number]))
+            best = min(impurity(rows, axis, last_left_bin) for axis in drawn for last_left_bin in range(N_BINS))
+            assert impurity(rows, node["axis"], node["last_left_bin"]) == pytest.approx(best)
+            goes_left = bins[:, node["axis"]] <= node["last_left_bin"]
+            check(node["left"], rows & goes_left)
+            check(node["left"] + 1, rows & ~goes_left)
+
+    check(0, np.ones(200, bool))
+    assert len(growth.nodes) > 10
+
+
+@pytest.mark.parametrize("max_depth", [3, None])
+def test_a_forest_is_the_same_however_its_rows_are_dealt_to_tasks(spark, max_depth):
+    rows, points = feature_rows(spark, map(feature_row, range(400))), feature_matrix(map(feature_row, range(900)))
+    in_one_go = grow_forest(rows, n_trees=7, max_depth=max_depth)
+    by_histograms = grow_forest(rows.repartition(3), n_trees=7, max_depth=max_depth, rows_per_task=150)
+    shapes = [sorted(depths(model.to_nodes().to_pylist()).values()) for model in (in_one_go, by_histograms)]
+    assert shapes[0] == shapes[1]
+    assert by_histograms.probabilities(points).tolist() == in_one_go.probabilities(points).tolist()
+
+
+def test_a_forest_gives_the_same_probabilities_in_any_groups_of_trees(spark):
+    rows = feature_rows(spark, [*map(feature_row, range(200)), feature_row(200, amt=None)])
+    model = grow_forest(rows.dropna(), n_trees=5, max_depth=None)
+    expected = [row["probability"] for row in records(score_features(rows, model), "line_no")]
+    for nodes_per_group in (1, len(model.node_no) // 2):
+        stored = load_forest(model.node_rows(spark), nodes_per_group)
+        assert isinstance(stored, StoredForest)
+        assert [row["probability"] for row in records(score_features(rows, stored), "line_no")] == pytest.approx(expected)
+    in_groups, loaded = evaluate(rows.dropna(), [(forest.cut_back(3, None), 0) for forest in (stored, model)])
+    assert in_groups == loaded
 
 
 def test_large_trees_are_walked_like_one_row_at_a_time():
@@ -181,8 +231,10 @@ def test_large_trees_are_walked_like_one_row_at_a_time():
     assert tree.leaves_of(points[:0]).tolist() == []
 
 
-def test_a_forest_cut_back_keeps_its_upper_splits(spark):
-    model = grow_forest(feature_rows(spark, map(feature_row, range(400))), n_trees=6, max_depth=None)
+def test_a_forest_cut_back_is_the_one_grown_with_those_limits(spark):
+    rows, points = feature_rows(spark, map(feature_row, range(400))), feature_matrix(map(feature_row, range(900)))
+    model = grow_forest(rows, n_trees=6, max_depth=None)
+    assert model.cut_back(4, 2).probabilities(points).tolist() == grow_forest(rows, 4, 2).probabilities(points).tolist()
     assert model.cut_back(6, None).to_nodes() == model.to_nodes()
     nodes = model.cut_back(4, 2).to_nodes().to_pylist()
     found = depths(nodes)
@@ -191,10 +243,15 @@ def test_a_forest_cut_back_keeps_its_upper_splits(spark):
     assert all(node in whole if node["feature"] else 0 <= node["fraud_share"] <= 1 for node in nodes)
 
 
-def test_leaves_grow_with_the_rows_to_bound_the_forest(spark, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_LEAVES_PER_TREE", 5)
-    nodes = grow_forest(feature_rows(spark, map(feature_row, range(400))), n_trees=3, max_depth=None).to_nodes()
-    assert nodes["feature"].null_count <= 3 * 5
+def test_a_single_row_can_have_its_own_leaf_among_very_many(spark):
+    columns = {**dict.fromkeys(FEATURES, "0"), "gender": "int(id = 7)", "is_fraud": "int(id = 7)", "line_no": "id"}
+    rows = spark.range(450_000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    nodes = grow_forest(rows, n_trees=12, max_depth=None).to_nodes()
+    assert nodes["fraud_share"].to_pylist().count(1.0) >= 5 and set(nodes["fraud_share"].to_pylist()) == {None, 0.0, 1.0}
+
+
+def test_a_forest_on_one_row_has_all_its_trees(spark):
+    assert grow_forest(feature_rows(spark, [feature_row(1)]), n_trees=9, max_depth=None).tree_no.tolist() == [*range(9)]
 
 
 def test_forest_grid_search_marks_the_best_setting(spark, small_dir):
