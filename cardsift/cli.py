@@ -11,18 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schema
-from cardsift.models.registry import Registry, ServingRecord
+from cardsift.models.registry import DEFAULT_EXPERIMENT, DEFAULT_MODEL, Registry, ServingRecord
 from cardsift.plans import inference
 from cardsift.plans.daily import run_daily
+from cardsift.plans.handover import Handover
 from cardsift.plans.ingest import RawZone
+from cardsift.plans.learned_features import write_learned_features
 from cardsift.plans.load import LandedTransactions, merge_into_history
 from cardsift.plans.prepare import ProcessedZone
 from cardsift.plans.train import train as run_training
 from cardsift.queries import features, ingestion, quality, reporting, sampling, scoring, streams, training
 from cardsift.runtime import local_frame, materialize, utc_now
 from cardsift.sources import csv_files
-from cardsift.sources.archives import read_archive_directory, read_directory
+from cardsift.sources.archives import read_archive_directory
 from cardsift.sources.csv_objects import in_folder
+from cardsift.sources.directories import read_directory
 from cardsift.sources.tables import publish, read_feed
 from cardsift.streaming import answers, intake, monitoring
 from cardsift.streaming.sinks import Destination
@@ -46,6 +49,10 @@ OPTIONS = {
     "feed": {"help": "folder in which Parquet files arrive"},
     "raw": {"help": "folder of the raw zone"},
     "processed": {"help": "folder of the processed zone"},
+    "handover": {"action": "store_true", "help": "--processed is a CSV handover, as the export command writes it"},
+    "holdout": {"help": "later transactions, in the same format as --transactions"},
+    "model_name": {"default": DEFAULT_MODEL, "help": "which of the registry's models; default: %(default)s"},
+    "experiment": {"default": DEFAULT_EXPERIMENT, "help": "what the runs are logged under; default: %(default)s"},
     "registry": {"help": "folder of the run log, the models and their versions"},
     "runs": {"help": "Parquet table of training runs"},
     "versions": {"help": "Parquet table of model versions"},
@@ -115,36 +122,53 @@ def prepare(spark: SparkSession, transactions: str, processed: str, csv: str | N
 
 @command
 def export(spark: SparkSession, processed: str, out: str) -> DataFrame:
-    """Write the processed zone as CSV, features and labels apart."""
-    csv_files.export_splits(ProcessedZone(spark, processed).rows(), out)
+    """Hand the processed zone over as CSV: features, labels and scaler apart."""
+    Handover(spark, out).write(*ProcessedZone(spark, processed).training_data())
     return csv_files.read_exported(spark, out, "labels").groupBy("split_name", schema.LABEL).count()
 
 
 @command
-def train(spark: SparkSession, processed: str, registry: str, job_id: int | None = None) -> DataFrame:
+def encode(spark: SparkSession, transactions: str, holdout: str, out: str, csv: str | None = None) -> DataFrame:
+    """Write both exports as features with one column per category that --transactions has."""
+    paths = {"training": transactions, "holdout": holdout}
+    exports = {name: _read_transactions(spark, path, csv, f"{out}/{name}_input") for name, path in paths.items()}
+    return write_learned_features(exports["training"], exports, out).orderBy("position", "source_table")
+
+
+@command
+def train(
+    spark: SparkSession,
+    processed: str,
+    registry: str,
+    handover: bool = False,
+    job_id: int | None = None,
+    model_name: str = DEFAULT_MODEL,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> DataFrame:
     """Tune both model families and register the better one."""
-    zone = ProcessedZone(spark, processed)
-    return run_training(zone.rows(), zone.scaler(), Registry(spark, registry), job_id)
+    source = Handover(spark, processed) if handover else ProcessedZone(spark, processed)
+    runs = run_training(*source.training_data(), Registry(spark, registry, model_name, experiment), job_id)
+    return runs.drop("run_id")
 
 
 @command
-def adopt(spark: SparkSession, runs: str, versions: str, registry: str) -> DataFrame:
-    """Start a new registry from a run log and model versions that were kept elsewhere."""
-    adopted = Registry(spark, registry)
+def adopt(spark: SparkSession, runs: str, versions: str, registry: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Start a new model name from a run log and model versions that were kept elsewhere."""
+    adopted = Registry(spark, registry, model_name)
     adopted.start_from(spark.read.parquet(runs), spark.read.parquet(versions))
-    return adopted.versions.read().select("model_version", "family").orderBy("model_version", ascending=False)
+    return adopted.versions().select("model_version", "family").orderBy("model_version", ascending=False)
 
 
 @command
-def register(spark: SparkSession, registry: str) -> DataFrame:
+def register(spark: SparkSession, registry: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Register the best run of every finished job that has no version yet."""
-    return Registry(spark, registry).register_best_runs()
+    return Registry(spark, registry, model_name).register_best_runs()
 
 
 @command
-def deploy(spark: SparkSession, registry: str, serving: str) -> DataFrame:
-    """Serve the newest registered version."""
-    return ServingRecord(spark, serving).deploy_newest(Registry(spark, registry).versions.read())
+def deploy(spark: SparkSession, registry: str, serving: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Serve the newest registered version whose model is stored."""
+    return ServingRecord(spark, serving, model_name).deploy_newest(Registry(spark, registry, model_name).servable())
 
 
 @command
@@ -157,37 +181,54 @@ def daily(
     progress: str,
     day: date | None = None,
     zip_files: bool = False,
+    model_name: str = DEFAULT_MODEL,
+    experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Ingest, prepare and train, going on where the day's run stopped."""
     return run_daily(
         _read_archives(spark, archives, zip_files),
         RawZone(spark, raw),
         ProcessedZone(spark, processed),
-        Registry(spark, registry),
+        Registry(spark, registry, model_name, experiment),
         progress,
         day or utc_now().date(),
     )
 
 
 @command
-def score(spark: SparkSession, transactions: str, serving: str, out: str, csv: str | None = None) -> DataFrame:
+def score(
+    spark: SparkSession,
+    transactions: str,
+    serving: str,
+    out: str,
+    csv: str | None = None,
+    model_name: str = DEFAULT_MODEL,
+) -> DataFrame:
     """Write every transaction with the served model's prediction."""
     rows = _read_transactions(spark, transactions, csv, out)
-    return inference.write_scores(rows, ServingRecord(spark, serving).load(), out).groupBy("predicted_label").count()
+    scored = inference.write_scores(rows, ServingRecord(spark, serving, model_name).load(), out)
+    return scored.groupBy("predicted_label").count()
 
 
 @command
-def report(spark: SparkSession, transactions: str, serving: str, out: str, csv: str | None = None) -> DataFrame:
+def report(
+    spark: SparkSession,
+    transactions: str,
+    serving: str,
+    out: str,
+    csv: str | None = None,
+    model_name: str = DEFAULT_MODEL,
+) -> DataFrame:
     """Score labelled transactions and write the metrics and the table behind each chart."""
     rows = _read_transactions(spark, transactions, csv, out)
-    return inference.write_report(rows, ServingRecord(spark, serving).load(), out)
+    return inference.write_report(rows, ServingRecord(spark, serving, model_name).load(), out)
 
 
 @command
-def predict(spark: SparkSession, serving: str, **inputs: float | str) -> DataFrame:
+def predict(spark: SparkSession, serving: str, model_name: str = DEFAULT_MODEL, **inputs: float | str) -> DataFrame:
     """Give the served model's verdict on one transaction."""
     request = local_frame(spark, [inputs], schema.REQUEST_SCHEMA)
-    answered = answers.answer(request, ServingRecord(spark, serving).load())
+    answered = answers.answer(request, ServingRecord(spark, serving, model_name).load())
     return answered.select("verdict", "probability", "violations", "model_version")
 
 
@@ -211,35 +252,41 @@ def stream_scaler(spark: SparkSession, feed: str, out: str, interval: str | None
 
 
 @command
-def stream_answers(spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None) -> DataFrame:
+def stream_answers(
+    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """Answer arriving requests with whichever version is being served."""
-    requests = read_feed(spark, feed, schema.REQUEST_SCHEMA)
-    answered = answers.answer_with_served_model(requests, ServingRecord(spark, serving), Destination(out, interval))
+    requests, record = read_feed(spark, feed, schema.REQUEST_SCHEMA), ServingRecord(spark, serving, model_name)
+    answered = answers.answer_with_served_model(requests, record, Destination(out, interval))
     return answered.drain().groupBy("model_version", "verdict").count()
 
 
 @command
 def stream_daily_fraud(
-    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None
+    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
     """Count arriving requests and their predicted frauds per day and category."""
-    requests = read_feed(spark, feed, schema.REQUEST_SCHEMA)
-    return answers.count_daily_fraud(requests, ServingRecord(spark, serving).load(), Destination(out, interval)).drain()
+    requests, version = read_feed(spark, feed, schema.REQUEST_SCHEMA), ServingRecord(spark, serving, model_name).load()
+    return answers.count_daily_fraud(requests, version, Destination(out, interval)).drain()
 
 
 @command
-def stream_alerts(spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None) -> DataFrame:
+def stream_alerts(
+    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """Keep one record per card with predicted frauds in the transaction feed."""
-    rows = read_feed(spark, feed, schema.RAW_SCHEMA)
-    cards = monitoring.alert_cards(rows, ServingRecord(spark, serving).load(), Destination(out, interval)).drain()
+    rows, version = read_feed(spark, feed, schema.RAW_SCHEMA), ServingRecord(spark, serving, model_name).load()
+    cards = monitoring.alert_cards(rows, version, Destination(out, interval)).drain()
     return cards.selectExpr("count(*) AS n_cards", "sum(n_alerts) AS n_alerts")
 
 
 @command
-def stream_metrics(spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None) -> DataFrame:
+def stream_metrics(
+    spark: SparkSession, feed: str, serving: str, out: str, interval: str | None = None, model_name: str = DEFAULT_MODEL
+) -> DataFrame:
     """Keep the served model's metrics current over the labelled transaction feed."""
-    rows = read_feed(spark, feed, schema.RAW_SCHEMA)
-    return monitoring.keep_metrics(rows, ServingRecord(spark, serving).load(), Destination(out, interval)).drain()
+    rows, version = read_feed(spark, feed, schema.RAW_SCHEMA), ServingRecord(spark, serving, model_name).load()
+    return monitoring.keep_metrics(rows, version, Destination(out, interval)).drain()
 
 
 @command

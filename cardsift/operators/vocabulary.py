@@ -11,9 +11,6 @@ from cardsift.operators.lookup import join_lookup
 from cardsift.operators.ranking import with_position
 from cardsift.schema import INDICATOR_PREFIX
 
-# Beyond this many values, one column per value is no longer a table that Spark handles well.
-MAX_INDICATOR_COLUMNS = 1_000
-
 
 def learn_vocabulary(transactions: DataFrame) -> DataFrame:
     """Each non-null category with its position in code point order, its column name and its row count."""
@@ -42,10 +39,11 @@ def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def one_hot_columns(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``category`` by one 0/1 column per vocabulary value, so that all splits get the same columns."""
-    values = vocabulary.orderBy("position").take(MAX_INDICATOR_COLUMNS + 1)
-    if len(values) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"More than {MAX_INDICATOR_COLUMNS} categories are too many for columns; use one_hot")
+    """Replace ``category`` by one 0/1 column per vocabulary value, so that all splits get the same columns.
+
+    The vocabulary becomes the schema. For more than a few thousand values, `one_hot` suits Spark better.
+    """
+    values = vocabulary.orderBy("position").collect()
     indicators = [F.expr(indicator("category", value.category)).alias(value.column_name) for value in values]
     return transactions.select("*", *indicators).drop("category")
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from cardsift.models.registry import Registry
 from cardsift.plans.ingest import RawZone
-from cardsift.plans.load import well_formed_records
+from cardsift.plans.load import LandedTransactions
 from cardsift.plans.prepare import ProcessedZone, RowCounts
 from cardsift.plans.train import train
 from cardsift.runtime import local_frame
 from cardsift.schema import BIGINT, DOUBLE, STRING, struct
 from cardsift.sources.csv_objects import in_folder
+from cardsift.sources.tables import publish
 from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -58,12 +59,14 @@ def run_daily(
         return {"n_objects": raw.listing().count()}
 
     def prepare() -> dict[str, Any]:
-        records = well_formed_records(in_folder(raw.objects(), "train"), processed.folder)
-        return processed.prepare(records, is_one_export=False)._asdict()
+        typed = LandedTransactions(spark, f"{processed.folder}/typed")
+        typed.load_changed(in_folder(raw.objects(), "train"))
+        publish(typed.quarantine(), processed.folder, "malformed_records")
+        return processed.prepare(typed.rows(), is_one_export=False)._asdict()
 
     def train_and_register() -> dict[str, Any]:
         # The day is the job's id, so a stop between registering and noting it can't register twice.
-        runs = train(processed.rows(), processed.scaler(), registry, job_id=daily_job_id(day))
+        runs = train(*processed.training_data(), registry, job_id=daily_job_id(day))
         best = runs.where("is_best").selectExpr(
             "family AS best_family", "val_recall AS best_val_recall", "model_version"
         )

@@ -9,6 +9,7 @@ from cardsift.operators.dedup import once_each
 from cardsift.operators.features import encode_for_serving, encode_for_training, enforce_signature
 from cardsift.operators.vocabulary import learn_vocabulary, one_hot
 from cardsift.plans.inference import unpack_payloads
+from cardsift.plans.learned_features import write_learned_features
 from cardsift.queries.inputs import served_model
 from cardsift.runtime import materialize, new_folder
 from cardsift.schema import FEATURES, INPUTS, LABEL, NUMERICS
@@ -58,6 +59,12 @@ def encode_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("row_idx", *FEATURES, LABEL)
 
 
+def export_learned_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write both exports with one column per category of the training export, and give each column's class means."""
+    exports = {name: read_table(spark, data_dir, name) for name in ("card_txns", "holdout_txns")}
+    return write_learned_features(exports["card_txns"], exports, out or new_folder(spark, "learned-features"))
+
+
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row as the 22 features that the served model takes."""
     holdout = read_table(spark, data_dir, "holdout_txns")

@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
-import uuid
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from cardsift.models.forest import grow_forest
+from cardsift.functions.values import text
+from cardsift.models.growing import grow_forest
 from cardsift.models.logistic import fit_logistic
-from cardsift.models.registry import ServingRecord
-from cardsift.models.scoring import score_features
+from cardsift.models.registry import Registry, ServingRecord
+from cardsift.models.scoring import score, score_features
+from cardsift.models.store import ModelStore
 from cardsift.models.tuning import Candidate, best_candidate, complete_rows, search_forest, search_logistic
-from cardsift.models.versions import Model, find_newest, portable_row
+from cardsift.models.versions import Model, find_newest
 from cardsift.operators.dedup import drop_repeats
+from cardsift.operators.evaluation import OUTCOME_COUNTS, OUTCOMES
 from cardsift.operators.scaling import Scaler
 from cardsift.operators.splitting import with_fold
 from cardsift.plans import experiments
 from cardsift.plans.daily import run_daily
+from cardsift.plans.handover import Handover
 from cardsift.plans.inference import write_scores
 from cardsift.plans.ingest import RawZone
 from cardsift.plans.prepare import ProcessedZone
 from cardsift.plans.train import train
 from cardsift.queries.inputs import registry_copy
 from cardsift.runtime import local_frame, new_folder, utc_now
-from cardsift.schema import BIGINT, BOOLEAN, DOUBLE, FEATURES, INT, LABEL, STRING, struct
-from cardsift.sources.tables import publish, read_as_stored, read_table
+from cardsift.schema import BIGINT, BOOLEAN, DOUBLE, FEATURES, INT, LABEL, NUMERICS, STRING, struct
+from cardsift.sources.tables import read_as_stored, read_table
 
+logger = logging.getLogger(__name__)
 
-def logistic_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fit logistic regression on the training split, save it, and return its 23 coefficients."""
+FAMILIES = ("logistic", "forest")
+SERVED_NAMES = ("main", *FAMILIES, "spare")
+
+_COUNTS = dict.fromkeys(OUTCOMES, BIGINT)
+
+
+def logistic_fit(spark: SparkSession, data_dir: str, out: str | None = None, scaler: Scaler | None = None) -> DataFrame:
+    """Fit logistic regression on the training split, save it, and return its 23 coefficients.
+
+    Unless it is saved with the ``scaler`` that made the features, the model refuses raw transactions.
+    """
     fit = fit_logistic(_split(spark, data_dir, "train"))
-    _save(spark, fit.model, out)
+    _save(spark, fit.model, scaler, out)
     terms = {**dict(zip(FEATURES, fit.model.weights)), "intercept": fit.model.intercept}
     rows = [
         {"term": term, "coefficient": value, "n_rows": fit.n_rows, "objective": fit.objective}
@@ -52,10 +68,15 @@ def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_table(spark, candidates, c_value=DOUBLE, max_iter=INT).drop("n_rows", "mean_accuracy")
 
 
-def forest_model_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Grow 50 trees of depth 10 on the training split, save them, and return the saved nodes."""
+def forest_model_export(
+    spark: SparkSession, data_dir: str, out: str | None = None, scaler: Scaler | None = None
+) -> DataFrame:
+    """Grow 50 trees of depth 10 on the training split, save them, and return the saved nodes.
+
+    Unless it is saved with the ``scaler`` that made the features, the forest refuses raw transactions.
+    """
     forest = grow_forest(_split(spark, data_dir, "train"), n_trees=50, max_depth=10)
-    return _save(spark, forest, out).selectExpr("inline(nodes)")
+    return _save(spark, forest, scaler, out).nodes_of(forest.family)
 
 
 def forest_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +102,7 @@ def smote_effect_on_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a model that is retrained on everything earlier would have done in each month of the test export."""
+    """How a model that is retrained on everything earlier would have done in each month of both exports."""
     return experiments.backtest_retraining(
         read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "holdout_txns")
     )
@@ -90,7 +111,35 @@ def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_register(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tune both families on the processed zone, register the better one, and return both runs."""
     registry = registry_copy(spark, data_dir, out or new_folder(spark, "training"))
-    return train(read_as_stored(spark, data_dir, "feature_rows"), _scaler_of_feature_rows(spark, data_dir), registry)
+    runs = train(read_as_stored(spark, data_dir, "feature_rows"), _scaler_of_feature_rows(spark, data_dir), registry)
+    return runs.drop("run_id")
+
+
+def train_from_csv_handover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Prepare the training export, hand it over as CSV, and train and register from those files alone."""
+    folder = out or new_folder(spark, "handover")
+    processed, handover = ProcessedZone(spark, f"{folder}/processed"), Handover(spark, f"{folder}/handover")
+    processed.prepare(read_as_stored(spark, data_dir, "card_txns"))
+    handover.write(*processed.training_data())
+
+    registry = registry_copy(spark, data_dir, folder)
+    runs = train(*handover.training_data(), registry)
+    saved = registry.store.models.read().selectExpr("model_id AS run_id", "scaler")
+    in_order = f"array({', '.join(f'filter(scaler, entry -> entry.feature = {text(name)})[0]' for name in NUMERICS)})"
+    return runs.join(saved, "run_id").selectExpr(
+        "run_no",
+        "family",
+        *(f"{size}L AS n_{split}" for split, size in handover.split_sizes().items()),
+        "n_val_frauds",
+        "best_params",
+        "cv_recall",
+        *OUTCOMES,
+        "val_recall",
+        "is_best",
+        "model_version",
+        f"{in_order}.mean AS scaler_means",
+        f"{in_order}.scale AS scaler_scales",
+    )
 
 
 def register_best_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -104,6 +153,35 @@ def deploy_latest_model(spark: SparkSession, data_dir: str, out: str | None = No
     return serving.deploy_newest(read_table(spark, data_dir, "model_versions"))
 
 
+def serve_named_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Register all versions as ``main`` and by family, then deploy each name and evaluate it on the test export."""
+    folder = out or new_folder(spark, "named-models")
+    runs, versions = (read_table(spark, data_dir, name) for name in ("training_runs", "model_versions"))
+    registries = {name: Registry(spark, f"{folder}/registry", name) for name in SERVED_NAMES}
+    for (family,) in runs.select("family").distinct().collect():
+        Registry(spark, f"{folder}/registry", "main", f"{family}-search").log_runs(runs.where(F.col("family") == family))
+    registries["main"].register_models(versions)
+    for family in FAMILIES:
+        registries[family].register_models(versions.where(F.col("family") == family))
+
+    records = [ServingRecord(spark, f"{folder}/serving", name) for name in SERVED_NAMES]
+    deployed = [record for record in records if record.deploy_newest(registries[record.model_name].servable()).count()]
+    holdout = read_table(spark, data_dir, "holdout_txns")
+    outcomes = [
+        score(holdout, record.load()).selectExpr(f"{text(record.model_name)} AS model_name", *OUTCOME_COUNTS)
+        for record in deployed
+    ]
+    skipped = [{"model_name": record.model_name} for record in records if record not in deployed]
+    names = reduce(DataFrame.union, outcomes, local_frame(spark, skipped, struct(model_name=STRING, **_COUNTS)))
+    log = registries["main"].run_log.read()
+    experiments_by_run = log.select("run_id", "experiment").join(log.groupBy("experiment").count(), "experiment")
+    served = names.join(records[0].table.read(), "model_name", "left").join(experiments_by_run, "run_id", "left")
+    outcome = "if(model_version IS NULL, 'skipped', 'deployed') AS outcome"
+    return served.selectExpr(
+        "model_name", outcome, "model_version", "run_id", "experiment", "count AS n_experiment_runs", *OUTCOMES
+    )
+
+
 def daily_ingest_prepare_train(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Today's run from the downloaded archives to a registered model, summed up in one row."""
     folder = out or new_folder(spark, "daily")
@@ -125,9 +203,9 @@ def retrain_and_score_holdout(spark: SparkSession, data_dir: str, out: str | Non
     processed = ProcessedZone(spark, f"{folder}/processed")
     processed.prepare(read_as_stored(spark, data_dir, "card_txns"))
     registry = registry_copy(spark, data_dir, folder)
-    train(processed.rows(), processed.scaler(), registry)
+    train(*processed.training_data(), registry)
     serving = ServingRecord(spark, f"{folder}/serving")
-    serving.deploy_newest(registry.versions.read())
+    serving.deploy_newest(registry.servable())
     scored = write_scores(drop_repeats(read_table(spark, data_dir, "holdout_txns")), serving.load(), folder)
     return scored.selectExpr("row_idx", "actual", "model_version", "probability", "predicted")
 
@@ -136,16 +214,21 @@ def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "feature_rows"), name)
 
 
-def _scaler_of_feature_rows(spark: SparkSession, data_dir: str) -> Scaler:
-    """A data folder's feature rows come without their scaler; they are on the scale of the served model."""
+def _scaler_of_feature_rows(spark: SparkSession, data_dir: str) -> Scaler | None:
+    """A data folder's feature rows come without their scaler; the served model takes them as they are."""
     served = find_newest(read_table(spark, data_dir, "model_versions"))
-    return served.scaler if served else Scaler.identity()
-
-
-def _save(spark: SparkSession, model: Model, out: str | None) -> DataFrame:
-    """Save a model that takes features as they are."""
-    saved = portable_row(spark, uuid.uuid4().hex, model, Scaler.identity())
-    return publish(saved, out or new_folder(spark, "fitted"), "model")
+    if served is None:
+        logger.warning("Nothing tells how the feature rows were scaled, so the new models will refuse raw transactions")
+        return None
+    logger.warning("The feature rows are taken to be on the scale of version %d, whose scaler is saved", served.number)
+    return served.own_scaler
+
+
+def _save(spark: SparkSession, model: Model, scaler: Scaler | None, out: str | None) -> ModelStore:
+    """Save a model under the name of its family."""
+    store = ModelStore(spark, out or new_folder(spark, "fitted"))
+    store.save({model.family: model}, scaler)
+    return store
 
 
 def _validation_scores(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:

@@ -29,7 +29,10 @@ def test_from_a_csv_export_to_verdicts(run, tmp_path):
         ["150", "150", "150", "90", "30", "30", "54"]
     ]
     assert ["train", "1", "72"] in run("export --processed @processed --out @handover")
-    assert [row[1] for row in run("train --processed @processed --registry @registry")] == ["logistic", "forest"]
+    trained = run("train --processed @processed --registry @registry")
+    assert [row[1] for row in trained] == ["logistic", "forest"]
+    assert run("train --processed @handover --handover --registry @registry --model-name b --experiment e") == trained
+    assert run("deploy --registry @registry --serving @serving --model-name unknown") == []
     assert run("register --registry @registry") == []
     assert run("deploy --registry @registry --serving @serving")[0][0] == "1"
 
@@ -39,6 +42,7 @@ def test_from_a_csv_export_to_verdicts(run, tmp_path):
 
     write_rows(tmp_path / "feed" / "0.parquet", rows, RAW_SCHEMA)
     write_rows(tmp_path / "requests" / "0.parquet", [score_request(5)], REQUEST_SCHEMA)
+    assert run("encode --transactions @feed --holdout @feed --out @encoded")[0][:5] == ["holdout", "0", "amt", "double", "150"]
     (report,) = run("report --transactions @feed --serving @serving --out @report")
     assert ["Fraud", report[3]] in run("score --transactions @feed --serving @serving --out @scores")
     assert run("stream-metrics --feed @feed --serving @serving --out @metrics")[0][2:] == report[4:]

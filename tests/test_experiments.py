@@ -37,11 +37,14 @@ def test_the_backtest_learns_from_earlier_months_only(spark, tmp_path):
     def month(offset, numbers, **changes):
         return [transaction(number, unix_time=JULY_SECONDS + (31 * offset + 5) * DAY, **changes) for number in numbers]
 
-    # June has too few frauds to train on. In August, fraud suddenly comes in tiny amounts.
-    history = [*month(-1, range(30)), transaction(99, unix_time=None)]
-    replayed = [*month(0, range(200)), *month(0, range(10)), *month(1, range(200, 500), amt=0.01, is_fraud=1)]
-    data_dir = write_tables(tmp_path, card_txns=history, holdout_txns=replayed)
-    july, august = training.retrain_backtest(spark, data_dir).orderBy("month_start").collect()
-    assert july[:5] == (date(2024, 7, 1), "too_little_history", 30, 6, None)
-    assert august[:4] == (date(2024, 8, 1), "evaluated", 230, 46)
+    # May has too few frauds to train on. In August, fraud suddenly comes in tiny amounts.
+    history = [*month(-2, range(30)), *month(-1, range(100, 200)), *month(0, range(200, 250))]
+    later = [*month(1, range(300), amt=0.01, is_fraud=1), *month(1, range(10), amt=0.01, is_fraud=1)]
+    data_dir = write_tables(tmp_path, card_txns=[*history, transaction(99, unix_time=None)], holdout_txns=later)
+    may, june, july, august = training.retrain_backtest(spark, data_dir).orderBy("month_start").collect()
+    assert may[:5] == (date(2024, 5, 1), "too_little_history", 0, 0, None)
+    assert june[:5] == (date(2024, 6, 1), "too_little_history", 30, 6, None)
+    assert july[:4] == (date(2024, 7, 1), "evaluated", 130, 26)
+    assert (july.tp + july.fn, july.fp + july.tn) == (10, 40) and july.recall > 0.8
+    assert august[:4] == (date(2024, 8, 1), "evaluated", 180, 36)
     assert august.val_recall > 0.8 and august.tp + august.fn == 300 and august.recall < 0.1

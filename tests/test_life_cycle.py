@@ -9,8 +9,10 @@ import pytest
 from cardsift.models import tuning
 from cardsift.models.logistic import LogisticModel
 from cardsift.models.registry import Registry, ServingRecord
-from cardsift.models.scoring import score_features
+from cardsift.models.scoring import score, score_features
+from cardsift.models.store import ModelStore
 from cardsift.models.tuning import LOGISTIC_GRID, Candidate, Outcomes, TunedModel, complete_rows
+from cardsift.models.versions import ModelVersion, Versions
 from cardsift.operators.evaluation import metrics
 from cardsift.operators.scaling import Scaler
 from cardsift.plans import train as train_plan
@@ -18,8 +20,9 @@ from cardsift.plans.daily import run_daily
 from cardsift.plans.ingest import RawZone
 from cardsift.plans.prepare import ProcessedZone
 from cardsift.queries import scoring_sql, training
+from cardsift.queries.inputs import served_model
 from cardsift.runtime import local_frame
-from cardsift.schema import ARCHIVE_SCHEMA, FEATURE_ROW_SCHEMA, FEATURES, VERSION_SCHEMA
+from cardsift.schema import ARCHIVE_SCHEMA, FEATURE_ROW_SCHEMA, FEATURES, NODE_SCHEMA, VERSION_SCHEMA
 from cardsift.sources.tables import read_table
 from cardsift.sources.versioned import VersionedTable
 from tests import awkward
@@ -27,6 +30,21 @@ from tests.awkward import archive, csv_of, forest_version, logistic_version, tra
 from tests.support import assert_same_rows, records, run_sql, write_tables
 
 
+def portable_versions(registry):
+    """The servable versions as rows of the registry's exchange format, each forest's nodes in order."""
+    models, nodes = registry.servable()
+    rows = records(models.select(*VERSION_SCHEMA.names[:-1]), "model_version")
+    for row in rows:
+        own = nodes.where(nodes.model_version == row["model_version"])
+        row["nodes"] = records(own.select(*NODE_SCHEMA.names), "tree_no", "node_no") if row["family"] == "forest" else []
+    return rows
+
+
+def assert_finds_fraud(outcomes):
+    assert outcomes.tp + outcomes.fn >= 100
+    assert outcomes.tp >= 0.55 * (outcomes.tp + outcomes.fn) and outcomes.fp <= 0.2 * (outcomes.fp + outcomes.tn)
+
+
 @pytest.fixture
 def validation_recalls(monkeypatch):
     """Stands in for the tuning with two runs whose recalls, in tenths, the test can set."""
@@ -55,15 +73,38 @@ def test_training_logs_both_runs_and_registers_the_better(spark, tiny_dir, tmp_p
     ]
 
     registry = Registry(spark, str(tmp_path / "registry"))
-    logged = records(registry.runs.read().where("best_params IS NOT NULL"), "started_at")
-    assert registry.runs.read().count() == read_table(spark, tiny_dir, "training_runs").count() + 2
+    logged = records(registry.runs().where("best_params IS NOT NULL"), "started_at")
+    assert registry.runs().count() == read_table(spark, tiny_dir, "training_runs").count() + 2
     validation = complete_rows(read_table(spark, tiny_dir, "feature_rows"), "val")
     for run, entry in zip(runs, logged, strict=True):
-        _, model = registry.load_model(entry["run_id"])
+        _, model = registry.store.load(entry["run_id"])
         reported = [run[name] for name in ("tp", "fp", "fn", "tn", "val_accuracy", "val_recall", "val_f1_score")]
         assert list(metrics(score_features(validation, model)).first()) == reported
 
 
+def test_both_tuned_families_find_fraud_with_few_false_alarms(spark, large_dir):
+    for run in training.train_and_register(spark, large_dir).collect():
+        assert_finds_fraud(run)
+
+
+def test_a_retrained_model_finds_fraud_in_later_transactions(spark, large_dir):
+    scores = training.retrain_and_score_holdout(spark, large_dir)
+    assert_finds_fraud(metrics(scores.withColumnRenamed("actual", "is_fraud")).first())
+
+
+def test_an_exported_model_scores_raw_rows_only_with_its_scaler(spark, large_dir, tmp_path):
+    holdout, store = read_table(spark, large_dir, "holdout_txns"), ModelStore(spark, str(tmp_path))
+    training.forest_model_export(spark, large_dir, str(tmp_path), served_model(spark, large_dir).scaler)
+    exported = (table.read().selectExpr("*", "1L AS model_version") for table in (store.models, store.nodes))
+    serving = ServingRecord(spark, str(tmp_path / "serving"))
+    serving.deploy_newest(Versions(*exported))
+    assert_finds_fraud(metrics(score(holdout, serving.load())).first())
+
+    training.logistic_fit(spark, large_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="without its scaler"):
+        score(holdout, ModelVersion(2, *store.load("logistic")))
+
+
 @pytest.mark.parametrize(("tenths", "versions"), [([6, 6], [1, None]), ([5, 7], [None, 1]), ([0, 0], [None, None])])
 def test_ties_go_to_the_first_run_and_no_recall_registers_nothing(
     spark, tmp_path, caplog, validation_recalls, tenths, versions
@@ -73,7 +114,7 @@ def test_ties_go_to_the_first_run_and_no_recall_registers_nothing(
     with caplog.at_level(logging.WARNING):
         runs = records(train_plan.train(rows, Scaler.identity(), registry), "run_no")
     assert [run["model_version"] for run in runs] == versions
-    assert registry.versions.read().count() == any(tenths)
+    assert registry.versions().count() == any(tenths)
     assert ("none is registered" in caplog.text) == (not any(tenths))
 
 
@@ -81,10 +122,38 @@ def test_catching_up_twice_registers_no_job_twice(spark, awkward_dir, tmp_path):
     added = records(training.register_best_runs(spark, awkward_dir, str(tmp_path)))
     assert training.register_best_runs(spark, awkward_dir, str(tmp_path)).collect() == []
     registry = Registry(spark, str(tmp_path / "registry"))
-    assert {row.run_id for row in registry.runs.read().where("is_best").collect()} == {run["run_id"] for run in added}
+    assert {row.run_id for row in registry.runs().where("is_best").collect()} == {run["run_id"] for run in added}
     before = records(read_table(spark, awkward_dir, "model_versions"), "model_version")
-    after = records(registry.versions.read(), "model_version")
-    assert (after[: len(before)], len(after)) == (before, len(before) + len(added))
+    for version in before:
+        version["nodes"].sort(key=lambda node: (node["tree_no"], node["node_no"]))
+    assert registry.versions().count() == len(before) + len(added) > len(before)
+    # The new versions have no stored model, so they are listed but not served.
+    assert portable_versions(registry) == before
+    assert ServingRecord(spark, str(tmp_path / "serving")).deploy_newest(registry.servable()).first().model_version == 10
+
+
+def test_each_name_has_its_own_versions_and_serving_record(spark, tmp_path):
+    versions = [logistic_version(3), forest_version(5), logistic_version(8, intercept=50.0)]
+    runs = [{"run_id": run_id, "family": "logistic"} for run_id in ("registered-8", "other")]
+    holdout = [transaction(0), transaction(0), transaction(1), transaction(2, amt=None), transaction(3, is_fraud=None)]
+    data_dir = write_tables(tmp_path / "data", model_versions=versions, training_runs=runs, holdout_txns=holdout)
+    assert sorted(training.serve_named_models(spark, data_dir, str(tmp_path)).collect()) == [
+        ("forest", "deployed", 1, "registered-5", None, None, 2, 0, 0, 1),
+        ("logistic", "deployed", 2, "registered-8", "logistic-search", 2, 2, 1, 0, 0),
+        ("main", "deployed", 3, "registered-8", "logistic-search", 2, 2, 1, 0, 0),
+        ("spare", "skipped", *[None] * 8),
+    ]
+    main = Registry(spark, str(tmp_path / "registry"), "main")
+    main.register_models(read_table(spark, data_dir, "model_versions"))
+    assert main.version_list.read().count() == 6
+
+
+def test_the_same_job_id_under_another_name_is_another_job(spark, tmp_path, validation_recalls):
+    for name in ("cards", "Cards"):
+        registry = Registry(spark, str(tmp_path), name, f"{name} trial")
+        runs = train_plan.train(local_frame(spark, [], FEATURE_ROW_SCHEMA), Scaler.identity(), registry, job_id=7)
+        assert [run["model_version"] for run in records(runs, "run_no")] == [None, 1]
+    assert sorted(registry.run_log.read().groupBy("experiment").count().collect()) == [("Cards trial", 2), ("cards trial", 2)]
 
 
 def test_deploying_replaces_the_record_unless_there_is_nothing_to_serve(spark, tmp_path):
@@ -124,7 +193,7 @@ def test_the_daily_run_resumes_where_it_stopped_and_registers_once(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(processed, "prepare", stop)
         run()
-    assert not registry.runs.exists()
+    assert not registry.run_log.exists()
 
     def stop_before_noting_the_training(table, rows, tag="rows", upsert=VersionedTable.upsert):
         return stop() if tag == "20250101_train" else upsert(table, rows, tag)
@@ -134,10 +203,10 @@ def test_the_daily_run_resumes_where_it_stopped_and_registers_once(spark, tmp_pa
         with monkeypatch.context() as inner, pytest.raises(InterruptedError):
             inner.setattr(VersionedTable, "upsert", stop_before_noting_the_training)
             run()
-        assert registry.versions.read().count() == 1
+        assert registry.versions().count() == 1
         patch.setattr(processed, "prepare", stop)
         assert run() == run() == (3, 106, 101, 100, 60, 20, 20, 36, "logistic", 0.7, 1)
-    assert (registry.runs.read().count(), registry.versions.read().count()) == (2, 1)
+    assert (registry.runs().count(), registry.versions().count()) == (2, 1)
     assert spark.read.parquet(f"{processed.folder}/malformed_records").count() == 1
     assert run(date(2025, 1, 2)).model_version == 2
 
@@ -152,9 +221,9 @@ def test_the_daily_run_on_the_sample_archives(spark, small_dir):
 def test_a_retrained_model_scores_the_holdout_as_its_registry_row_says(spark, awkward_dir, tmp_path):
     scores = training.retrain_and_score_holdout(spark, awkward_dir, str(tmp_path))
     assert {row.model_version for row in scores.collect()} == {11}
-    versions = records(Registry(spark, str(tmp_path / "registry")).versions.read())
+    versions = portable_versions(Registry(spark, str(tmp_path / "registry")))
     served = ServingRecord(spark, str(tmp_path / "serving")).load()
-    assert served.scaler == ProcessedZone(spark, str(tmp_path / "processed")).scaler()
+    assert served.scaler == ProcessedZone(spark, str(tmp_path / "processed")).training_data()[1]
     data_dir = write_tables(tmp_path / "data", holdout_txns=awkward.tables()["holdout_txns"], model_versions=versions)
     statement = f"""SELECT row_idx, actual, min(probability) AS probability, predicted
                     FROM ({scoring_sql.HOLDOUT_SCORES}) GROUP BY ALL"""

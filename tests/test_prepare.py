@@ -87,7 +87,7 @@ def test_the_processed_zone_accounts_for_every_row(spark, request, tmp_path, fol
     assert np.mean([row["is_fraud"] for row in rows if row["split_name"] == "train"]) == 0.5
     assert zone.rows().select("line_no").distinct().count() == len(rows)
 
-    scaler = zone.scaler()
+    _, scaler = zone.training_data()
     for name in NUMERICS:
         trained_on = [raw[row["row_idx"]][name] for row in real if row["split_name"] == "train"]
         assert (scaler.means[name], scaler.scales[name]) == pytest.approx((np.mean(trained_on), np.std(trained_on)))
@@ -105,13 +105,26 @@ def test_records_of_many_files_are_compared_in_full_and_a_rerun_replaces_the_zon
     assert zone.rows().count() == 137
 
 
-def test_a_zone_whose_last_preparation_failed_cannot_be_trained_on(spark, tmp_path):
+def test_synthetic_rows_owe_nothing_to_validation_or_test_rows(spark, tmp_path):
+    zone, rows = ProcessedZone(spark, str(tmp_path)), list(map(transaction, range(200)))
+    zone.prepare(local_frame(spark, rows, RAW_SCHEMA))
+    training_rows = records(zone.rows().where("split_name = 'train'"))
+    in_training = {row["row_idx"] for row in training_rows}
+    changed = [row if row["row_idx"] in in_training else {**row, "amt": 1e6, "lat": 0.0} for row in rows]
+    zone.prepare(local_frame(spark, changed, RAW_SCHEMA))
+    assert sum(row["is_synthetic"] for row in training_rows) == 72
+    assert_same_rows(records(zone.rows().where("split_name = 'train'")), training_rows)
+
+
+def test_a_failed_preparation_leaves_the_zone_as_it_was(spark, tmp_path):
     zone, rows = ProcessedZone(spark, str(tmp_path)), local_frame(spark, map(transaction, range(60)), RAW_SCHEMA)
-    zone.prepare(rows)
+    with pytest.raises(LookupError, match="no finished preparation"):
+        zone.rows()
+    counts = zone.prepare(rows)
+    before = records(zone.rows(), "line_no"), zone.training_data()[1]
     with pytest.raises(ValueError, match="lacks required columns: is_fraud"):
         zone.prepare(rows.drop("is_fraud"))
-    assert zone.is_complete()
     with pytest.raises(ValueError, match="at least 6 minority rows"):
         zone.prepare(rows.where("row_idx < 30"))
-    with pytest.raises(LookupError, match="no finished preparation"):
-        zone.rows()
+    assert (records(zone.rows(), "line_no"), zone.training_data()[1]) == before
+    assert zone.counts().collect() == [counts]
