@@ -25,6 +25,7 @@ MIN_COVERAGE = 0.6
 # A bit table of this fixed size lets tasks drop most seeds that no item has before they reach the join.
 _FILTER_BITS = 2**25
 
+_TILE_TYPE = "struct<item_start int, doc_start int, length int>"
 _TOKEN_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
 
@@ -44,7 +45,8 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     def kernel(batch: pa.RecordBatch) -> dict:
         words = _tokens(batch["text"])
         owners, _, seeds = word_windows(words, min_match)
-        return {"item_id": batch["item_id"].take(owners), "n_tokens": words.counts[owners], "seed": seeds.view(np.int64)}
+        item_ids = batch["item_id"].take(owners)
+        return {"item_id": item_ids, "n_tokens": words.counts[owners], "seed": seeds.view(np.int64)}
 
     seeds = map_slices(items, kernel, "item_id long, n_tokens long, seed long")
     return materialize(seeds.groupBy(*seeds.columns).agg(F.count("*").alias("n_places")))
@@ -96,7 +98,7 @@ def find_benchmark_passages(
     reach = (min_match * F.sum("n_places") / F.min("n_tokens")).alias("reach")
     candidates = shared.groupBy("doc_id", "item_id").agg(reach).where(F.col("reach") >= min_coverage).drop("reach")
     candidates = attach(materialize(candidates), items.withColumnRenamed("text", "item_text"), ["item_id"])
-    columns = "doc_id long, item_id long, coverage double, tiles array<struct<item_start int, doc_start int, length int>>"
+    columns = f"doc_id long, item_id long, coverage double, tiles array<{_TILE_TYPE}>"
     tiled = map_slices(texts.join(broadcast_if_small(candidates), "doc_id"), tile, columns)
     return tiled.where(F.col("coverage") >= min_coverage)
 

@@ -215,7 +215,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share such an id, one stays. Rows without an id all stay.
     """
     components = similar_components(build_index(docs, similarity))
-    verdicts = components.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n"))
+    stays = F.expr("bool_or(doc_id = component_id) AS stays")
+    verdicts = components.groupBy("doc_id").agg(stays, F.count("*").alias("n"))
     verdicts = materialize(verdicts.where("NOT stays OR n > 1"))
     unique = docs.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
     repeated = docs.join(broadcast_if_small(verdicts.where("stays").select("doc_id")), "doc_id", "left_semi")

@@ -134,7 +134,8 @@ class Lattice:
             is_cut[marks[np.diff(marks, prepend=0) != 3]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        running_words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = running_words.dictionary_encode()
         runs = runs_of_size(np.diff(text_bytes(words.dictionary)[1]), _CHARS_PER_SWEEP)
         paths = [self._best_paths(words.dictionary[start:stop].to_numpy(False).tolist()) for start, stop in runs]
         ids = pa.concat_arrays(paths or [pa.array([], pa.list_(pa.int32()))]).take(words.indices)

@@ -92,7 +92,8 @@ def _role(element: Element) -> str | None:
         found = attributes(element.attribute_text)
         words = _NAME_WORDS.findall(f"{found.get('class', '')} {found.get('id', '')}")
         is_invisible = "hidden" in found or _INVISIBLE.search(found.get("style", ""))
-        if is_invisible or found.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(map(str.lower, words)):
+        is_named_so = not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+        if is_invisible or is_named_so or found.get("role") in FURNITURE_ROLES:
             return "furniture"
         if found.get("role") in ("article", "main"):
             return found["role"]

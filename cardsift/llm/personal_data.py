@@ -112,7 +112,9 @@ RECOGNIZERS = (
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         _passes_mod_97,
     ),
-    Recognizer("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 35, ("ssn", "social security"), _is_issued_ssn),
+    Recognizer(
+        "ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 35, ("ssn", "social security"), _is_issued_ssn
+    ),
     Recognizer(
         "pan", r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b", 60, _CARD_WORDS, _passes_luhn, fallback=True
     ),
@@ -190,7 +192,8 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
 
     def search(searched: Column) -> Column:
         found = F.concat(*(_recognize(searched, recognizer, order) for order, recognizer in enumerate(recognizers)))
-        accepted = _let(F.sort_array(F.filter(found, lambda span: span.score >= min_score)), without_contained_fallbacks)
+        likely = F.sort_array(F.filter(found, lambda span: span.score >= min_score))
+        accepted = _let(likely, without_contained_fallbacks)
         return F.transform(F.sort_array(F.transform(accepted, by_start_and_order)), publish)
 
     return F.when(text.rlike("[0-9@]"), _let(F.make_valid_utf8(text), search)).otherwise(F.array())

@@ -66,7 +66,8 @@ class Merges(NamedTuple):
             finished = np.maximum(in_left, in_right) == -np.inf
             verdicts[undecided[intact & finished]] = True
             going_on = intact & ~finished
-            undecided, i, j = undecided[going_on], (i + (in_left >= in_right))[going_on], (j + (in_left < in_right))[going_on]
+            i, j = i + (in_left >= in_right), j + (in_left < in_right)
+            undecided, i, j = undecided[going_on], i[going_on], j[going_on]
         return verdicts
 
 
@@ -140,7 +141,8 @@ def _build_merges(ids: dict[str, int], scores: list[float], unknown_id: int) ->
     leftmost, rightmost, next_score = map(np.array, zip(*(step for history in histories for step in history)))
     first_step = offsets_of(np.array([len(history) for history in histories]))[:-1]
     pair_scores = np.array([*pairs.values(), -np.inf])
-    return Merges(pd.Index(np.fromiter(pairs, np.int64)), pair_scores, first_step, leftmost, rightmost, next_score), reachable
+    pair_index = pd.Index(np.fromiter(pairs, np.int64))
+    return Merges(pair_index, pair_scores, first_step, leftmost, rightmost, next_score), reachable
 
 
 def piece_model(serialized: bytes) -> PieceModel:
@@ -148,7 +150,8 @@ def piece_model(serialized: bytes) -> PieceModel:
     fields = list(_fields(serialized))
     types = [dict(_fields(value)).get(_PIECE_TYPE, _NORMAL) for number, value in fields if number == _PIECES]
     trainer, normalizer = (
-        dict(_fields(b"".join(value for number, value in fields if number == wanted))) for wanted in (_TRAINER, _NORMALIZER)
+        dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+        for wanted in (_TRAINER, _NORMALIZER)
     )
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or {_USER_DEFINED, _UNUSED} & set(types):

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import clean_text, id_and_text, map_slices
-from cardsift.llm.words import Words, code_points, mix, span_hashes, split_words, text_bytes, word_windows
+from cardsift.llm.words import Words, code_points, span_hashes, split_words, text_bytes, word_windows
+from cardsift.operators.arrays import mix
 
 CHARACTER_CLASSES = ("space", "symbol", "prose mark", "other mark", "digit", "upper", "lower", "uncased", "other")
 SPACES = " \t\n\v\f\r"

@@ -27,13 +27,15 @@ _IS_NOT_MODIFIED = "warc_type = 'revisit' AND (endswith(profile, '/server-not-mo
 
 def latest_earlier(probes: DataFrame, events: DataFrame) -> DataFrame:
     """For each distinct ``url`` and ``warc_date`` of the probes, ``response_date``: the latest event before it."""
-    marked = [rows.select("url", "warc_date", F.lit(rows is events).alias("is_event")) for rows in (probes, events)]
-    instants = marked[0].union(marked[1]).dropna().groupBy("url", "warc_date")
-    instants = instants.agg(F.expr("max(if(is_event, warc_date, NULL)) AS event"), F.expr("NOT min(is_event) AS is_probe"))
+    marked = probes.selectExpr("url", "warc_date", "false AS is_event")
+    marked = marked.union(events.selectExpr("url", "warc_date", "true"))
+    roles = F.expr("max(if(is_event, warc_date, NULL)) AS event"), F.expr("bool_or(NOT is_event) AS is_probe")
+    instants = marked.dropna().groupBy("url", "warc_date").agg(*roles)
     instants = materialize(instants.withColumn("hour", F.expr("floor(unix_seconds(warc_date) / 3600)")))
 
     def last_event_before(order: str, *bucket: str) -> Column:
-        return F.max("event").over(Window.partitionBy(*bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier_rows = Window.partitionBy(*bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("event").over(earlier_rows)
 
     hours = instants.groupBy("url", "hour").agg(F.max("event").alias("event"))
     carried = hours.select("url", "hour", last_event_before("hour", "url").alias("from_earlier_hours"))
@@ -48,15 +50,18 @@ def _header(headers: str, name: str) -> Column:
 
 def _validators_agree() -> Column:
     """The strongest validator that both records have decides. A revisit whose validators can't be checked fails."""
-    tags, dates = ([_header(side, name) for side in ("headers", "stored.headers")] for name in ("etag", "last-modified"))
+    tags = [_header(side, "etag") for side in ("headers", "stored.headers")]
+    dates = [_header(side, "last-modified") for side in ("headers", "stored.headers")]
     weak_tags = [F.regexp_replace(tag, "^W/", "") for tag in tags]
     same_digest = F.col("payload_digest") == F.col("stored.payload_digest")
-    return F.coalesce(weak_tags[0] == weak_tags[1], dates[0] == dates[1], same_digest, tags[0].isNull() & dates[0].isNull())
+    has_none = tags[0].isNull() & dates[0].isNull()
+    return F.coalesce(weak_tags[0] == weak_tags[1], dates[0] == dates[1], same_digest, has_none)
 
 
 def _merged_headers() -> Column:
     """The stored headers that the revisit doesn't update, and then its updates."""
-    updates = F.filter(F.coalesce("headers", F.array()), lambda header: F.lower(header["name"]).isin(*UPDATABLE_HEADERS))
+    sent = F.coalesce("headers", F.array())
+    updates = F.filter(sent, lambda header: F.lower(header["name"]).isin(*UPDATABLE_HEADERS))
 
     def is_untouched(header: Column) -> Column:
         return ~F.exists(updates, lambda update: F.lower(update["name"]) == F.lower(header["name"]))

@@ -163,7 +163,7 @@ def pairs_with_similar_texts(pairs: DataFrame, similarity: Similarity) -> DataFr
 
     def kernel(batch: pa.RecordBatch) -> dict:
         sides = (shingle_sets(batch[name], similarity.shingle_words) for name in ("text_a", "text_b"))
-        sizes = [(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other)) for one, other in zip(*sides)]
+        sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in zip(*sides)]
         overlap, size, other_size = np.array(sizes).T
         passes = similarity.holds(overlap, size, other_size) & (overlap > 0)
         jaccard = overlap[passes] / (size + other_size - overlap)[passes]

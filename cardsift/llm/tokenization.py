@@ -43,10 +43,13 @@ class _Codec:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces, mask=ids.is_null()), b"")
         added = b" " if self.model.adds_space else b""
-        return [None if text is None else text.removeprefix(added).decode(errors="replace") for text in joined.to_pylist()]
+        texts = joined.to_pylist()
+        return [None if text is None else text.removeprefix(added).decode(errors="replace") for text in texts]
 
 
-def _map(rows: DataFrame, model: PieceModel, kernel: Callable[[_Codec, pa.RecordBatch], dict], columns: str) -> DataFrame:
+def _map(
+    rows: DataFrame, model: PieceModel, kernel: Callable[[_Codec, pa.RecordBatch], dict], columns: str
+) -> DataFrame:
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +102,8 @@ def _scan(document: pa.Table) -> pa.Table:
     """How far the best path's pieces reach over the left and the right border of each chunk of one document."""
     document = document.sort_by("chunk_no")
     overhangs = document["overhangs"].to_pylist()
-    matrices = [np.reshape(scores, (-1, len(exits))) for scores, exits in zip(document["scores"].to_pylist(), overhangs)]
+    flat_matrices = document["scores"].to_pylist()
+    matrices = [np.reshape(scores, (-1, len(exits))) for scores, exits in zip(flat_matrices, overhangs)]
     chosen = [exits[state] for exits, state in zip(overhangs, best_border_states(matrices)[1:])]
     shifts = pa.array([0, *chosen], pa.int32())
     return document.select(["key", "chunk_no"]).append_column("skip", shifts[:-1]).append_column("extend", shifts[1:])

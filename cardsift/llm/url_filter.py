@@ -25,15 +25,15 @@ from cardsift.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-_REFRESH_TARGET = re.compile(r"""\s*[0-9.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
+_REFRESH_TARGET = re.compile(r"""^\s*[0-9.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
 
 
 def _declared_targets(html: str) -> Iterator[str]:
     for tag, found in start_tags(html, {"link", "meta"}):
         if tag == "link" and "canonical" in found.get("rel", "").lower().split():
             yield found.get("href", "")
-        elif found.get("http-equiv", "").lower() == "refresh" and (match := _REFRESH_TARGET.match(found.get("content", ""))):
-            yield match[1]
+        elif found.get("http-equiv", "").lower() == "refresh":
+            yield from _REFRESH_TARGET.findall(found.get("content", ""))
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
@@ -67,13 +67,14 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     depth = usable.select(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1))))
     parts = urls.select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    fitting = attach(parts.withColumn("suffix", F.explode(suffixes)), usable, ["suffix"]).where("startswith(path, prefix)")
+    suffixed = parts.withColumn("suffix", F.explode(suffixes))
+    fitting = attach(suffixed, usable, ["suffix"]).where("startswith(path, prefix)")
     best = F.expr("min(struct(-length(suffix || prefix) AS shortness, action, suffix || prefix AS rule)) AS best")
     return fitting.groupBy("url").agg(best).selectExpr("url", "best.rule", "best.action AS rule_verdict")
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """One row per page: ``page_id``, ``host``, ``path``, its own ``rule``, ``verdict``, ``alias_of`` and ``blocked_via``.
+    """Per page: ``page_id``, ``host``, ``path``, its own ``rule``, ``verdict``, ``alias_of`` and ``blocked_via``.
 
     ``redirects`` may add the crawler's HTTP redirects, as ``url`` and ``target``. Aliases count whether or
     not they were crawled. ``alias_of`` is the smallest URL of the page's component. A page without a rule is

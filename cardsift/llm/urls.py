@@ -38,4 +38,5 @@ def canonical_url(url: Column) -> Column:
     short_origin = F.regexp_replace(_ascii_lower(origin), "^(?:(http://.*):80|(https://.*):443)$", "$1$2")
     parameters = F.sort_array(F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)))
     resource = F.concat(short_origin, F.coalesce(F.nullif(path, F.lit("")), F.lit("/")))
-    return F.when(origin != "", F.concat_ws("?", resource, F.nullif(F.array_join(parameters, "&"), F.lit("")))).otherwise(url)
+    canonical = F.concat_ws("?", resource, F.nullif(F.array_join(parameters, "&"), F.lit("")))
+    return F.when(origin != "", canonical).otherwise(url)

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cardsift.operators.arrays import mix
+
 # The bytes that make up words: all but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-# The constants of the SplitMix64 generator.
+# 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
@@ -70,14 +71,6 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble integers into unsigned 64-bit ones, one to one."""
-    values = values.astype(np.uint64, copy=False)
-    values = (values ^ (values >> np.uint64(30))) * _MIX_1
-    values = (values ^ (values >> np.uint64(27))) * _MIX_2
-    return values ^ (values >> np.uint64(31))
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of all the bytes of each span, read eight at a time."""
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))

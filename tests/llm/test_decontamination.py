@@ -29,14 +29,16 @@ def plain_tiles(item, doc, min_match):
 def test_the_tiles_are_those_of_a_search_of_all_runs():
     chance = np.random.default_rng(1)
     for _ in range(300):
-        item, doc = (chance.integers(chance.integers(1, 4), size=chance.integers(35), dtype=np.uint64) for _ in range(2))
+        n_tokens = chance.integers(1, 4)
+        item, doc = (chance.integers(n_tokens, size=chance.integers(35), dtype=np.uint64) for _ in range(2))
         min_match = int(chance.integers(1, 5))
         assert greedy_tiles(item, doc, min_match) == plain_tiles(item.tolist(), doc.tolist(), min_match)
 
 
 def test_the_seed_join_loses_no_pair(spark, either_join):
     chance = random.Random(3)
-    items, docs = ([chance.choices("pqr", k=chance.randint(2, size)) for _ in range(n)] for n, size in ((8, 14), (40, 30)))
+    items = [chance.choices("pqr", k=chance.randint(2, 14)) for _ in range(8)]
+    docs = [chance.choices("pqr", k=chance.randint(2, 30)) for _ in range(40)]
     expected = [
         (doc_id, item_id, coverage, tiles)
         for doc_id, doc in enumerate(docs)
@@ -62,10 +64,12 @@ def test_reordered_and_disguised_items_are_caught_among_odd_rows(spark):
         *enumerate(ODD_TEXTS),
     ]
     docs = with_clashing_columns(table(spark, rows, DOCUMENT_COLUMNS), "coverage", "item_id", "seed")
-    benchmark = table(spark, [(8, item), (7, item), (7, item), (None, item), (1, None), (2, ""), (3, "x")], ITEM_COLUMNS)
+    items = [(8, item), (7, item), (7, item), (None, item), (1, None), (2, ""), (3, "x")]
+    benchmark = table(spark, items, ITEM_COLUMNS)
     flags = flag_contamination(docs, with_clashing_columns(benchmark, "doc_id")).collect()
     assert len(flags) == len(rows)
-    assert sorted(row for row in flags if row.contaminated) == [(n, True, 7, 1.0) for n in (10, 11, 12)] + [(14, True, 7, 2 / 3)] * 2
+    expected = [(doc_id, True, 7, 1.0) for doc_id in (10, 11, 12)] + [(14, True, 7, 2 / 3)] * 2
+    assert sorted(row for row in flags if row.contaminated) == expected
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 5
 

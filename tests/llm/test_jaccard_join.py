@@ -55,7 +55,8 @@ def test_links_and_components_are_exact(spark, request, monkeypatch, width, perc
     sets = [shingle_set(text, width) for text in texts]
     links = all_links(sets, percent)
     index = build_index(documents(spark, texts), Similarity(width, percent), sketch_bits)
-    components, set_ids = components_of(range(len(sets)), links), [sets.index(s) if s else n for n, s in enumerate(sets)]
+    components = components_of(range(len(sets)), links)
+    set_ids = [sets.index(shingles) if shingles else n for n, shingles in enumerate(sets)]
     expected = [(n, len(shingles), components[n], set_ids[n]) for n, shingles in enumerate(sets)]
     assert sorted(similar_components(index).collect()) == expected
     between_sets = [(a, b, jaccard) for (a, b), jaccard in links.items() if set_ids[a] == a and set_ids[b] == b]

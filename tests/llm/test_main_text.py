@@ -17,7 +17,7 @@ PAGE_COLUMNS = "page_id long, url string, html string"
     [
         ("<title>t</title><p>a&amp;b&nbsp;&#x1F600;\n c<b>d</b>e<br>f<p>&lt;g&gt; 1 < 2", "a&b 😀 cde f <g> 1 < 2"),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><a title="x>y">link</a><!-- open', "link"),
-        ("<nav>menu</nav><p>one<div class='topAd'>buy</div><p>two <span hidden>x</span><form>f</form><footer>c", "one two"),
+        ("<nav>m</nav><p>one<div class='topAd'>buy</div><p>two <i hidden>x</i><form>f</form><footer>c", "one two"),
         ("<header>site</header><article><header><h1>T</h1></header><p>a</article><section><p>other</section>", "T a"),
         ("<main><article><h1>T</h1>a</article><div id=comments><article>a much longer comment</article></div>", "T a"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>the story</p><aside>s</aside></div></form>", "T the story"),

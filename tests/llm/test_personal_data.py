@@ -30,7 +30,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    spans = [(kind, *m.span()) for kind, (pattern, ok) in PLAIN_RULES.items() for m in re.finditer(pattern, text) if ok(m[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -16,7 +16,8 @@ LABELLED = [(number, prose(number, 300, lang), lang) for number in range(10) for
 @pytest.fixture(scope="module")
 def references(spark):
     unusable = [(None, "unlabelled", None), (1, None, "ghost"), (2, "too few words", "rare")]
-    return fit_references(with_clashing_columns(table(spark, LABELLED + unusable, DOCUMENT_COLUMNS), "n"), n_common_words=5)
+    docs = with_clashing_columns(table(spark, LABELLED + unusable, DOCUMENT_COLUMNS), "n")
+    return fit_references(docs, n_common_words=5)
 
 
 def measures(text):
@@ -68,5 +69,6 @@ def test_without_references_the_base_rules_decide(spark):
 
 def test_the_verdicts_agree_with_the_sample_labels(spark, small_dir):
     rows = document_quality(spark, small_dir).join(read_corpus_table(spark, small_dir, "labels"), "doc_id")
-    kept = dict(rows.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    judged = rows.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(judged.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

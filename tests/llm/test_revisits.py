@@ -11,6 +11,7 @@ from tests.support import records
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 PAGE = "http://example.org/a?x=1&y=2"
+SAME_PAGE = "HTTP://Example.org:80/a?y=2&x=1#top"
 
 
 def record(name, kind, minutes, block, uri=PAGE, extra=""):
@@ -51,7 +52,8 @@ def test_the_as_of_join_equals_a_search_of_all_events(spark):
         for n in (300, 40)
     )
     expected = {(url, time, max((t for u, t in events if u == url and t < time), default=None)) for url, time in probes}
-    found = records(latest_earlier(*(table(spark, rows, "url string, warc_date timestamp") for rows in (probes, events))))
+    tables = [table(spark, rows, "url string, warc_date timestamp") for rows in (probes, events)]
+    found = records(latest_earlier(*tables))
     assert len(found) == len(expected) and {tuple(row.values()) for row in found} == expected
 
 
@@ -66,7 +68,7 @@ def test_revisits_get_the_latest_full_response_if_the_validators_agree(spark, ei
         response("cut", 120, 'ETag: "3"', extra="WARC-Truncated: length\r\n"),
         revisit("too early", 0, 'ETag: "1"'),
         revisit("same instant", 100, 'ETag: "1"'),
-        revisit("weak", 130, 'etag: W/"2"\r\nContent-Type: evil\r\nExpires: 9', uri="HTTP://Example.org:80/a?y=2&x=1#top"),
+        revisit("weak", 130, 'etag: W/"2"\r\nContent-Type: evil\r\nExpires: 9', uri=SAME_PAGE),
         revisit("stale", 5000, 'ETag: "1"\r\nLast-Modified: May'),
         revisit("unverifiable", 50, "Last-Modified: May"),
         *[revisit("by date", 5000, "Last-Modified: May")] * 5,

@@ -50,7 +50,8 @@ def test_a_block_reaches_all_aliases_except_the_allowed(spark, without_broadcast
         *[(5, "http://a.test/2?utm_source=feed", None)] * 5,
         (None, None, f'<link rel="canonical" href="{bad}">'),
     ]
-    redirects = table(spark, [("http://short.test?b=2&a=1", bad), (None, bad), (bad, None)], "url string, target string")
+    hops = [("http://short.test?b=2&a=1", bad), (None, bad), (bad, None)]
+    redirects = table(spark, hops, "url string, target string")
     pages = with_clashing_columns(table(spark, rows, PAGE_COLUMNS), "rule", "host", "target")
     found = filter_urls(pages, table(spark, rules, RULE_COLUMNS), redirects).collect()
     assert len(found) == len(rows)
