@@ -1,4 +1,4 @@
-"""Random forests as plain tables of nodes, scored in Arrow batches. Tasks receive a bounded group of trees at a time."""
+"""Random forests as plain tables of nodes, scored in Arrow batches by a bounded group of trees at a time."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class StoredForest:
-    """A forest too large to load. It stays a table, of which ``tree_groups`` names the trees that are loaded together."""
+    """A forest too large to load. It stays a table, and ``tree_groups`` names the trees that are loaded together."""
 
     family: ClassVar[str] = ForestModel.family
 

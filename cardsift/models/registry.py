@@ -14,7 +14,18 @@ from cardsift.models.store import SAVED_NODE_SCHEMA, ModelStore
 from cardsift.models.versions import ModelVersion, Versions, read_portable
 from cardsift.operators.evaluation import OUTCOMES
 from cardsift.runtime import concurrently, local_frame, materialize, utc_now
-from cardsift.schema import BIGINT, BOOLEAN, DOUBLE, FEATURE_SCHEMA, MODEL_TYPES, RUN_SCHEMA, STRING, TIMESTAMP, struct, types_of
+from cardsift.schema import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    FEATURE_SCHEMA,
+    MODEL_TYPES,
+    RUN_SCHEMA,
+    STRING,
+    TIMESTAMP,
+    struct,
+    types_of,
+)
 from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -49,7 +60,9 @@ class Registry:
     ) -> None:
         self.spark, self.model_name, self.experiment = spark, model_name, experiment
         self.run_log = VersionedTable(spark, f"{folder}/runs", RUN_LOG_SCHEMA, ["model_name", "run_id"])
-        self.version_list = VersionedTable(spark, f"{folder}/versions", _VERSION_LIST_SCHEMA, ["model_name", "model_version"])
+        self.version_list = VersionedTable(
+            spark, f"{folder}/versions", _VERSION_LIST_SCHEMA, ["model_name", "model_version"]
+        )
         self.store = ModelStore(spark, folder)
 
     def runs(self) -> DataFrame:
@@ -64,7 +77,8 @@ class Registry:
         """The versions of this name whose model is stored."""
         listed = self.versions().drop("model_name", "family")
         numbers = listed.select("model_id", "model_version")
-        return Versions(listed.join(self.store.models.read(), "model_id"), self.store.nodes.read().join(numbers, "model_id"))
+        models, nodes = self.store.models.read(), self.store.nodes.read()
+        return Versions(listed.join(models, "model_id"), nodes.join(numbers, "model_id"))
 
     def log_runs(self, runs: DataFrame) -> None:
         """Add runs to the log, in this experiment."""
@@ -107,7 +121,8 @@ class Registry:
         chosen = materialize(_best_waiting_runs(considered, self.versions()).withColumn("model_version", number))
         if not chosen.isEmpty():
             self.run_log.upsert(chosen.withColumn("is_best", F.lit(True)))
-            self.version_list.upsert(chosen.selectExpr("*", "run_id AS model_id", f"TIMESTAMP_NTZ '{utc_now()}' AS created_at"))
+            created_at = f"TIMESTAMP_NTZ '{utc_now()}' AS created_at"
+            self.version_list.upsert(chosen.selectExpr("*", "run_id AS model_id", created_at))
         return chosen.selectExpr("job_id", "run_id", "family", "val_recall", "model_version")
 
     def _named(self, rows: DataFrame) -> DataFrame:
@@ -167,7 +182,8 @@ class ServingRecord:
             raise LookupError(f"No model is stored for run {row['run_id']}")
         record = {**row, "model_name": self.model_name, "model_id": uuid.uuid4().hex}
         if row["family"] == ForestModel.family:
-            self._nodes.upsert(versions.nodes_of(row["model_version"]).withColumn("model_id", F.lit(record["model_id"])))
+            nodes = versions.nodes_of(row["model_version"])
+            self._nodes.upsert(nodes.withColumn("model_id", F.lit(record["model_id"])))
         self.table.upsert(local_frame(self.spark, [record], _RECORD_SCHEMA))
         logger.info("Version %(model_version)d (%(family)s) of %(model_name)s is now served", record)
         return self.read().selectExpr("model_version", "run_id", "family")

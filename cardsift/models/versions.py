@@ -96,7 +96,8 @@ def version_groups(versions: DataFrame, nodes_per_group: int = NODES_PER_GROUP)
             yield [find_newest(own, nodes_per_group)]
         else:
             table = own.toArrow()
-            rows, forests = table.drop("nodes").to_pylist(), (pa.Table.from_struct_array(n.values) for n in table["nodes"])
+            rows = table.drop("nodes").to_pylist()
+            forests = (pa.Table.from_struct_array(nodes.values) for nodes in table["nodes"])
             yield [ModelVersion(row["model_version"], *read_portable(row, nodes)) for row, nodes in zip(rows, forests)]
 
 

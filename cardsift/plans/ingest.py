@@ -21,7 +21,9 @@ from cardsift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-_ZONE_SCHEMA = struct(object_name=STRING, stored_at=TIMESTAMP, **PART_TYPES, archive_id=BIGINT, member_no=INT, outcome=STRING)
+_ZONE_SCHEMA = struct(
+    object_name=STRING, stored_at=TIMESTAMP, **PART_TYPES, archive_id=BIGINT, member_no=INT, outcome=STRING
+)
 _DOWNLOAD_SCHEMA = struct(archive_id=BIGINT, fetched_at=TIMESTAMP)
 _ORIGIN = ("object_name", "stored_at", "archive_id", "member_no")
 _IS_LAST_PART = "sha256 IS NOT NULL"
@@ -46,7 +48,8 @@ class RawZone:
             report = self._report(parts, ["object_name"], "unreadable_files")
             stored = self.listing().selectExpr("object_name", "'replaced' AS outcome")
             readable = parts.join(broadcast_if_small(report), "object_name", "left_anti")
-            self.table.upsert(readable.join(broadcast_if_small(stored), "object_name", "left").fillna({"outcome": "added"}))
+            compared = readable.join(broadcast_if_small(stored), "object_name", "left")
+            self.table.upsert(compared.fillna({"outcome": "added"}))
         return report
 
     def ingest(self, archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -76,7 +79,8 @@ class RawZone:
 
     def listing(self) -> DataFrame:
         """Every object's size, checksum and supplier, and how it got there. No contents are read."""
-        return self.table.read().where(_IS_LAST_PART).selectExpr("object_name", "size_bytes", "sha256", "archive_id", "outcome")
+        last_parts = self.table.read().where(_IS_LAST_PART)
+        return last_parts.selectExpr("object_name", "size_bytes", "sha256", "archive_id", "outcome")
 
     def _report(self, rows: DataFrame, key: list[str], name: str) -> DataFrame:
         report = publish(rows.where("problem IS NOT NULL").select(*key, "problem"), self.folder, name)

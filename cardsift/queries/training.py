@@ -159,7 +159,8 @@ def serve_named_models(spark: SparkSession, data_dir: str, out: str | None = Non
     runs, versions = (read_table(spark, data_dir, name) for name in ("training_runs", "model_versions"))
     registries = {name: Registry(spark, f"{folder}/registry", name) for name in SERVED_NAMES}
     for (family,) in runs.select("family").distinct().collect():
-        Registry(spark, f"{folder}/registry", "main", f"{family}-search").log_runs(runs.where(F.col("family") == family))
+        in_experiment = Registry(spark, f"{folder}/registry", "main", f"{family}-search")
+        in_experiment.log_runs(runs.where(F.col("family") == family))
     registries["main"].register_models(versions)
     for family in FAMILIES:
         registries[family].register_models(versions.where(F.col("family") == family))

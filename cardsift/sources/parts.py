@@ -32,7 +32,11 @@ PART_TYPES = {
 }
 
 # Spark reads a whole row group at a time if it has few rows, so tables of parts keep their row groups small.
-LARGE_CELLS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "16"}
+LARGE_CELLS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "16",
+}
 
 # Rows are handed back to Spark whenever this much has gathered in a task.
 _FLUSH_BYTES = 16 * 2**20
@@ -85,7 +89,8 @@ def as_parts(objects: DataFrame) -> DataFrame:
     if "part_no" in objects.columns:
         return objects
     fingerprint = "bigint(octet_length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS sha256"
-    return objects.selectExpr("*", "0 AS part_no", "0L AS first_record_no", "binary(NULL) AS header_bytes", *fingerprint)
+    only_part = "0 AS part_no", "0L AS first_record_no", "binary(NULL) AS header_bytes"
+    return objects.selectExpr("*", *only_part, *fingerprint)
 
 
 def map_rows(rows: DataFrame, expand: Callable[[dict], Iterator[dict]], columns: StructType) -> DataFrame:

@@ -67,10 +67,12 @@ def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: De
             yield frames[old, new]
 
     by_transaction = highest_in_each_task(entries, "trans_num", "row_idx").groupBy("trans_num")
-    moves = by_transaction.applyInPandasWithState(follow, _MOVE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    moves = by_transaction.applyInPandasWithState(
+        follow, _MOVE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
     def adjust(batch: DataFrame, tag: str) -> None:
-        changes = [f"bigint(`into` = {place}) - bigint(out_of = {place}) AS {name}" for place, name in enumerate(_TALLIES)]
+        changes = [f"bigint(`into` = {no}) - bigint(out_of = {no}) AS {name}" for no, name in enumerate(_TALLIES)]
         totals.replace(_summed(batch.selectExpr(*changes).union(totals.read().selectExpr(*_TALLIES))), tag)
 
     return LiveTable(destination.each_batch_once(moves, totals, adjust), lambda: _summed(totals.read()))

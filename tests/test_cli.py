@@ -42,7 +42,8 @@ def test_from_a_csv_export_to_verdicts(run, tmp_path):
 
     write_rows(tmp_path / "feed" / "0.parquet", rows, RAW_SCHEMA)
     write_rows(tmp_path / "requests" / "0.parquet", [score_request(5)], REQUEST_SCHEMA)
-    assert run("encode --transactions @feed --holdout @feed --out @encoded")[0][:5] == ["holdout", "0", "amt", "double", "150"]
+    encoded = run("encode --transactions @feed --holdout @feed --out @encoded")
+    assert encoded[0][:5] == ["holdout", "0", "amt", "double", "150"]
     (report,) = run("report --transactions @feed --serving @serving --out @report")
     assert ["Fraud", report[3]] in run("score --transactions @feed --serving @serving --out @scores")
     assert run("stream-metrics --feed @feed --serving @serving --out @metrics")[0][2:] == report[4:]

@@ -139,7 +139,8 @@ def test_a_large_member_is_never_held_whole():
 
 def test_a_folder_tree_lands_under_relative_names(spark, tmp_path):
     files = {"top.csv": "1", "train/2024 é/a+b 100%.csv": "2", "day=1/x.txt": "3", "train/empty.csv": ""}
-    files |= {"train/_b.csv": "4", "train/.d.csv": "5", "_2024/c.csv": "6", "2024-01-01T10:00.csv": "7", "[x]*.gz": "89"}
+    files |= {"train/_b.csv": "4", "train/.d.csv": "5", "_2024/c.csv": "6"}
+    files |= {"2024-01-01T10:00.csv": "7", "[x]*.gz": "89"}
     root = tmp_path / "drop zone"
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

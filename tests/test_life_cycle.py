@@ -36,7 +36,7 @@ def portable_versions(registry):
     rows = records(models.select(*VERSION_SCHEMA.names[:-1]), "model_version")
     for row in rows:
         own = nodes.where(nodes.model_version == row["model_version"])
-        row["nodes"] = records(own.select(*NODE_SCHEMA.names), "tree_no", "node_no") if row["family"] == "forest" else []
+        row["nodes"] = records(own.select(*NODE_SCHEMA.names), "tree_no", "node_no")
     return rows
 
 
@@ -129,7 +129,8 @@ def test_catching_up_twice_registers_no_job_twice(spark, awkward_dir, tmp_path):
     assert registry.versions().count() == len(before) + len(added) > len(before)
     # The new versions have no stored model, so they are listed but not served.
     assert portable_versions(registry) == before
-    assert ServingRecord(spark, str(tmp_path / "serving")).deploy_newest(registry.servable()).first().model_version == 10
+    deployed = ServingRecord(spark, str(tmp_path / "serving")).deploy_newest(registry.servable())
+    assert deployed.first().model_version == 10
 
 
 def test_each_name_has_its_own_versions_and_serving_record(spark, tmp_path):
@@ -153,7 +154,8 @@ def test_the_same_job_id_under_another_name_is_another_job(spark, tmp_path, vali
         registry = Registry(spark, str(tmp_path), name, f"{name} trial")
         runs = train_plan.train(local_frame(spark, [], FEATURE_ROW_SCHEMA), Scaler.identity(), registry, job_id=7)
         assert [run["model_version"] for run in records(runs, "run_no")] == [None, 1]
-    assert sorted(registry.run_log.read().groupBy("experiment").count().collect()) == [("Cards trial", 2), ("cards trial", 2)]
+    logged = registry.run_log.read().groupBy("experiment").count()
+    assert dict(logged.collect()) == {"Cards trial": 2, "cards trial": 2}
 
 
 def test_deploying_replaces_the_record_unless_there_is_nothing_to_serve(spark, tmp_path):

@@ -18,7 +18,7 @@ from cardsift.operators.cells import cut_space
 from cardsift.operators.splitting import with_fold
 from cardsift.queries import training
 from cardsift.runtime import local_frame
-from cardsift.schema import FEATURE_ROW_SCHEMA, FEATURE_SCHEMA, FEATURES
+from cardsift.schema import FEATURE_ROW_SCHEMA, FEATURES
 from cardsift.sources.tables import read_table
 from tests.awkward import feature_row
 from tests.support import feature_matrix, records
@@ -212,7 +212,8 @@ def test_a_forest_gives_the_same_probabilities_in_any_groups_of_trees(spark):
     for nodes_per_group in (1, len(model.node_no) // 2):
         stored = load_forest(model.node_rows(spark), nodes_per_group)
         assert isinstance(stored, StoredForest)
-        assert [row["probability"] for row in records(score_features(rows, stored), "line_no")] == pytest.approx(expected)
+        scored = records(score_features(rows, stored), "line_no")
+        assert [row["probability"] for row in scored] == pytest.approx(expected)
     in_groups, loaded = evaluate(rows.dropna(), [(forest.cut_back(3, None), 0) for forest in (stored, model)])
     assert in_groups == loaded
 
@@ -247,7 +248,8 @@ def test_a_single_row_can_have_its_own_leaf_among_very_many(spark):
     columns = {**dict.fromkeys(FEATURES, "0"), "gender": "int(id = 7)", "is_fraud": "int(id = 7)", "line_no": "id"}
     rows = spark.range(450_000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
     nodes = grow_forest(rows, n_trees=12, max_depth=None).to_nodes()
-    assert nodes["fraud_share"].to_pylist().count(1.0) >= 5 and set(nodes["fraud_share"].to_pylist()) == {None, 0.0, 1.0}
+    shares = nodes["fraud_share"].to_pylist()
+    assert shares.count(1.0) >= 5 and set(shares) == {None, 0.0, 1.0}
 
 
 def test_a_forest_on_one_row_has_all_its_trees(spark):
