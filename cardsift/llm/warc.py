@@ -6,14 +6,15 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm.batches import arrow_schema
+from cardsift.llm.batches import arrow_schema, slices
+from cardsift.sources.directories import list_files, open_entry
 
 # The columns that hold a record's WARC fields.
 WARC_FIELDS = {
@@ -31,6 +32,7 @@ _COLUMNS = (
     "http_status int, headers array<struct<name string, value string>>, payload binary, error string"
 )
 _FLUSH_BYTES = 8 * 2**20
+_READ_BYTES = 2**16
 _RECORD_OVERHEAD = 4096
 _MAX_BLOCK_BYTES = 2**31 - 1 - _FLUSH_BYTES
 
@@ -65,27 +67,20 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         yield record | {"payload": block}
 
 
-def _records_or_error(content: pa.Buffer) -> Iterator[dict]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    try:
-        yield from _records(gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
-    except (ValueError, OSError, EOFError, zlib.error) as error:
-        yield {"error": str(error), "payload": None}
-
-
-def parse_warc(files: DataFrame) -> DataFrame:
-    """One row per record of each binary ``content``, which is a WARC file or a part of one, plain or gzipped.
-
-    Responses and revisits have their ``http_status``, ``headers`` and the ``payload`` as it was sent; any
-    other record's payload is its whole block. A date that can't be read is null. Damaged content gives the
-    records before the damage and one row with only an ``error``. Null and empty content give no rows.
-    """
+def _parse(files: DataFrame, open_file: Callable[[dict], BinaryIO]) -> DataFrame:
     schema = arrow_schema(_COLUMNS)
 
+    def records_or_error(file: dict) -> Iterator[dict]:
+        try:
+            with io.BufferedReader(open_file(file), _READ_BYTES) as stream:
+                yield from _records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
+        except (ValueError, OSError, EOFError, zlib.error) as error:
+            yield {"error": str(error), "payload": None}
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_bytes = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in _records_or_error(content.as_buffer()):
+        for file in (file for part in slices(batches) for file in part.to_pylist()):
+            for record in records_or_error(file):
                 held.append(record)
                 n_bytes += _RECORD_OVERHEAD + len(record["payload"] or b"")
                 if n_bytes >= _FLUSH_BYTES:
@@ -93,12 +88,21 @@ def parse_warc(files: DataFrame) -> DataFrame:
                     held, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    records = files.select("content").where("length(content) > 0").mapInArrow(parse, _COLUMNS)
-    return records.withColumns(
+    return files.mapInArrow(parse, _COLUMNS).withColumns(
         {"warc_date": F.col("warc_date").try_cast("timestamp"), "target_uri": F.btrim("target_uri", F.lit("<>"))}
     )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the WARC files at a path. A task holds one file as it is stored, so keep files to about 1 GB."""
-    return parse_warc(spark.read.format("binaryFile").load(path))
+def parse_warc(files: DataFrame) -> DataFrame:
+    """One row per record of each binary ``content``, which is a WARC file or a part of one, plain or gzipped.
+
+    Responses and revisits have their ``http_status``, ``headers`` and the ``payload`` as it was sent; any
+    other record's payload is its whole block. A date that can't be read is null. Damaged content gives the
+    records before the damage and one row with only an ``error``. Null and empty content give no rows.
+    """
+    return _parse(files.select("content"), lambda file: io.BytesIO(file["content"]))
+
+
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `parse_warc`, for the ``.warc`` and ``.warc.gz`` files under a folder. Each is streamed."""
+    return _parse(list_files(spark, folder).where(r"name RLIKE r'\.warc(\.gz)?$' OR problem IS NOT NULL"), open_entry)
