@@ -135,7 +135,7 @@ def _furniture(runs: list[str], elements: list[Element], roles: list[str | None]
     title = own_title or (titles[-1] if titles else None)
 
     def is_content(element: Element) -> bool:
-        if _contains(element, own_title):
+        if _contains(element, own_title) or (element.tag in ("article", "main") and _contains(element, title)):
             return True
         return _contains(element, title or marked) and 2 * weights.of(element) > weights.total
 
