@@ -13,7 +13,8 @@ from cardsift.llm.piece_model import load_piece_model
 from cardsift.llm.queries import corpus_language_model, read_corpus_table
 from cardsift.llm.shingles import Similarity
 from cardsift.llm.tokenization import encode
-from cardsift.runtime import materialize
+from cardsift.runtime import new_folder, temporary_scratch
+from cardsift.sources.tables import publish
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's ``documents``. An empty table gives an empty result."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the data folder's ``documents``. An empty table gives an empty result.
+
+    Each stage's table is kept under its name in ``out``, or else in a new folder under the shared one.
+    """
+    folder, docs = out or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with temporary_scratch(spark):
+            docs = publish(stage(spark, docs, sf_dir), folder, name)
     return docs
