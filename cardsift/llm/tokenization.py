@@ -2,7 +2,7 @@
 
 A giant document is cut into chunks at fixed positions, even inside a word. Any task can compute a chunk's
 transfer matrix. Only these small matrices meet, and tell on which piece the best path crosses each border;
-each chunk is then traced on its own. A document of one chunk has no border, so it is traced where it is read.
+each chunk is then traced on its own. Any other document is a single chunk, and is traced where it is read.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from cardsift.llm.lattice import Chunk, Lattice, best_border_states
 from cardsift.llm.piece_model import PieceModel
 from cardsift.runtime import materialize
 
-CHUNK_CHARS = 65_536
+# Chunks are searched side by side, one character per step, so short ones keep a text without spaces fast.
+CHUNK_CHARS = 8192
+GIANT_BYTES = 65_536
 
 # Large slices hold more repeats of each word, and a word is searched once per slice.
 _SLICE_BYTES = 4 * 2**20
@@ -93,7 +95,8 @@ def _cut_into_chunks(giants: DataFrame, model: PieceModel, chunk_chars: int) ->
 
 def _transfer(codec: _Codec, batch: pa.RecordBatch) -> dict:
     chunks = list(map(Chunk, *(batch[name].to_pylist() for name in Chunk._fields)))
-    matrices, overhangs = zip(*codec.lattice.transfer_matrices(chunks))
+    distinct = list(dict.fromkeys(chunks))
+    matrices, overhangs = zip(*map(dict(zip(distinct, codec.lattice.transfer_matrices(distinct))).get, chunks))
     scores = [matrix.ravel() for matrix in matrices]
     return {"key": batch["key"], "chunk_no": batch["chunk_no"], "scores": scores, "overhangs": list(overhangs)}
 
@@ -134,17 +137,19 @@ def _encode_giants(giants: DataFrame, model: PieceModel, chunk_chars: int) -> Da
     return _map(rows, model, _check_giants, _ENCODED)
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, chunk_chars: int = CHUNK_CHARS, giant_bytes: int = GIANT_BYTES
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, the ``ids`` of its whole ``text``, and ``round_trip``.
 
-    The ids are those of the SentencePiece library for any ``chunk_chars``, except that a unigram model may
+    The ids are those of the SentencePiece library however a text is cut, except that a unigram model may
     pick another path of equal score. ``round_trip`` says whether they decode to the text; they don't if the
     model's normaliser changed it, or if it holds U+2581, the model's sign for a space. Null and empty texts
     have no ids. Repeated rows and null ids are encoded like any other.
     """
     if chunk_chars < 2 * model.lengths.max():
         raise ValueError("A chunk must be at least twice as long as the longest piece")
-    is_giant = F.coalesce(F.octet_length("text"), F.lit(0)) > chunk_chars
+    is_giant = F.coalesce(F.octet_length("text"), F.lit(0)) > giant_bytes
     whole = _map(id_and_text(docs.where(~is_giant)), model, _encode_whole, _ENCODED)
     encoded = whole.unionByName(_encode_giants(id_and_text(docs.where(is_giant)), model, chunk_chars))
     if model.byte_ids is None:
