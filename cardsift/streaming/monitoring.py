@@ -54,7 +54,7 @@ def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: De
     totals = VersionedTable(transactions.sparkSession, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
     cases = " ".join(f"WHEN {condition} THEN {_TALLIES.index(name)}" for name, condition in IS_OUTCOME.items())
     tally = f"CASE {cases} ELSE {_TALLIES.index('n_skipped')} END AS tally"
-    entries = score(transactions, version).selectExpr("trans_num", "row_idx", tally)
+    entries = score(transactions, version).selectExpr("trans_num", "coalesce(row_idx, -1) AS row_idx", tally)
     # There are few possible moves, and building a frame for each transaction would cost more than all else.
     places = range(_NOT_COUNTED, len(_TALLIES))
     frames = {(old, new): pd.DataFrame({"out_of": [old], "into": [new]}) for old in places for new in places}
