@@ -43,6 +43,10 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``limit`` bytes. A row is never cut, and no slice is empty."""
+    # Spark reuses a Python worker for later stages. With one allocator for Arrow and NumPy, each reuses what the
+    # other has freed, and all of it can be handed back when a batch is done.
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
     for batch in batches:
         sizes = np.full(batch.num_rows, _ROW_BYTES)
         for column in batch.columns:
@@ -52,6 +56,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, stop in runs_of_size(sizes, limit):
             yield batch.slice(start, stop - start)
+        pool.release_unused()
 
 
 def map_slices(rows: DataFrame, kernel: Kernel, columns: str, limit: int = SLICE_BYTES) -> DataFrame:

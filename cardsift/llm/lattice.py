@@ -19,7 +19,7 @@ from cardsift.llm.batches import runs_of_size
 from cardsift.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from cardsift.llm.words import GOLDEN, expand, offsets_of, text_bytes
 
-_CHARS_PER_SWEEP = 200_000
+_CHARS_PER_SWEEP = 100_000
 _CACHE_BITS = 20
 _END_OF_STRING = 0x110000
 _WORD_BREAK = re.compile(f"(?<=[^{SPACE_MARK}]){SPACE_MARK}")

@@ -28,7 +28,7 @@ CHUNK_CHARS = 8192
 GIANT_BYTES = 65_536
 
 # Large slices hold more repeats of each word, and a word is searched once per slice.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _ENCODED = "doc_id long, ids array<int>, round_trip boolean"
 
 
