@@ -16,19 +16,30 @@ from cardsift.llm.tokenization import encode
 from cardsift.runtime import new_folder, temporary_scratch
 from cardsift.sources.tables import publish
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 4 MB at a time. Each batch has copies off the heap."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, null and empty ones included, and those of no clear language."""
+    _use_small_batches(spark)
     return keep_languages(docs, corpus_language_model(docs))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles, and that only once."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold most of an item of the data folder's ``benchmark``, in whatever order."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +50,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, checked by decoding them."""
+    _use_small_batches(spark)
     return encode(docs, load_piece_model())
 
 
