@@ -149,10 +149,18 @@ def _article(elements: list[Element], roles: list[str | None], visible: _Weights
     marked = [(e, role) for e, role in zip(elements, roles) if role in ("article", "main") and visible.of(e)]
     if marked:
         return max(marked, key=lambda m: (_contains(m[0], title), m[1] == "article", visible.of(m[0])))[0]
+    if title is None or not own.of(title):
+        return None
     holders = (element for element in elements if _contains(element, title) and element is not title)
     return next((e for e in holders if 3 * (own.of(e) - own.of(title)) > own.total - own.of(title)), None)
 
 
+def _link_lists(runs: list[str], elements: list[Element]) -> list[Element]:
+    """The containers with no other text than links, which on a page without any marking are menus."""
+    unlinked = _Weights(_without(runs, (element for element in elements if element.tag == "a")))
+    return [element for element in elements if element.tag in ("ul", "ol", "div", "td") and not unlinked.of(element)]
+
+
 def page_text(html: str, template: Mapping[int, bool]) -> tuple[str, int]:
     """A page's main text, and how many of its subtrees were deleted as part of its host's template.
 
@@ -166,10 +174,8 @@ def page_text(html: str, template: Mapping[int, bool]) -> tuple[str, int]:
     article = _article(elements, roles, _Weights(visible), _Weights(_without(visible, recurring)))
     if article:
         recurring = [element for element in recurring if template[element.digest] or not _contains(article, element)]
-    else:
-        links = _Weights(_without(visible, (element for element in elements if element.tag == "a")))
-        lists = (element for element in elements if element.tag in ("ul", "ol", "div", "td"))
-        visible = _without(visible, (element for element in lists if not links.of(element)))
+    if "article" not in roles and "main" not in roles:
+        visible = _without(visible, _link_lists(visible, elements))
     extent = slice(article.start, article.stop) if article else slice(None)
     words = "".join(_without(visible, recurring)[extent]).split()
     if words:

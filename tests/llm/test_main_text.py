@@ -23,11 +23,12 @@ PAGE_COLUMNS = "page_id long, url string, html string"
         ("<form><div class='has-sidebar'><h1>T</h1><p>the story</p><aside>s</aside></div></form>", "T the story"),
         ("<article class='tag-social'><h1>T</h1>a</article><div class=comments>a far longer comment</div>", "T a"),
         ("<div><div><h1>T</h1><p>the whole story</p></div><div><p>reply</p></div></div>", "T the whole story"),
+        ("<div><h1>T</h1><div><a href=1>home</a> <a href=2>news</a></div><p>see <a href=3>this</a>", "T see this"),
         ("<ul><li><a href=1>x</a><li><a href=2>y</a></ul><table><tr><td>a<td>b<tr><td>c</table>", "a b c"),
         ("<b>one<p>two</b> three</p></div>&#" + "9" * 5000, "one two three \ufffd"),
         ("<div>" * 20_000 + "deep" + "<a '" * 20_000, "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_one_page_by_its_markup(page, text):
     assert page_text(page, {}) == (text, 0)
