@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm import gru
@@ -58,10 +58,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of documents.
 
-    The sample holds up to ``per_language`` documents of each language and ``max_documents`` in all. Each
-    gives an excerpt of about three windows from a random place. ``doc_id`` only seeds these draws, so the model
-    doesn't depend on the partitioning. Rows without a language or a letter are passed over. Eight units
-    per direction tell a handful of languages apart; raise ``n_units`` and ``n_updates`` for more.
+    Each language's documents are dealt into ``per_language`` random lots. One document of each lot, and
+    ``max_documents`` in all, gives an excerpt of about three windows from a random place. ``doc_id`` only seeds
+    these draws, so the model doesn't depend on the partitioning.
+
+    Rows without a language or a letter are passed over. Eight units per direction tell a handful of languages
+    apart; raise ``n_units`` and ``n_updates`` for more.
     """
     drawn = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), clean_text("text"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
@@ -71,9 +73,9 @@ def fit_language_model(
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
     sample = (
         drawn.withColumn("text", F.substring("text", start, excerpt_chars))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= per_language)
-        .orderBy("turn", "lang")
+        .groupBy("lang", F.pmod(F.xxhash64("draw"), F.lit(per_language)).alias("lot"))
+        .agg(F.min_by("text", "draw").alias("text"))
+        .orderBy("lot", "lang")
         .limit(max_documents)
         .toArrow()
     )
