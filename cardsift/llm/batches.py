@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsift.llm.words import offsets_of
+
 SLICE_BYTES = 2**20
 _ROW_BYTES = 64
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
@@ -41,6 +44,18 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)])
 
 
+def _cell_bytes(column: pa.Array) -> np.ndarray | int:
+    """Roughly what each cell of a column of texts or lists holds. Other cells count as nothing."""
+    if column.type in _TEXT_TYPES:
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    if not pa.types.is_list(column.type):
+        return 0
+    lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+    if column.type.value_type in _TEXT_TYPES:
+        return np.diff(offsets_of(_cell_bytes(column.flatten()))[offsets_of(lengths)])
+    return 4 * lengths
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``limit`` bytes. A row is never cut, and no slice is empty."""
     # Spark reuses a Python worker for later stages. With one allocator for Arrow and NumPy, each reuses what the
@@ -48,12 +63,7 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     pool = pa.system_memory_pool()
     pa.set_memory_pool(pool)
     for batch in batches:
-        sizes = np.full(batch.num_rows, _ROW_BYTES)
-        for column in batch.columns:
-            if pa.types.is_list(column.type):
-                sizes += 4 * pc.list_value_length(column).fill_null(0).to_numpy()
-            elif column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
-                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        sizes = sum(map(_cell_bytes, batch.columns), np.full(batch.num_rows, _ROW_BYTES))
         for start, stop in runs_of_size(sizes, limit):
             yield batch.slice(start, stop - start)
         pool.release_unused()

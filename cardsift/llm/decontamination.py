@@ -1,8 +1,9 @@
 """Find benchmark items in a corpus, even with their sentences reordered, by greedy string tiling.
 
-Every tile contains a seed, a run of ``min_match`` tokens that item and document share. Seeds are joined in
-Spark, and only pairs with enough of them to reach the threshold are tiled. Tokens are runs of letters and
-digits with case folded, so punctuation and spacing can't hide a passage.
+A tile consists of seeds, runs of ``min_match`` tokens that item and document share. The corpus is therefore
+read once, and of each document only an excerpt is kept: the tokens within seeds of the benchmark. Seeds are
+joined in Spark, and pairs whose seeds cover enough of the item are tiled on the excerpts, so no text is shuffled.
+Tokens are runs of letters and digits with case folded, so punctuation and spacing can't hide a passage.
 """
 
 from __future__ import annotations
@@ -10,21 +11,28 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import id_and_text, map_slices
 from cardsift.llm.joins import attach, broadcast_if_small
-from cardsift.llm.string_tiling import greedy_tiles
-from cardsift.llm.words import Words, split_words, word_windows
+from cardsift.llm.string_tiling import Excerpt, places_within
+from cardsift.llm.words import Words, span_hashes, split_words, word_windows
 from cardsift.runtime import materialize
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.6
 
+# A seed that more items than this have is stock wording, such as "which of the following".
+STOCK_SEED_ITEMS = 32
+
+# A document that quotes a whole benchmark meets its items in blocks of this many.
+ITEMS_PER_BLOCK = 1000
+
 # A bit table of this fixed size lets tasks drop most seeds that no item has before they reach the join.
 _FILTER_BITS = 2**25
 
+_ITEM = ("item_id", "n_tokens")
 _TILE_TYPE = "struct<item_start int, doc_start int, length int>"
 _TOKEN_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
@@ -40,16 +48,40 @@ def _token_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
-    """Each distinct seed of each item, with the number of places where the item has it."""
+    """Each distinct seed of each item, and the tokens that it covers: ``bits`` of each ``segment`` of 64."""
 
     def kernel(batch: pa.RecordBatch) -> dict:
         words = _tokens(batch["text"])
-        owners, _, seeds = word_windows(words, min_match)
-        item_ids = batch["item_id"].take(owners)
-        return {"item_id": item_ids, "n_tokens": words.counts[owners], "seed": seeds.view(np.int64)}
+        owners, firsts, seeds = word_windows(words, min_match)
+        return {
+            "item_id": batch["item_id"].take(owners),
+            "n_tokens": words.counts[owners],
+            "seed": seeds.view(np.int64),
+            "start": firsts - words.word_offsets[owners],
+        }
+
+    seeds = map_slices(items, kernel, "item_id long, n_tokens long, seed long, start long")
+    places = seeds.withColumn("place", F.explode(F.sequence("start", F.col("start") + min_match - 1)))
+    segments = places.groupBy(*_ITEM, "seed", F.expr("shiftright(place, 6) AS segment"))
+    return materialize(segments.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits")))
 
-    seeds = map_slices(items, kernel, "item_id long, n_tokens long, seed long")
-    return materialize(seeds.groupBy(*seeds.columns).agg(F.count("*").alias("n_places")))
+
+def _count_covered(seeds: DataFrame, *keys: str) -> DataFrame:
+    segments = seeds.groupBy(*keys, "segment").agg(F.expr("bit_count(bit_or(bits)) AS n_covered"))
+    return segments.groupBy(*keys).agg(F.sum("n_covered").alias("n_covered"))
+
+
+def _seeds_to_join(item_seeds: DataFrame, min_coverage: float) -> DataFrame:
+    """The seeds without stock wording, which would pair each document that has it with each item that has it.
+
+    Instead, every pair gets the tokens of the item's stock wording as a ``credit``. No match is lost, since it
+    needs another seed as well. An item whose stock wording alone reaches the threshold keeps all its seeds.
+    """
+    stock = item_seeds.groupBy("seed").agg((F.count_distinct("item_id") > STOCK_SEED_ITEMS).alias("is_stock"))
+    marked = attach(item_seeds, materialize(stock.where("is_stock")), ["seed"], "left")
+    credits = _count_covered(marked.where("is_stock"), *_ITEM).withColumnRenamed("n_covered", "credit")
+    credited = marked.join(credits.where(F.expr("credit / n_tokens") < min_coverage), list(_ITEM), "left")
+    return materialize(credited.where("is_stock IS NULL OR credit IS NULL").drop("is_stock").fillna({"credit": 0}))
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -60,17 +92,61 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def _document_seeds(texts: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """The distinct seeds of each document that pass the filter."""
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _excerpts(texts: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+    """Each document's distinct ``seeds`` that pass the filter, and the ``tokens`` within them at their ``places``."""
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        owners, _, hashes = word_windows(_tokens(batch["text"]), min_match)
+        words = _tokens(batch["text"])
+        owners, firsts, hashes = word_windows(words, min_match)
         seeds = hashes.view(np.int64)
         passing = np.flatnonzero(seed_filter[(seeds & (_FILTER_BITS - 1)) >> 6] >> (seeds & 63) & 1)
         owners, seeds = np.unique(np.stack([owners[passing], seeds[passing]]), axis=1)
-        return {"doc_id": batch["doc_id"].take(owners), "seed": seeds}
+        kept = places_within(firsts[passing], min_match)
+        offsets = np.searchsorted(kept, words.word_offsets)
+        places = kept - np.repeat(words.word_offsets[:-1], np.diff(offsets))
+        return {
+            "doc_id": batch["doc_id"],
+            "seeds": _lists(seeds, np.searchsorted(owners, np.arange(batch.num_rows + 1))),
+            "tokens": _lists(span_hashes(words.data, words.starts[kept], words.ends[kept]).view(np.int64), offsets),
+            "places": _lists(places.astype(np.int32), offsets),
+        }
 
-    return materialize(map_slices(texts, kernel, "doc_id long, seed long"))
+    columns = "doc_id long, seeds array<long>, tokens array<long>, places array<int>"
+    return materialize(map_slices(texts, kernel, columns).where("doc_id IS NOT NULL AND size(seeds) > 0"))
+
+
+def _candidates(excerpts: DataFrame, item_seeds: DataFrame, min_coverage: float) -> DataFrame:
+    """The pairs whose shared seeds cover enough of the item, each with the ``block`` of its document's items."""
+    doc_seeds = excerpts.select("doc_id", F.explode("seeds").alias("seed"))
+    shared = attach(doc_seeds, _seeds_to_join(item_seeds, min_coverage), ["seed"])
+    reach = F.expr("(n_covered + credit) / n_tokens")
+    pairs = _count_covered(shared, "doc_id", *_ITEM, "credit").where(reach >= min_coverage)
+    block = F.ceil(F.dense_rank().over(Window.partitionBy("doc_id").orderBy("item_id")) / ITEMS_PER_BLOCK)
+    return materialize(pairs.select("doc_id", "item_id", block.alias("block")).distinct())
+
+
+def _tile_blocks(blocks: DataFrame, min_match: int) -> DataFrame:
+    """Tile each row's excerpt with each of its ``item_texts``."""
+
+    def kernel(batch: pa.RecordBatch) -> dict:
+        items = _token_hashes(batch["item_texts"].flatten())
+        tilings, n_items = [], pc.list_value_length(batch["item_ids"]).to_numpy()
+        for tokens, places, n in zip(batch["tokens"], batch["places"], n_items):
+            excerpt = Excerpt(tokens.values.to_numpy().view(np.uint64), places.values.to_numpy(), min_match)
+            tilings += [excerpt.tiles(item) for item in items[len(tilings) : len(tilings) + n]]
+        covered = np.array([sum(tile.length for tile in tiles) for tiles in tilings])
+        return {
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_items),
+            "item_id": batch["item_ids"].flatten(),
+            "coverage": covered / np.maximum([len(item) for item in items], 1),
+            "tiles": tilings,
+        }
+
+    return map_slices(blocks, kernel, f"doc_id long, item_id long, coverage double, tiles array<{_TILE_TYPE}>")
 
 
 def find_benchmark_passages(
@@ -84,23 +160,18 @@ def find_benchmark_passages(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A match needs at least one token, and the coverage must be above 0 and at most 1")
-
-    def tile(batch: pa.RecordBatch) -> dict:
-        item_tokens, doc_tokens = _token_hashes(batch["item_text"]), _token_hashes(batch["text"])
-        tilings = [greedy_tiles(item, doc, min_match) for item, doc in zip(item_tokens, doc_tokens)]
-        covered = np.array([sum(tile.length for tile in tiles) for tiles in tilings])
-        coverage = covered / np.maximum([len(item) for item in item_tokens], 1)
-        return {"doc_id": batch["doc_id"], "item_id": batch["item_id"], "coverage": coverage, "tiles": tilings}
-
-    texts, items = id_and_text(docs), id_and_text(benchmark, "item_id")
+    items = id_and_text(benchmark, "item_id").where("item_id IS NOT NULL")
     item_seeds = _item_seeds(items, min_match)
-    shared = attach(_document_seeds(texts, _seed_filter(item_seeds), min_match), item_seeds, ["seed"])
-    reach = (min_match * F.sum("n_places") / F.min("n_tokens")).alias("reach")
-    candidates = shared.groupBy("doc_id", "item_id").agg(reach).where(F.col("reach") >= min_coverage).drop("reach")
-    candidates = attach(materialize(candidates), items.withColumnRenamed("text", "item_text"), ["item_id"])
-    columns = f"doc_id long, item_id long, coverage double, tiles array<{_TILE_TYPE}>"
-    tiled = map_slices(texts.join(broadcast_if_small(candidates), "doc_id"), tile, columns)
-    return tiled.where(F.col("coverage") >= min_coverage)
+    excerpts = _excerpts(id_and_text(docs), _seed_filter(item_seeds), min_match)
+    blocks = (
+        attach(_candidates(excerpts, item_seeds, min_coverage), items, ["item_id"])
+        .groupBy("doc_id", "block")
+        .agg(F.expr("collect_list(struct(item_id, text)) AS items"))
+        .selectExpr("doc_id", "items.item_id AS item_ids", "items.text AS item_texts")
+    )
+    # Excerpts repeat each other and compress so well that their files don't tell whether they fit a broadcast.
+    joined = excerpts.drop("seeds").hint("merge").join(blocks, "doc_id")
+    return _tile_blocks(joined, min_match).where(F.col("coverage") >= min_coverage)
 
 
 def _worst_items(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardsift.llm.words import GOLDEN, expand
+from cardsift.llm.words import GOLDEN, expand, window_hashes
 
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
@@ -81,3 +81,34 @@ def greedy_tiles(item_tokens: np.ndarray, doc_tokens: np.ndarray, min_match: int
                         heapq.heappush(matches, run)
         search_length = max(search_length // 2, min_match) if search_length > min_match else 0
     return tiles
+
+
+def places_within(starts: np.ndarray, length: int) -> np.ndarray:
+    """The places, in order, that lie in any run of ``length`` from one of the starts."""
+    return np.unique(starts[:, None] + np.arange(length))
+
+
+class Excerpt:
+    """Tokens of one document at their ascending ``places``, indexed by their runs of ``min_match``.
+
+    Tiling with an item then costs in proportion to what the two share, however long the document is.
+    """
+
+    def __init__(self, tokens: np.ndarray, places: np.ndarray, min_match: int) -> None:
+        self._tokens, self._places, self._min_match = tokens, places, min_match
+        seeds = window_hashes(tokens, min_match)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item_tokens: np.ndarray) -> list[Tile]:
+        """What `greedy_tiles` gives on the whole document, if the excerpt has every run that the two share."""
+        wanted = np.unique(window_hashes(item_tokens, self._min_match))
+        low, high = (np.searchsorted(self._seeds, wanted, side) for side in ("left", "right"))
+        hits, ranks = expand(high - low)
+        shared = places_within(self._starts[low[hits] + ranks], self._min_match)
+        # A token that the item lacks stands for each stretch that is left out, so that no tile can span one.
+        gaps = np.flatnonzero(np.diff(self._places[shared]) > 1) + 1
+        foreign = min(set(range(len(item_tokens) + 1)).difference(item_tokens.tolist()))
+        tokens, places = np.insert(self._tokens[shared], gaps, foreign), np.insert(self._places[shared], gaps, -1)
+        tiles = greedy_tiles(item_tokens, tokens, self._min_match)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]

@@ -33,6 +33,11 @@ def test_slices_keep_every_row_and_stay_small():
     assert all(0 < len(part) <= 3 for part in parts)
 
 
+def test_slices_weigh_the_texts_in_a_list():
+    batch = pa.record_batch({"texts": [["skipped"], ["x" * 600, None, "y" * 600], None, [], ["z"]]})
+    assert list(map(len, slices([batch.slice(1)], limit=1000))) == [1, 3]
+
+
 def test_a_hot_key_is_spread_over_the_partitions(spark, without_broadcasts):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id = 0 THEN NULL WHEN id % 3 = 0 THEN id ELSE 6 END AS key")
     lookup = spark.range(100).selectExpr("id AS key", "string(id) AS value")

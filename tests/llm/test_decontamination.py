@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 
+from cardsift.llm import decontamination
 from cardsift.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contamination
-from cardsift.llm.string_tiling import greedy_tiles
+from cardsift.llm.string_tiling import Excerpt, greedy_tiles
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 ITEM_COLUMNS = "item_id long, text string"
@@ -35,7 +37,19 @@ def test_the_tiles_are_those_of_a_search_of_all_runs():
         assert greedy_tiles(item, doc, min_match) == plain_tiles(item.tolist(), doc.tolist(), min_match)
 
 
-def test_the_seed_join_loses_no_pair(spark, either_join):
+def test_no_tile_spans_what_an_excerpt_leaves_out():
+    chance = np.random.default_rng(2)
+    for _ in range(300):
+        item, doc = (chance.integers(n_tokens, size=chance.integers(40), dtype=np.uint64) for n_tokens in (3, 4))
+        places, min_match = np.flatnonzero(doc < 3), int(chance.integers(1, 5))
+        tiles = Excerpt(doc[places], places, min_match).tiles(item)
+        assert tiles == plain_tiles(item.tolist(), doc.tolist(), min_match)
+
+
+@pytest.mark.parametrize("stock_seed_items", [1, 32])
+def test_the_seed_join_loses_no_pair(spark, either_join, monkeypatch, stock_seed_items):
+    monkeypatch.setattr(decontamination, "STOCK_SEED_ITEMS", stock_seed_items)
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 2)
     chance = random.Random(3)
     items = [chance.choices("pqr", k=chance.randint(2, 14)) for _ in range(8)]
     docs = [chance.choices("pqr", k=chance.randint(2, 30)) for _ in range(40)]
@@ -74,6 +88,23 @@ def test_reordered_and_disguised_items_are_caught_among_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 5
 
 
+def test_a_copy_of_the_whole_benchmark_matches_and_its_stock_wording_alone_is_never_tiled(spark, monkeypatch):
+    instruction, tiled = prose(9000, 40, "south"), []
+    items = [f"{instruction} {prose(number, 50)}" for number in range(120)]
+    docs = documents(spark, [" ".join(items), *(f"{instruction} {prose(n, 30, 'south')}" for n in range(50))])
+    tile_blocks = decontamination._tile_blocks
+
+    def record(blocks, min_match):
+        tiled.extend(blocks.selectExpr("doc_id", "size(item_ids)").collect())
+        return tile_blocks(blocks, min_match)
+
+    monkeypatch.setattr(decontamination, "_tile_blocks", record)
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 50)
+    found = find_benchmark_passages(docs, table(spark, enumerate(items), ITEM_COLUMNS))
+    assert sorted(found.collect()) == [(0, number, 1.0, [(0, 90 * number, 90)]) for number in range(120)]
+    assert sorted(tiled) == [(0, 20), (0, 50), (0, 50)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flags = flag_contamination(documents(spark, [prose(1, 30)]), table(spark, [], ITEM_COLUMNS))
     assert flags.collect() == [(0, False, None, None)]
