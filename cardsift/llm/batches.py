@@ -78,3 +78,19 @@ def map_slices(rows: DataFrame, kernel: Kernel, columns: str, limit: int = SLICE
             yield pa.RecordBatch.from_pydict(kernel(part), schema)
 
     return rows.mapInArrow(run, columns)
+
+
+def filter_by_text(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, unchanged, whose cleaned ``text`` a kernel accepts. They are read once and never shuffled."""
+    # Only a text that needs repair is sent a second time. Columns go by position, so no name can clash.
+    repaired = F.when(~F.is_valid_utf8(F.col("text").cast("string")), clean_text("text"))
+    n_columns, text_no = len(docs.columns), [name.lower() for name in docs.columns].index("text")
+    rows = docs.select("*", repaired).toDF(*(f"column_{no}" for no in range(n_columns + 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            repairs = part.column(n_columns)
+            texts = pc.coalesce(repairs, part.column(text_no).cast(repairs.type, safe=False)).fill_null("")
+            yield part.select(range(n_columns)).filter(pa.array(accepts(texts)))
+
+    return rows.mapInArrow(run, rows.schema[:n_columns]).toDF(*docs.columns)

@@ -17,10 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm import gru
-from cardsift.llm.batches import clean_text, id_and_text, map_slices
-from cardsift.llm.joins import broadcast_if_small
+from cardsift.llm.batches import clean_text, filter_by_text, id_and_text, map_slices
 from cardsift.llm.words import expand, offsets_of, text_bytes
-from cardsift.runtime import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -132,12 +130,16 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, with all their columns, in a ``wanted`` language (by default any) with ``min_score`` or more.
 
-    Rows that share an id go together if one of them is rejected. Rows without an id stay.
+    Each row is judged by its own text in the task that reads it, so repeated rows and null ids are like any
+    other and nothing is shuffled. Undetermined texts, null and empty ones included, always go.
     """
     languages = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
-    accepted = F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)
-    rejected = materialize(identify_languages(docs, model).where(~accepted).select("doc_id"))
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
+
+    def accepts(texts: pa.Array) -> np.ndarray:
+        best, score, _ = _pool(model, texts)
+        return np.isin(best, languages) & (score >= min_score)
+
+    return filter_by_text(docs, accepts)
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
