@@ -98,7 +98,7 @@ def _verify(index: PrefixIndex, pairs: DataFrame) -> DataFrame:
     """The pairs of sets that are similar. Only those that pass the bitmaps make any text move."""
     bitmaps = index.sets.selectExpr("set_id AS id", "size", "bitmap")
     likely = materialize(pairs_passing_bitmaps(_with_both_ends(pairs, bitmaps), index.similarity))
-    needed = broadcast_if_small(likely.selectExpr("explode(array(id_a, id_b)) AS id"))
+    needed = broadcast_if_small(likely.selectExpr("explode(array(id_a, id_b)) AS id").distinct())
     texts = materialize(index.texts.toDF("id", "text").join(needed, "id", "left_semi"))
     return pairs_with_similar_texts(_with_both_ends(likely, texts), index.similarity)
 
