@@ -119,7 +119,8 @@ def _trace(codec: _Codec, batch: pa.RecordBatch) -> dict:
 
 def _check_giants(codec: _Codec, batch: pa.RecordBatch) -> dict:
     keys = pa.array(map(_document_key, batch["doc_id"].to_pylist(), codec.decode(batch["ids"])), batch["key"].type)
-    return {"doc_id": batch["doc_id"], "ids": batch["ids"], "round_trip": pc.equal(keys, batch["key"])}
+    carried = {name: batch[name] for name in ("doc_id", "ids", "copies")}
+    return {**carried, "round_trip": pc.equal(keys, batch["key"])}
 
 
 def _encode_giants(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
@@ -133,8 +134,8 @@ def _encode_giants(giants: DataFrame, model: PieceModel, chunk_chars: int) -> Da
     joined = traced.groupBy("key", "doc_id", "copies").agg(
         F.expr("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids")
     )
-    rows = joined.select("key", "doc_id", "ids", F.expr("explode(sequence(1, copies)) AS copy_no"))
-    return _map(rows, model, _check_giants, _ENCODED)
+    checked = _map(joined, model, _check_giants, f"{_ENCODED}, copies long")
+    return checked.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
 def encode(
