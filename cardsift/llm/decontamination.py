@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import id_and_text, map_slices
-from cardsift.llm.joins import attach, broadcast_if_small
+from cardsift.llm.joins import attach, broadcast_if_small, without_ids
 from cardsift.llm.string_tiling import Excerpt, places_within
 from cardsift.llm.words import Words, span_hashes, split_words, word_windows
 from cardsift.runtime import materialize
@@ -177,7 +177,7 @@ def find_benchmark_passages(
 def _worst_items(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     passages = find_benchmark_passages(docs, benchmark, min_match, min_coverage)
     worst = passages.groupBy("doc_id").agg(F.expr("min(struct(-coverage AS gap, item_id)) AS worst"))
-    return broadcast_if_small(materialize(worst.selectExpr("doc_id", "worst.item_id", "-worst.gap AS coverage")))
+    return materialize(worst.selectExpr("doc_id", "worst.item_id", "-worst.gap AS coverage"))
 
 
 def flag_contamination(
@@ -187,7 +187,8 @@ def flag_contamination(
 
     Of equally covered items the smallest id is named. An empty benchmark contaminates nothing.
     """
-    joined = docs.select("doc_id").join(_worst_items(docs, benchmark, min_match, min_coverage), "doc_id", "left")
+    worst = broadcast_if_small(_worst_items(docs, benchmark, min_match, min_coverage))
+    joined = docs.select("doc_id").join(worst, "doc_id", "left")
     return joined.selectExpr("doc_id", "coverage IS NOT NULL AS contaminated", "item_id", "coverage")
 
 
@@ -195,4 +196,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
     """The documents, with all their columns, that `flag_contamination` finds clean."""
-    return docs.join(_worst_items(docs, benchmark, min_match, min_coverage), "doc_id", "left_anti")
+    return without_ids(docs, _worst_items(docs, benchmark, min_match, min_coverage).select("doc_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.batches import id_and_text
 from cardsift.llm.components import connected_components
-from cardsift.llm.joins import attach, broadcast_if_small
+from cardsift.llm.joins import attach, broadcast_if_small, with_ids, without_ids
 from cardsift.llm.shingles import (
     Similarity,
     count_shingles,
@@ -98,8 +98,8 @@ def _verify(index: PrefixIndex, pairs: DataFrame) -> DataFrame:
     """The pairs of sets that are similar. Only those that pass the bitmaps make any text move."""
     bitmaps = index.sets.selectExpr("set_id AS id", "size", "bitmap")
     likely = materialize(pairs_passing_bitmaps(_with_both_ends(pairs, bitmaps), index.similarity))
-    needed = broadcast_if_small(likely.selectExpr("explode(array(id_a, id_b)) AS id").distinct())
-    texts = materialize(index.texts.toDF("id", "text").join(needed, "id", "left_semi"))
+    needed = likely.selectExpr("explode(array(id_a, id_b)) AS id").distinct()
+    texts = materialize(with_ids(index.texts.toDF("id", "text"), needed))
     return pairs_with_similar_texts(_with_both_ends(likely, texts), index.similarity)
 
 
@@ -218,6 +218,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     stays = F.expr("bool_or(doc_id = component_id) AS stays")
     verdicts = components.groupBy("doc_id").agg(stays, F.count("*").alias("n"))
     verdicts = materialize(verdicts.where("NOT stays OR n > 1"))
-    unique = docs.join(broadcast_if_small(verdicts.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(verdicts.where("stays").select("doc_id")), "doc_id", "left_semi")
+    unique = without_ids(docs, verdicts.select("doc_id"))
+    repeated = with_ids(docs, verdicts.where("stays").select("doc_id"))
     return unique.union(repeated.dropDuplicates(["doc_id"]))

@@ -1,13 +1,19 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows, and that move few texts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.runtime import materialize
+
 BROADCAST_BYTES = 16 * 2**20
+_ID_ROW_BYTES = 16
+
+# With 64 bits to a row, a sieve of this size takes 12 MB of a broadcast at most, however many ids went into it.
+SIEVE_BITS = 2**25
 
 # Only the most frequent keys are salted. Any other key holds a thousandth of the rows at most.
 HOT_KEYS = 1000
@@ -51,3 +57,39 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
+
+
+def _sift(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ids, and those that surely don't. No row is shuffled to tell."""
+
+    def word_and_bit(table: DataFrame) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(table[key].cast("long")), F.lit(SIEVE_BITS)).cast("int")
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+
+    word, bit = word_and_bit(ids)
+    sieve = F.broadcast(materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))))
+    word, bit = word_and_bit(rows)
+    is_set = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def _filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Few ids are broadcast. With more, only the rows that pass their sieve are shuffled, unless it would be full."""
+    (key,), n_ids = ids.columns, ids.count()
+    if n_ids * _ID_ROW_BYTES <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(ids), rows[key] == ids[key], how)
+    if n_ids > SIEVE_BITS:
+        return rows.join(ids, rows[key] == ids[key], how)
+    suspects, others = _sift(rows, ids, key)
+    checked = suspects.join(ids, suspects[key] == ids[key], how)
+    return checked.union(others) if how == "left_anti" else checked
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose integer id is in the stored table ``ids``. Its one column names the id."""
+    return _filter_by_ids(rows, ids, "left_semi")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that `with_ids` leaves out, among them all whose id is null."""
+    return _filter_by_ids(rows, ids, "left_anti")

@@ -1,6 +1,7 @@
-"""Word hashes, slices, salted joins and connected components."""
+"""Word hashes, slices, salted joins, filters by id and connected components."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -8,9 +9,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from cardsift.llm import joins
 from cardsift.llm.batches import slices
 from cardsift.llm.components import connected_components
-from cardsift.llm.joins import join_salted
+from cardsift.llm.joins import join_salted, with_ids, without_ids
 from cardsift.llm.words import split_words
 from tests.llm.corpus import components_of, table
 from tests.support import settings
@@ -47,6 +49,22 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, without_broadcasts):
     assert len({row.task for row in joined if row.key == 6}) > 3
 
 
+@pytest.mark.parametrize("sieve_bits", [4, 128])
+def test_filters_by_id_are_exact_and_keep_the_columns_in_order(spark, either_join, monkeypatch, sieve_bits):
+    monkeypatch.setattr(joins, "SIEVE_BITS", sieve_bits)
+    rows, wanted = [("a", doc_id, 0) for doc_id in (*range(-100, 100), 5, 6, None)], range(-100, 200, 5)
+    docs = table(spark, rows, "word string, doc_id int, bits long")
+    ids = table(spark, [(doc_id,) for doc_id in (*wanted, 5, None)], "doc_id long")
+    assert Counter(with_ids(docs, ids).collect()) == Counter(row for row in rows if row[1] in wanted)
+    assert Counter(without_ids(docs, ids).collect()) == Counter(row for row in rows if row[1] not in wanted)
+    assert with_ids(docs, ids.limit(0)).isEmpty() and without_ids(docs, ids.limit(0)).count() == len(rows)
+
+
+def test_the_sieve_keeps_nearly_all_other_rows_out_of_the_shuffle(spark):
+    suspects, others = joins._sift(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    assert 20_000 <= suspects.count() < 20_500 and suspects.count() + others.count() == 200_000
+
+
 @pytest.mark.parametrize(("name", "kind", "edges_per_task"), [(int, "long", 30), ("n{}".format, "string", 10_000)])
 def test_components_of_chains_hubs_and_odd_edges(spark, name, kind, edges_per_task):
     nodes = list(map(name, random.Random(5).sample(range(-50, 200), 120)))
