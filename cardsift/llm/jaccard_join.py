@@ -56,15 +56,21 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
 
     ``rest`` counts the group's shingles from this one on. Shingles that may be frequent are spread by group
     and stay uncounted. A group of several sets keeps its first shingle, through which they meet each other.
+    If that one is rare it counts like any other, so that a second group that has it keeps it too.
     """
     groups = profiles.groupBy("size", "prefix", "n_rare").agg(
         F.min("doc_id").alias("group_id"), F.expr("min(xxhash64(set_key)) < max(xxhash64(set_key)) AS is_mixed")
     )
     postings = groups.select("group_id", "size", "n_rare", "is_mixed", F.posexplode("prefix")).selectExpr(
-        "col AS shingle", "group_id", "size", "size - pos AS rest", "pos >= n_rare OR (pos = 0 AND is_mixed) AS stays"
+        "col AS shingle",
+        "group_id",
+        "size",
+        "size - pos AS rest",
+        "if(pos >= n_rare, group_id, NULL) AS spread",
+        "pos >= n_rare OR (pos = 0 AND is_mixed) AS stays",
     )
-    n_groups = F.count("*").over(Window.partitionBy("shingle", F.when(F.col("stays"), F.col("group_id"))))
-    return materialize(postings.withColumn("n", n_groups).where("stays OR n > 1").drop("stays", "n"))
+    n_groups = F.count("*").over(Window.partitionBy("shingle", "spread"))
+    return materialize(postings.withColumn("n", n_groups).where("stays OR n > 1").drop("spread", "stays", "n"))
 
 
 def build_index(docs: DataFrame, similarity: Similarity = Similarity(), sketch_bits: int = SKETCH_BITS) -> PrefixIndex:

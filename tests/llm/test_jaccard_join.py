@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cardsift.llm import jaccard_join
 from cardsift.llm.jaccard_join import build_index, drop_near_duplicates, similar_components, similar_pairs
-from cardsift.llm.shingles import Similarity
+from cardsift.llm.shingles import Similarity, count_shingles
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, components_of, documents, prose, table, with_clashing_columns
 
 
@@ -64,6 +65,26 @@ def test_links_and_components_are_exact(spark, request, monkeypatch, width, perc
     assert index.sets.select("group_id").distinct().count() < index.sets.count()
 
 
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+def test_a_link_through_the_first_shingle_of_a_mixed_group_is_found(spark, monkeypatch, width, percent):
+    def sketch_of_a_large_corpus(*arguments):
+        counts = count_shingles(*arguments)
+        return np.where(counts > 0, counts, 100)
+
+    monkeypatch.setattr(jaccard_join, "count_shingles", sketch_of_a_large_corpus)
+    longer = [f"word{number}" for number in range(100 + width - 1)]
+    original = longer[: percent + width - 1]
+    variant = [*original[:-1], "changed"]
+    # Repeated endings stay out of the prefixes, which makes one group of the original and its variant.
+    texts = [" ".join(words) for words in [original, variant, longer, *[original[-width:], variant[-width:]] * 3]]
+    links = all_links([shingle_set(text, width) for text in texts], percent)
+    index = build_index(documents(spark, texts), Similarity(width, percent))
+    assert sorted(index.sets.where("set_id < 3").select("set_id", "group_id").collect()) == [(0, 0), (1, 0), (2, 2)]
+    components = {row.doc_id: row.component_id for row in similar_components(index).collect()}
+    assert components == components_of(range(len(texts)), links)
+    assert sorted(similar_pairs(index).collect()) == [(0, 1, links[0, 1]), (0, 2, links[0, 2])]
+
+
 def test_a_crowd_of_near_copies_is_connected_without_comparing_all_pairs(spark, monkeypatch):
     chance, compared, verify = random.Random(8), [], jaccard_join._verify
 
