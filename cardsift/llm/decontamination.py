@@ -3,6 +3,7 @@
 A tile consists of seeds, runs of ``min_match`` tokens that item and document share. The corpus is therefore
 read once, and of each document only an excerpt is kept: the tokens within seeds of the benchmark. Seeds are
 joined in Spark, and pairs whose seeds cover enough of the item are tiled on the excerpts, so no text is shuffled.
+So are pairs that share a quote, one run of ``min_quote`` tokens, which counts however long the item is.
 Tokens are runs of letters and digits with case folded, so punctuation and spacing can't hide a passage.
 """
 
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from cardsift.llm.batches import id_and_text, map_slices
 from cardsift.llm.joins import attach, broadcast_if_small, without_ids
 from cardsift.llm.string_tiling import Excerpt, places_within
-from cardsift.llm.words import Words, span_hashes, split_words, word_windows
+from cardsift.llm.words import Words, span_hashes, split_words, window_hashes, word_windows
 from cardsift.runtime import materialize
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.6
+MIN_QUOTE = 13
 
-# A seed that more items than this have is stock wording, such as "which of the following".
+# A seed or quote that more items than this have is stock wording, such as "which of the following".
 STOCK_SEED_ITEMS = 32
 
 # A document that quotes a whole benchmark meets its items in blocks of this many.
@@ -66,6 +68,20 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     return materialize(segments.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits")))
 
 
+def _item_quotes(items: DataFrame, min_quote: int) -> DataFrame:
+    """Each distinct ``quote`` of each item, unless it is stock wording. Copies of one item don't make it so."""
+
+    def kernel(batch: pa.RecordBatch) -> dict:
+        owners, _, quotes = word_windows(_tokens(batch["text"]), min_quote)
+        return {name: batch[name].take(owners) for name in ("item_id", "text_key")} | {"quote": quotes.view(np.int64)}
+
+    keyed = items.withColumn("text_key", F.xxhash64("text"))
+    quotes = materialize(map_slices(keyed, kernel, "item_id long, text_key long, quote long").distinct())
+    stock = quotes.groupBy("quote").agg(F.count_distinct("text_key").alias("n")).where(F.col("n") > STOCK_SEED_ITEMS)
+    marked = attach(quotes, materialize(stock), ["quote"], "left")
+    return materialize(marked.where("n IS NULL").select("item_id", "quote"))
+
+
 def _count_covered(seeds: DataFrame, *keys: str) -> DataFrame:
     segments = seeds.groupBy(*keys, "segment").agg(F.expr("bit_count(bit_or(bits)) AS n_covered"))
     return segments.groupBy(*keys).agg(F.sum("n_covered").alias("n_covered"))
@@ -96,37 +112,57 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _excerpts(texts: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """Each document's distinct ``seeds`` that pass the filter, and the ``tokens`` within them at their ``places``."""
+def _distinct_lists(owners: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
+    owners, values = np.unique(np.stack([owners, values]), axis=1)
+    return _lists(values, np.searchsorted(owners, np.arange(n_rows + 1)))
+
+
+def _excerpts(texts: DataFrame, seed_filter: np.ndarray, min_match: int, min_quote: int) -> DataFrame:
+    """Each document's distinct ``seeds`` that pass the filter, and the ``tokens`` within them at their ``places``.
+
+    Its ``quotes`` are the distinct runs of ``min_quote`` such tokens without a gap.
+    """
 
     def kernel(batch: pa.RecordBatch) -> dict:
         words = _tokens(batch["text"])
         owners, firsts, hashes = word_windows(words, min_match)
         seeds = hashes.view(np.int64)
         passing = np.flatnonzero(seed_filter[(seeds & (_FILTER_BITS - 1)) >> 6] >> (seeds & 63) & 1)
-        owners, seeds = np.unique(np.stack([owners[passing], seeds[passing]]), axis=1)
         kept = places_within(firsts[passing], min_match)
         offsets = np.searchsorted(kept, words.word_offsets)
-        places = kept - np.repeat(words.word_offsets[:-1], np.diff(offsets))
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+        places = kept - words.word_offsets[rows]
+        tokens = span_hashes(words.data, words.starts[kept], words.ends[kept])
+        quotes = window_hashes(tokens, min_quote).view(np.int64)
+        first, last = slice(len(quotes)), slice(min_quote - 1, None)
+        unbroken = (rows[first] == rows[last]) & (places[last] - places[first] == min_quote - 1)
         return {
             "doc_id": batch["doc_id"],
-            "seeds": _lists(seeds, np.searchsorted(owners, np.arange(batch.num_rows + 1))),
-            "tokens": _lists(span_hashes(words.data, words.starts[kept], words.ends[kept]).view(np.int64), offsets),
+            "seeds": _distinct_lists(owners[passing], seeds[passing], batch.num_rows),
+            "quotes": _distinct_lists(rows[first][unbroken], quotes[unbroken], batch.num_rows),
+            "tokens": _lists(tokens.view(np.int64), offsets),
             "places": _lists(places.astype(np.int32), offsets),
         }
 
-    columns = "doc_id long, seeds array<long>, tokens array<long>, places array<int>"
+    columns = "doc_id long, seeds array<long>, quotes array<long>, tokens array<long>, places array<int>"
     return materialize(map_slices(texts, kernel, columns).where("doc_id IS NOT NULL AND size(seeds) > 0"))
 
 
-def _candidates(excerpts: DataFrame, item_seeds: DataFrame, min_coverage: float) -> DataFrame:
-    """The pairs whose shared seeds cover enough of the item, each with the ``block`` of its document's items."""
+def _candidates(excerpts: DataFrame, item_seeds: DataFrame, item_quotes: DataFrame, min_coverage: float) -> DataFrame:
+    """The pairs whose item ``is_quoted`` or covered enough by seeds, each with its ``block`` of a document's items."""
     doc_seeds = excerpts.select("doc_id", F.explode("seeds").alias("seed"))
     shared = attach(doc_seeds, _seeds_to_join(item_seeds, min_coverage), ["seed"])
     reach = F.expr("(n_covered + credit) / n_tokens")
-    pairs = _count_covered(shared, "doc_id", *_ITEM, "credit").where(reach >= min_coverage)
+    covered = _count_covered(shared, "doc_id", *_ITEM, "credit").where(reach >= min_coverage)
+    quoted = attach(excerpts.select("doc_id", F.explode("quotes").alias("quote")), item_quotes, ["quote"])
+    pairs = (
+        covered.selectExpr("doc_id", "item_id", "false AS is_quoted")
+        .union(quoted.selectExpr("doc_id", "item_id", "true AS is_quoted"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.expr("bool_or(is_quoted) AS is_quoted"))
+    )
     block = F.ceil(F.dense_rank().over(Window.partitionBy("doc_id").orderBy("item_id")) / ITEMS_PER_BLOCK)
-    return materialize(pairs.select("doc_id", "item_id", block.alias("block")).distinct())
+    return materialize(pairs.withColumn("block", block))
 
 
 def _tile_blocks(blocks: DataFrame, min_match: int) -> DataFrame:
@@ -144,56 +180,76 @@ def _tile_blocks(blocks: DataFrame, min_match: int) -> DataFrame:
             "item_id": batch["item_ids"].flatten(),
             "coverage": covered / np.maximum([len(item) for item in items], 1),
             "tiles": tilings,
+            "is_quoted": batch["are_quoted"].flatten(),
         }
 
-    return map_slices(blocks, kernel, f"doc_id long, item_id long, coverage double, tiles array<{_TILE_TYPE}>")
+    columns = f"doc_id long, item_id long, coverage double, tiles array<{_TILE_TYPE}>, is_quoted boolean"
+    return map_slices(blocks, kernel, columns)
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_quote: int = MIN_QUOTE,
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` whose ``tiles`` cover at least ``min_coverage`` of the item's tokens.
 
+    A pair also matches if the document quotes ``min_quote`` consecutive tokens of the item, unless that run is
+    stock wording, which more than `STOCK_SEED_ITEMS` different items have and which only adds to the coverage.
+
     Both tables have a ``text``. A tile gives its first token in the item and in the document, and its length.
     Null texts, texts with fewer than ``min_match`` tokens and rows without an id match nothing. Repeated rows
     give repeated pairs. Neither table has to be small.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
+    if min(min_match, min_quote) < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A match needs at least one token, and the coverage must be above 0 and at most 1")
     items = id_and_text(benchmark, "item_id").where("item_id IS NOT NULL")
-    item_seeds = _item_seeds(items, min_match)
-    excerpts = _excerpts(id_and_text(docs), _seed_filter(item_seeds), min_match)
+    min_quote = max(min_quote, min_match)
+    item_seeds, item_quotes = _item_seeds(items, min_match), _item_quotes(items, min_quote)
+    excerpts = _excerpts(id_and_text(docs), _seed_filter(item_seeds), min_match, min_quote)
     blocks = (
-        attach(_candidates(excerpts, item_seeds, min_coverage), items, ["item_id"])
+        attach(_candidates(excerpts, item_seeds, item_quotes, min_coverage), items, ["item_id"])
         .groupBy("doc_id", "block")
-        .agg(F.expr("collect_list(struct(item_id, text)) AS items"))
-        .selectExpr("doc_id", "items.item_id AS item_ids", "items.text AS item_texts")
+        .agg(F.expr("collect_list(struct(item_id, text, is_quoted)) AS items"))
+        .selectExpr("doc_id", "items.item_id AS item_ids", "items.text AS item_texts", "items.is_quoted AS are_quoted")
     )
     # Excerpts repeat each other and compress so well that their files don't tell whether they fit a broadcast.
     joined = excerpts.drop("seeds").hint("merge").join(blocks, "doc_id")
-    return _tile_blocks(joined, min_match).where(F.col("coverage") >= min_coverage)
+    has_quote = F.col("is_quoted") & (F.array_max("tiles.length") >= min_quote)
+    return _tile_blocks(joined, min_match).where((F.col("coverage") >= min_coverage) | has_quote).drop("is_quoted")
 
 
-def _worst_items(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    passages = find_benchmark_passages(docs, benchmark, min_match, min_coverage)
+def _worst_items(passages: DataFrame) -> DataFrame:
     worst = passages.groupBy("doc_id").agg(F.expr("min(struct(-coverage AS gap, item_id)) AS worst"))
     return materialize(worst.selectExpr("doc_id", "worst.item_id", "-worst.gap AS coverage"))
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_quote: int = MIN_QUOTE,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, and if so the best-covered ``item_id`` and its ``coverage``.
 
     Of equally covered items the smallest id is named. An empty benchmark contaminates nothing.
     """
-    worst = broadcast_if_small(_worst_items(docs, benchmark, min_match, min_coverage))
+    passages = find_benchmark_passages(docs, benchmark, min_match, min_coverage, min_quote)
+    worst = broadcast_if_small(_worst_items(passages))
     joined = docs.select("doc_id").join(worst, "doc_id", "left")
     return joined.selectExpr("doc_id", "coverage IS NOT NULL AS contaminated", "item_id", "coverage")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_quote: int = MIN_QUOTE,
 ) -> DataFrame:
     """The documents, with all their columns, that `flag_contamination` finds clean."""
-    return without_ids(docs, _worst_items(docs, benchmark, min_match, min_coverage).select("doc_id"))
+    passages = find_benchmark_passages(docs, benchmark, min_match, min_coverage, min_quote)
+    return without_ids(docs, _worst_items(passages).select("doc_id"))

@@ -87,7 +87,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds most of a benchmark item, and which."""
+    """For every document, whether it holds most of a benchmark item or a long quotation of one, and which."""
     return flag_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 

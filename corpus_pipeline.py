@@ -38,7 +38,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold most of an item of the data folder's ``benchmark``, in whatever order."""
+    """Drop the documents that quote an item of the data folder's ``benchmark``, or hold most of it in any order."""
     _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 

@@ -105,6 +105,26 @@ def test_a_copy_of_the_whole_benchmark_matches_and_its_stock_wording_alone_is_ne
     assert sorted(tiled) == [(0, 20), (0, 50), (0, 50)]
 
 
+def test_a_long_quotation_contaminates_however_little_of_the_item_it_covers(spark, either_join):
+    words, filler = [f"word{number}" for number in range(59)], prose(1, 20)
+    quoted = [words[10:45], words[:13], words[-13:]]
+    too_short = [words[:12], [*words[:12], "gap", *words[12:24]], words[12:24] + words[:12]]
+    texts = [f"{filler} {' '.join(run)} {filler}" for run in quoted + too_short]
+    docs = documents(spark, [*texts, " ".join(words[:8]), " ".join(words[8:16])]).coalesce(1)
+    flags = flag_contamination(docs, table(spark, [(7, " ".join(words))], ITEM_COLUMNS))
+    expected = [(number, True, 7, len(run) / 59) for number, run in enumerate(quoted)]
+    assert sorted(flags.collect()) == expected + [(number, False, None, None) for number in range(3, 8)]
+
+
+def test_a_quotation_counts_even_if_all_its_seeds_are_stock_wording(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "STOCK_SEED_ITEMS", 1)
+    words = [f"word{number}" for number in range(59)]
+    items = [*[" ".join(words)] * 2, *(f"{' '.join(run)} {prose(1, 40)}" for run in (words[:9], words[4:13]))]
+    docs = documents(spark, [" ".join(words[:13]), " ".join(words[:12])])
+    kept = drop_contaminated(docs, table(spark, enumerate(items), ITEM_COLUMNS))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flags = flag_contamination(documents(spark, [prose(1, 30)]), table(spark, [], ITEM_COLUMNS))
     assert flags.collect() == [(0, False, None, None)]
