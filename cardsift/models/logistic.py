@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.values import double
 from cardsift.operators.arrays import as_matrix
-from cardsift.runtime import cached
+from cardsift.runtime import materialize, temporary_scratch
 from cardsift.schema import FEATURES, LABEL
+from cardsift.sources.parts import LARGE_CELLS
 
 # A fit has converged when a further step promises less than this share of the objective.
 TOLERANCE = 1e-9
@@ -80,7 +81,9 @@ def fit_together(rows: DataFrame, problems: Sequence[Problem], part: str = "0")
     """Solve several problems in shared passes. ``part`` is the integer that ``Problem.parts`` refers to."""
     solvers = [_Newton(problem) for problem in problems]
     columns = rows.selectExpr(*FEATURES, "1 AS constant", LABEL, f"int({part}) AS part")
-    with cached(columns.mapInArrow(_pack, "is_flag binary, flags binary, doubles binary")) as blocks:
+    with temporary_scratch(rows.sparkSession):
+        # Cached blocks would keep the plan that made them, whose metrics every task of every pass reports back.
+        blocks = materialize(columns.mapInArrow(_pack, "is_flag binary, flags binary, doubles binary"), LARGE_CELLS)
         has_many_tasks = blocks.rdd.getNumPartitions() > DIRECT_SUM_TASKS
         while running := [solver for solver in solvers if not solver.is_done]:
             # Problems that stand at the same point, as with different iteration limits, are summed once.

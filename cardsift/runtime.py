@@ -109,16 +109,6 @@ def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several passes. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few summary records as a DataFrame, without starting a Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

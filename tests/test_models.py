@@ -21,7 +21,7 @@ from cardsift.runtime import local_frame
 from cardsift.schema import FEATURE_ROW_SCHEMA, FEATURES
 from cardsift.sources.tables import read_table
 from tests.awkward import feature_row
-from tests.support import feature_matrix, records
+from tests.support import feature_matrix, final_plan, records
 
 
 def split(spark, data_dir, name):
@@ -91,6 +91,19 @@ def test_shared_passes_and_summing_on_the_cluster_change_no_fit(spark, monkeypat
     assert stopped.objective > shared.objective
 
 
+def test_the_passes_of_a_fit_leave_the_plan_of_its_input_behind(spark, monkeypatch):
+    plans, sum_over = [], logistic._sum_over
+
+    def noting_the_plan(blocks, *arguments):
+        plans.append(final_plan(blocks))
+        return sum_over(blocks, *arguments)
+
+    monkeypatch.setattr(logistic, "_sum_over", noting_the_plan)
+    rows = feature_rows(spark, map(feature_row, range(100)))
+    assert fit_logistic(rows.union(rows).repartition(3), max_iter=1).n_rows == 200
+    assert len(plans) == 2 and not any("Union" in plan or "Exchange" in plan for plan in plans)
+
+
 def test_a_logistic_fit_needs_both_classes(spark):
     for rows in ([], [feature_row(number, is_fraud=1) for number in range(5)]):
         with pytest.raises(ValueError, match="both classes"):
