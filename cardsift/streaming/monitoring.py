@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardsift.models.scoring import score
 from cardsift.models.versions import ModelVersion
 from cardsift.operators.evaluation import IS_OUTCOME, METRICS, OUTCOMES
-from cardsift.schema import BIGINT, DOUBLE, INT, struct
+from cardsift.schema import BIGINT, DOUBLE, struct
 from cardsift.sources.versioned import VersionedTable
 from cardsift.streaming.repeats import first_arrivals, highest_in_each_task
 from cardsift.streaming.sinks import Destination, LiveTable
 
 _TALLIES = ("n_skipped", *OUTCOMES)
-_NOT_COUNTED = -1
-_STATE_SCHEMA = struct(row_idx=BIGINT, tally=INT)
-_MOVE_SCHEMA = struct(out_of=INT, into=INT)
 _TOTALS_SCHEMA = struct(
     n_transactions=BIGINT, **dict.fromkeys(_TALLIES, BIGINT), accuracy=DOUBLE, recall=DOUBLE, f1=DOUBLE
 )
@@ -48,34 +41,27 @@ def alert_cards(transactions: DataFrame, version: ModelVersion, destination: Des
 def keep_metrics(transactions: DataFrame, version: ModelVersion, destination: Destination) -> LiveTable:
     """Keep the metrics over each transaction's row with the highest ``row_idx``.
 
-    Spark's keyed state remembers which count each transaction is in. A correction moves it into another,
-    and a batch adjusts the totals by its moves, so its cost doesn't depend on the history.
+    Spark's keyed state remembers each transaction's deliveries: their number, their count and their batch. The
+    highest of all and the highest of the earlier batches tell from which count into which a batch moves it.
+    The totals are adjusted by these moves, so a batch's cost doesn't depend on the other transactions.
     """
     totals = VersionedTable(transactions.sparkSession, f"{destination.folder}/metrics", _TOTALS_SCHEMA)
     cases = " ".join(f"WHEN {condition} THEN {_TALLIES.index(name)}" for name, condition in IS_OUTCOME.items())
     tally = f"CASE {cases} ELSE {_TALLIES.index('n_skipped')} END AS tally"
     entries = score(transactions, version).selectExpr("trans_num", "coalesce(row_idx, -1) AS row_idx", tally)
-    # There are few possible moves, and building a frame for each transaction would cost more than all else.
-    places = range(_NOT_COUNTED, len(_TALLIES))
-    frames = {(old, new): pd.DataFrame({"out_of": [old], "into": [new]}) for old in places for new in places}
-
-    def follow(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        row_idx, new = max((row_idx, new) for frame in arrivals for _, row_idx, new in frame.to_numpy())
-        counted_row_idx, old = state.getOption or (None, _NOT_COUNTED)
-        if counted_row_idx is None or row_idx > counted_row_idx:
-            state.update((int(row_idx), int(new)))
-            yield frames[old, new]
-
-    by_transaction = highest_in_each_task(entries, "trans_num", "row_idx").groupBy("trans_num")
-    moves = by_transaction.applyInPandasWithState(
-        follow, _MOVE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # In a stream, current_timestamp() is the time of the batch, and stays so if the batch is repeated.
+    deliveries = highest_in_each_task(entries, "trans_num", "row_idx").withColumn("batch", F.current_timestamp())
+    known = deliveries.groupBy("trans_num").agg(F.expr("collect_set(struct(row_idx, tally, batch)) AS deliveries"))
+    moves = known.withColumn("now", F.current_timestamp()).selectExpr(
+        "array_max(filter(deliveries, delivery -> delivery.batch != now)).tally AS out_of",
+        "array_max(deliveries).tally AS `into`",
     )
 
     def adjust(batch: DataFrame, tag: str) -> None:
-        changes = [f"bigint(`into` = {no}) - bigint(out_of = {no}) AS {name}" for no, name in enumerate(_TALLIES)]
+        changes = [f"bigint(`into` <=> {no}) - bigint(out_of <=> {no}) AS {name}" for no, name in enumerate(_TALLIES)]
         totals.replace(_summed(batch.selectExpr(*changes).union(totals.read().selectExpr(*_TALLIES))), tag)
 
-    return LiveTable(destination.each_batch_once(moves, totals, adjust), lambda: _summed(totals.read()))
+    return LiveTable(destination.each_batch_once(moves, totals, adjust, "update"), lambda: _summed(totals.read()))
 
 
 def _summed(tallies: DataFrame) -> DataFrame:
