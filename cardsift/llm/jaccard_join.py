@@ -51,8 +51,12 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return materialize(attach(materialize(sets), materialize(groups), ["group_key"]).drop("group_key"))
 
 
-def _shared_postings(profiles: DataFrame) -> DataFrame:
-    """One row per group and prefix shingle, without the rare shingles that no other group has.
+def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per group and prefix shingle, without the rare shingles through which the group can't link.
+
+    The larger a corpus, the more rare shingles unrelated texts share by chance. Such a row stays only if its
+    list has another that could pass `_may_link` with it. In a list sorted by size, that is the next one, or
+    the earlier one with the most room, so no pairs are formed to find out.
 
     ``rest`` counts the group's shingles from this one on. Shingles that may be frequent are spread by group
     and stay uncounted. A group of several sets keeps its first shingle, through which they meet each other.
@@ -69,8 +73,15 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
         "if(pos >= n_rare, group_id, NULL) AS spread",
         "pos >= n_rare OR (pos = 0 AND is_mixed) AS stays",
     )
-    n_groups = F.count("*").over(Window.partitionBy("shingle", "spread"))
-    return materialize(postings.withColumn("n", n_groups).where("stays OR n > 1").drop("spread", "stays", "n"))
+    lists = Window.partitionBy("shingle", "spread")
+    shared = postings.withColumn("n", F.count("*").over(lists)).where("stays OR n > 1")
+    by_size = lists.orderBy("size", "group_id")
+    room, need = similarity.room(F.col("rest"), F.col("size")), similarity.percent * F.col("size")
+    fits_larger = F.lead(need).over(by_size) <= room
+    earlier = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    fits_smaller = (need <= F.max(room).over(earlier)) & (F.min(need).over(earlier) <= room)
+    useful = shared.withColumn("stays", F.col("stays") | fits_larger | fits_smaller).where("stays")
+    return materialize(useful.drop("spread", "stays", "n"))
 
 
 def build_index(docs: DataFrame, similarity: Similarity = Similarity(), sketch_bits: int = SKETCH_BITS) -> PrefixIndex:
@@ -82,7 +93,9 @@ def build_index(docs: DataFrame, similarity: Similarity = Similarity(), sketch_b
     texts = id_and_text(docs)
     profiles = materialize(profile_texts(texts, similarity, count_shingles(texts, similarity, sketch_bits)))
     linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    tables = concurrently(docs.sparkSession, lambda: _distinct_sets(linkable), lambda: _shared_postings(linkable))
+    tables = concurrently(
+        docs.sparkSession, lambda: _distinct_sets(linkable), lambda: _shared_postings(linkable, similarity)
+    )
     return PrefixIndex(similarity, texts, profiles, *tables)
 
 
@@ -124,10 +137,10 @@ def _members(index: PrefixIndex, components: DataFrame) -> DataFrame:
     return index.sets.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _open_entries(index: PrefixIndex, members: DataFrame) -> DataFrame:
-    """The lists that span several components, with one entry per group and component.
+def _open_lists(index: PrefixIndex, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One entry per posting and component of its group, and the lists that span several components.
 
-    Each entry knows its list's ``length``, and whether it ``is_outsider`` to the list's largest component.
+    A list has a ``length``, and ``most`` of its entries belong to the component ``main``.
     """
     cells = materialize(members.groupBy("group_id", "component").agg(F.min("set_id").alias("id")))
     entries = index.postings.join(broadcast_if_small(cells), "group_id")
@@ -138,7 +151,12 @@ def _open_entries(index: PrefixIndex, members: DataFrame) -> DataFrame:
         .agg(F.expr("sum(count) AS length"), F.expr("max(count) AS most"), F.expr("max_by(component, count) AS main"))
         .where("most < length")
     )
-    joined = entries.join(materialize(lists.drop("most")), "shingle")
+    return entries, materialize(lists)
+
+
+def _entries_of(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries of these lists. Each knows its list's ``length``, and whether it ``is_outsider`` to ``main``."""
+    joined = entries.join(lists.drop("most"), "shingle")
     return materialize(joined.withColumn("is_outsider", F.expr("component <> main")).drop("main"))
 
 
@@ -177,13 +195,14 @@ def _connect(index: PrefixIndex) -> DataFrame:
     affordable, previous = index.postings.count(), float("inf")
     while True:
         members = _members(index, components)
-        entries = _open_entries(index, members)
-        crowded = entries.where(f"is_outsider AND length > {BLOCK_ENTRIES}")
-        comparisons = crowded.agg(F.sum("length")).first()[0] or 0
+        entries, lists = _open_lists(index, members)
+        crowded = lists.where(f"length > {BLOCK_ENTRIES}")
+        comparisons = crowded.selectExpr("sum((length - most) * length)").first()[0] or 0
         if comparisons <= affordable or 2 * comparisons > previous:
-            return extended(components, _pairs_across_components(entries, members, index.similarity))
+            pairs = _pairs_across_components(_entries_of(entries, lists), members, index.similarity)
+            return extended(components, pairs)
         draw = F.xxhash64("id", F.lit(comparisons))
-        pairs = _pairs_with_leaders(entries.where(f"length > {BLOCK_ENTRIES}"), draw, index.similarity)
+        pairs = _pairs_with_leaders(_entries_of(entries, crowded), draw, index.similarity)
         components, previous = extended(components, pairs), comparisons
 
 
@@ -211,7 +230,7 @@ def similar_pairs(index: PrefixIndex) -> DataFrame:
     A crowd of near copies has quadratically many links. Use `similar_components` unless you need them all.
     """
     members = index.sets.withColumn("component", F.col("set_id"))
-    pairs = _pairs_across_components(_open_entries(index, members), members, index.similarity)
+    pairs = _pairs_across_components(_entries_of(*_open_lists(index, members)), members, index.similarity)
     return _verify(index, pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b").distinct())
 
 

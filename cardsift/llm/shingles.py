@@ -40,6 +40,10 @@ class Similarity:
         """Whether sets of these sizes are similar if they share ``overlap`` shingles; for numbers or columns."""
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
+    def room(self, overlap, size):
+        """``percent`` times the largest size of a set that is similar to this one if they share ``overlap``."""
+        return (100 + self.percent) * overlap - self.percent * size
+
     def prefix_length(self, size: int) -> int:
         """So many of a set's first shingles must include one of every similar set."""
         return size * (100 - self.percent) // 100 + 1

@@ -99,3 +99,12 @@ def test_a_crowd_of_near_copies_is_connected_without_comparing_all_pairs(spark,
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 1, 2, 10]
     assert sum(compared) < 3 * len(crowd)
+
+
+def test_a_rare_passage_in_texts_of_unlike_sizes_stays_out_of_the_index(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "count_shingles", lambda *_: np.ones(4, np.int64))
+    words = [f"word{number}" for number in range(1280)]
+    texts = [" ".join(words[:length]) for length in (40, 80, 160, 320, 640, 1280, 1270)]
+    index = build_index(documents(spark, texts))
+    assert {row.group_id for row in index.postings.collect()} == {5, 6}
+    assert [row[:2] for row in similar_pairs(index).collect()] == [(5, 6)]
