@@ -1,5 +1,6 @@
 """Balancing and the whole preparation."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,13 @@ def test_synthetic_rows_lie_between_a_minority_row_and_a_true_neighbour(spark, r
     np.testing.assert_allclose(feature_matrix(made), np.where(IS_INTEGER, np.trunc(between), between), atol=1e-9)
 
 
+def test_balancing_broadcasts_no_vector_once_per_pair(spark, capsys):
+    synthesize(originals(spark, 0, 20), Imbalance(120, 20)).explain("formatted")
+    broadcasts = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    (per_pair,) = (re.findall(r"(\w+)#", columns) for columns in broadcasts if "pair_no" in columns)
+    assert per_pair == ["pair_no", "row_idx", "neighbour_row_idx"]
+
+
 def test_draws_are_uniform_and_the_same_on_the_path_for_large_data(spark, monkeypatch):
     rows, imbalance = originals(spark, 0, 20), Imbalance(20_020, 20)
     made = records(synthesize(rows, imbalance), "draw_no")
