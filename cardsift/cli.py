@@ -206,7 +206,7 @@ def score(
 ) -> DataFrame:
     """Write every transaction with the served model's prediction."""
     rows = _read_transactions(spark, transactions, csv, out)
-    scored = inference.write_scores(rows, ServingRecord(spark, serving, model_name).load(), out)
+    scored = inference.write_scores(rows, ServingRecord(spark, serving, model_name).load_for_tables(), out)
     return scored.groupBy("predicted_label").count()
 
 
@@ -221,7 +221,7 @@ def report(
 ) -> DataFrame:
     """Score labelled transactions and write the metrics and the table behind each chart."""
     rows = _read_transactions(spark, transactions, csv, out)
-    return inference.write_report(rows, ServingRecord(spark, serving, model_name).load(), out)
+    return inference.write_report(rows, ServingRecord(spark, serving, model_name).load_for_tables(), out)
 
 
 @command
