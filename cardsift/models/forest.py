@@ -68,8 +68,11 @@ class ForestModel:
         return pa.table([*columns, pa.array(self.fraud_share, mask=~is_leaf)], schema=to_arrow_schema(NODE_SCHEMA))
 
     def node_rows(self, spark: SparkSession) -> DataFrame:
-        """The nodes as they are saved."""
-        return spark.createDataFrame(self.to_nodes(), NODE_SCHEMA)
+        """The nodes as they are saved.
+
+        A task makes the rows from the arrays. A local table would be part of the plan, and copied by each step on it.
+        """
+        return spark.range(1, numPartitions=1).mapInArrow(lambda _: iter(self.to_nodes().to_batches()), NODE_SCHEMA)
 
     def cut_back(self, n_trees: int, max_depth: int | None) -> ForestModel:
         """The first trees of a freshly grown forest, down to a depth.
